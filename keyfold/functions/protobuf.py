@@ -262,8 +262,10 @@ def _encode_transactions(transaction: pa.Array) -> pa.Array:
 # protobuf installed, not this package.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
-_decode_objects_udf = F.arrow_udf(_decode_objects, OBJECT_DECODE_TYPE)
-_decode_mixed_udf = F.arrow_udf(_decode_mixed, MIXED_DECODE_TYPE)
+# Marked nondeterministic only so that the optimizer never copies a decode
+# call into a pushed-down filter, which would parse every body twice.
+_decode_objects_udf = F.arrow_udf(_decode_objects, OBJECT_DECODE_TYPE).asNondeterministic()
+_decode_mixed_udf = F.arrow_udf(_decode_mixed, MIXED_DECODE_TYPE).asNondeterministic()
 _encode_objects_udf = F.arrow_udf(_encode_objects, T.BinaryType())
 _encode_enabled_udf = F.arrow_udf(_encode_enabled, T.BinaryType())
 _encode_people_udf = F.arrow_udf(_encode_people, T.BinaryType())

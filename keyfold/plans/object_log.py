@@ -32,13 +32,23 @@ def object_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(read_log_table(spark, data_dir, "object_updates"))
 
 
-def decoded_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_objects(object_records(spark, data_dir), read_registry(spark, data_dir))
+def decoded_objects(spark: SparkSession, data_dir: str, dedupe: bool = True, keyed: bool = False) -> DataFrame:
+    """The object log decoded; ``dedupe`` drops repeated copies, ``keyed`` drops null keys before decoding."""
+    log = read_log_table(spark, data_dir, "object_updates")
+    if keyed:
+        log = log.where(F.col("key").isNotNull())
+    records = distinct_records(log) if dedupe else log
+    return decode_objects(records, read_registry(spark, data_dir))
 
 
-def changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted records: what the latest-value table applies, one row per record."""
-    return tables.accepted_changes(decoded_objects(spark, data_dir))
+def changes(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Accepted records: what the latest-value table applies.
+
+    With ``dedupe`` there is one row per record. Folds by highest offset pass
+    ``dedupe=False``: identical copies cannot change a maximum, so they skip
+    the shuffle that dedupe costs.
+    """
+    return tables.accepted_changes(decoded_objects(spark, data_dir, dedupe=dedupe, keyed=True))
 
 
 def decode_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +61,7 @@ def decode_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live key with its highest-offset accepted value and position."""
-    return tables.latest_by_key(changes(spark, data_dir))
+    return tables.latest_by_key(changes(spark, data_dir, dedupe=False))
 
 
 def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +89,7 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
 
 def derive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped change stream folded into the named enabled table, persisted and read back."""
-    mapped = tables.map_to_enabled(changes(spark, data_dir))
+    mapped = tables.map_to_enabled(changes(spark, data_dir, dedupe=False))
     folded = tables.latest(mapped, ["key"], ["is_delete", "name", "enabled"])
     derived = tables.live(folded).select("key", "name", "enabled", "offset")
     return _persist(derived, f"{workspace(spark, 'derive_table')}/{ENABLED_STORE}")
@@ -93,9 +103,14 @@ def run_enabled_status(spark: SparkSession, data_dir: str) -> str:
     latest-value store is folded from the written change log in one shuffle by
     key, and the enabled store is a projection of it: both keep the key and
     agree on the latest record, so no second fold is needed.
+
+    The log is not deduplicated first: the tables are folds by highest
+    offset, which copies cannot change, and skipping the dedupe saves a full
+    shuffle of the log. Like the export it reads, the published change log and
+    the quarantine are at-least-once; readers key them by (partition, offset).
     """
     out = workspace(spark, "enabled_status")
-    dec = decoded_objects(spark, data_dir)
+    dec = decoded_objects(spark, data_dir, dedupe=False)
     accepted = F.col("key").isNotNull() & (F.col("is_delete") | F.col("reject_reason").isNull())
     sink = F.when(F.col("reject_reason").isNotNull(), F.lit("quarantine")).when(accepted, F.lit("Output"))
     published = F.when(
@@ -221,7 +236,7 @@ def enabled_flips(spark: SparkSession, data_dir: str, block_size: int = 1 << 20)
 
 def enabled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live, enabled, disabled and deleted key counts of the derived table."""
-    folded = tables.fold_latest(changes(spark, data_dir))
+    folded = tables.fold_latest(changes(spark, data_dir, dedupe=False))
     is_live = ~F.col("is_delete")
     return folded.agg(
         F.count_if(is_live).alias("live_keys"),
@@ -239,12 +254,12 @@ def changes_before(c: DataFrame, positions: DataFrame) -> DataFrame:
 def table_as_of(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:
     """The latest-value table as ``group_id`` last saw it, from records below its positions."""
     pos = group_positions(read_positions(spark, data_dir), group_id, OBJECT_TOPIC)
-    return tables.latest_by_key(changes_before(changes(spark, data_dir), pos))
+    return tables.latest_by_key(changes_before(changes(spark, data_dir, dedupe=False), pos))
 
 
 def table_diff(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:
     """Keys a lagging reader group would see inserted, updated or deleted on catching up."""
-    c = changes(spark, data_dir)
+    c = changes(spark, data_dir, dedupe=False)
     pos = group_positions(read_positions(spark, data_dir), group_id, OBJECT_TOPIC)
     old = tables.latest_by_key(changes_before(c, pos))
     new = tables.latest_by_key(c)
@@ -292,7 +307,7 @@ def upsert_exactly_once(spark: SparkSession, data_dir: str, interval: int = 10_0
     All batches are applied, then the first one is applied again as a retry
     would, and the table is read back.
     """
-    c = changes(spark, data_dir).withColumn("batch_id", tables.flush_block(F.col("offset"), interval))
+    c = changes(spark, data_dir, dedupe=False).withColumn("batch_id", tables.flush_block(F.col("offset"), interval))
     batched = tables.latest(
         c, ["batch_id", "key"], ["timestamp", "is_delete", *tables.OBJECT_FIELDS]
     )
