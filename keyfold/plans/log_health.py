@@ -20,6 +20,53 @@ from keyfold.functions import frames
 LOGS = ["object_updates", "mixed_input", "purchase_events"]
 FRAMED = {"object_updates": OBJECT_TYPES, "mixed_input": MIXED_TYPES}
 
+# Reference SQL (DuckDB) over the three logs registered as views under their names.
+ALL_LOGS_SQL = "(SELECT * FROM object_updates UNION ALL SELECT * FROM mixed_input UNION ALL SELECT * FROM purchase_events)"
+
+OFFSET_INTEGRITY_SQL = f"""
+SELECT topic, "partition", count(DISTINCT "offset") AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated_rows
+FROM {ALL_LOGS_SQL} GROUP BY topic, "partition"
+"""
+
+LOG_COPIES_SQL = f"""
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM {ALL_LOGS_SQL} GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+PARTITION_SKEW_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM {ALL_LOGS_SQL}),
+k AS (SELECT topic, "partition", key, count(*) AS n FROM r GROUP BY topic, "partition", key)
+SELECT topic, "partition", sum(n)::BIGINT AS records,
+       coalesce(sum(n) FILTER (WHERE key IS NULL), 0)::BIGINT AS null_key_records,
+       count(*) FILTER (WHERE key IS NOT NULL) AS distinct_keys,
+       coalesce(max(n) FILTER (WHERE key IS NOT NULL), 0)::BIGINT AS top_key_records
+FROM k GROUP BY topic, "partition"
+"""
+
+TOP_KEYS_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM {ALL_LOGS_SQL} WHERE key IS NOT NULL),
+k AS (SELECT topic, key, count(*) AS n FROM r GROUP BY topic, key),
+ranked AS (SELECT topic, key, n, row_number() OVER (PARTITION BY topic ORDER BY n DESC, key ASC) AS rnk FROM k)
+SELECT topic, rnk::INTEGER AS "rank", decode(key) AS key, n AS records FROM ranked WHERE rnk <= 10
+"""
+
+SCHEMA_USAGE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM (SELECT * FROM object_updates UNION ALL SELECT * FROM mixed_input)
+           WHERE value IS NOT NULL),
+s AS (SELECT topic, "timestamp",
+             CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+                  THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS u
+      FROM r),
+g AS (SELECT topic, CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END::INTEGER AS schema_id,
+             count(*) AS records, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+      FROM s GROUP BY ALL)
+SELECT g.topic, g.schema_id, reg.record_type, g.records, g.first_timestamp, g.last_timestamp
+FROM g LEFT JOIN schema_registry reg ON g.schema_id = reg.schema_id
+"""
+
 
 def all_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_logs(spark, data_dir, LOGS)
@@ -118,7 +165,9 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01, track: int = 65536) -> DataFrame:
     """Keys holding at least ``share`` of a topic's records, counted by a frequent-items sketch.
 
-    The sketch tracks ``track`` items per aggregation buffer and merges across
+    Keys are listed when their estimate reaches three quarters of ``share``:
+    with the sketch's small error that keeps every key at ``share`` or more
+    and leaves out every key under half of it. The sketch tracks ``track`` items per aggregation buffer and merges across
     tasks, so memory stays fixed however many keys there are; its count error
     is a small fraction of the topic's size.
     """
@@ -131,7 +180,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01, tra
         F.expr(f"approx_top_k(cast(key as string), {limit}, {track})").alias("top"),
     )
     hot = items.select("topic", "total", F.explode("top").alias("t"))
-    hot = hot.where(F.col("t.count") >= F.lit(share) * F.col("total"))
+    hot = hot.where(F.col("t.count") >= F.lit(0.75 * share) * F.col("total"))
     return hot.select(
         "topic", F.make_valid_utf8(F.col("t.item")).alias("key"), F.col("t.count").cast("double").alias("records")
     )

@@ -22,6 +22,17 @@ from keyfold.sources.side_tables import broadcast_if_small
 PERSON_SCHEMA_ID, TRANSACTION_SCHEMA_ID, OBJECT_SCHEMA_ID = 103, 104, 201
 ROWS_PER_PARTITION = 1_000_000
 
+# Reference SQL (DuckDB): purchases from the cut-off on, appended after each partition's end.
+APPENDED_PURCHASES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM purchase_events),
+e AS (SELECT "partition", max("offset") AS m FROM r
+      WHERE "timestamp" < TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY "partition"),
+b AS (SELECT * FROM r WHERE "timestamp" >= TIMESTAMPTZ '2026-03-09 00:00:00+00')
+SELECT decode(b.key) AS key, b."partition", b."offset" AS source_offset,
+       coalesce(e.m, -1) + row_number() OVER (PARTITION BY b."partition" ORDER BY b."offset") AS "offset"
+FROM b LEFT JOIN e ON b."partition" = e."partition"
+"""
+
 # Value pools for generated people and transactions.
 FIRST_NAMES = ["Ada", "Bruno", "Chiara", "Dmitri", "Esme", "Farid", "Greta"]
 LAST_NAMES = ["Abara", "Brandt", "Castell", "Dorsey", "Ekwueme", "Falk", "Gruber"]

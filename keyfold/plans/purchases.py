@@ -13,6 +13,14 @@ from keyfold.sources.side_tables import read_positions
 
 READER_GROUP = "purchase-reader"
 
+# Reference SQL (DuckDB) over purchase_events registered as a view.
+PURCHASES_PER_USER_ITEM_SQL = """
+SELECT decode(key) AS "user", decode(value) AS item, count(*) AS purchases
+FROM (SELECT DISTINCT * FROM purchase_events)
+WHERE key IS NOT NULL AND value IS NOT NULL
+GROUP BY key, value
+"""
+
 
 def purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(read_log_table(spark, data_dir, "purchase_events"))

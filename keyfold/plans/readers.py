@@ -1,9 +1,10 @@
 """Reader groups over the logs: lag, incremental reads, replays and catch-up runs.
 
-Each job starts from the stored positions table, reads what its group has not
+Each job starts from a positions table, reads what its group has not
 consumed, writes its results, and commits new positions as a new version of
-the positions table in its work folder, so a rerun over unchanged data reads
-nothing new.
+the positions table in its work folder; a run started from that version over
+unchanged data reads nothing new. Folds by highest offset read the raw log,
+since repeated copies cannot change them.
 """
 
 from __future__ import annotations
@@ -18,11 +19,39 @@ from keyfold.plans.positions import commit_positions, earliest_positions, positi
 from keyfold.plans.router import read_topics, run_router
 from keyfold.operators.decode import decode_objects
 from keyfold.session import workspace
-from keyfold.sources.logs import MIXED_TOPIC, OBJECT_TOPIC, key_text, read_logs
+from keyfold.sources.logs import MIXED_TOPIC, OBJECT_TOPIC, key_text, read_log_table, read_logs
 from keyfold.sources.side_tables import broadcast_if_small, group_positions, read_positions, read_registry
 
 LOGS = ["object_updates", "mixed_input", "purchase_events"]
 
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+CONSUMER_LAG_SQL = """
+WITH e AS (SELECT topic, "partition", max("offset") + 1 AS log_end
+           FROM (SELECT * FROM object_updates UNION ALL SELECT * FROM mixed_input
+                 UNION ALL SELECT * FROM purchase_events) GROUP BY topic, "partition")
+SELECT p.group_id, p.topic, p."partition", p.next_offset, e.log_end, e.log_end - p.next_offset AS lag
+FROM consumer_offsets p LEFT JOIN e ON p.topic = e.topic AND p."partition" = e."partition"
+"""
+
+UNREAD_OBJECTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM object_updates),
+p AS (SELECT "partition", max(next_offset) AS next_offset FROM consumer_offsets
+      WHERE group_id = 'object-table' AND topic = 'object-updates' GROUP BY "partition")
+SELECT r."partition", r."offset", decode(r.key) AS key
+FROM r LEFT JOIN p ON r."partition" = p."partition"
+WHERE p.next_offset IS NULL OR r."offset" >= p.next_offset
+"""
+
+EARLIEST_POSITIONS_SQL = """
+SELECT 'object-catchup' AS group_id, 'object-updates' AS topic, "partition", min("offset") AS next_offset
+FROM object_updates GROUP BY "partition"
+"""
+
+LOG_END_POSITIONS_SQL = """
+SELECT 'object-table' AS group_id, 'object-updates' AS topic, "partition", max("offset") + 1 AS next_offset
+FROM object_updates GROUP BY "partition"
+"""
+
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored position with its partition's log end and the offset distance between them."""
@@ -37,15 +66,28 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_incremental(spark: SparkSession, data_dir: str, group_id: str = "object-table") -> DataFrame:
-    """Object records the group has not consumed yet; its positions then move past them."""
-    stored = read_positions(spark, data_dir)
+def incremental_read(
+    spark: SparkSession, data_dir: str, stored: DataFrame, group_id: str = "object-table"
+) -> tuple[DataFrame, DataFrame]:
+    """(records read, committed positions) of one incremental run of ``group_id`` from ``stored``."""
     new = unread(object_records(spark, data_dir), group_positions(stored, group_id, OBJECT_TOPIC))
     out = workspace(spark, "read_incremental")
     new.select("partition", "offset", key_text("key").alias("key")).write.parquet(f"{out}/records")
     read = spark.read.parquet(f"{out}/records")
-    commit_positions(stored, positions_after(read, group_id, OBJECT_TOPIC), f"{out}/positions")
-    return read
+    committed = commit_positions(stored, positions_after(read, group_id, OBJECT_TOPIC), f"{out}/positions")
+    return read, committed
+
+
+def read_incremental(
+    spark: SparkSession, data_dir: str, group_id: str = "object-table", positions: DataFrame | None = None
+) -> DataFrame:
+    """Object records the group has not consumed yet; its positions then move past them.
+
+    ``positions`` defaults to the stored positions table; pass the table a
+    previous run committed to continue from there.
+    """
+    stored = read_positions(spark, data_dir) if positions is None else positions
+    return incremental_read(spark, data_dir, stored, group_id)[0]
 
 
 def replay_log(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:
@@ -57,10 +99,16 @@ def replay_log(spark: SparkSession, data_dir: str, group_id: str = "object-catch
     out = workspace(spark, "replay_log")
     reset = earliest_positions(object_records(spark, data_dir), group_id, OBJECT_TOPIC)
     committed = commit_positions(stored, reset, f"{out}/positions")
-    rebuilt = tables.latest_by_key(changes(spark, data_dir))
+    rebuilt = tables.latest_by_key(changes(spark, data_dir, dedupe=False))
     rebuilt.write.parquet(f"{out}/table")
-    return committed.where((F.col("group_id") == group_id) & (F.col("topic") == OBJECT_TOPIC)).select(
-        "group_id", "topic", "partition", "next_offset"
+    return _updated(committed, reset)
+
+
+def _updated(committed: DataFrame, updates: DataFrame) -> DataFrame:
+    """The committed rows that a run wrote, read back from the positions table."""
+    keys = ["group_id", "topic", "partition"]
+    return committed.join(broadcast_if_small(updates.select(*keys)), on=keys, how="left_semi").select(
+        *keys, "next_offset"
     )
 
 
@@ -73,7 +121,7 @@ def refresh_table(spark: SparkSession, data_dir: str, group_id: str = "object-ta
     """
     stored = read_positions(spark, data_dir)
     pos = group_positions(stored, group_id, OBJECT_TOPIC)
-    records = object_records(spark, data_dir)
+    records = read_log_table(spark, data_dir, "object_updates")
     c = tables.accepted_changes(decode_objects(records, read_registry(spark, data_dir)))
     before = c.join(pos, on="partition").where(F.col("offset") < F.col("next_offset")).drop("next_offset")
     out = workspace(spark, "refresh_table")
@@ -81,16 +129,15 @@ def refresh_table(spark: SparkSession, data_dir: str, group_id: str = "object-ta
     persisted = spark.read.parquet(f"{out}/table_before").select(*tables.CHANGE_COLUMNS)
     new = unread(c, pos).select(*tables.CHANGE_COLUMNS)
     tables.latest_by_key(persisted.unionByName(new)).write.parquet(f"{out}/table")
-    committed = commit_positions(stored, positions_after(records, group_id, OBJECT_TOPIC), f"{out}/positions")
-    return committed.where((F.col("group_id") == group_id) & (F.col("topic") == OBJECT_TOPIC)).select(
-        "group_id", "topic", "partition", "next_offset"
-    )
+    updates = positions_after(records, group_id, OBJECT_TOPIC)
+    committed = commit_positions(stored, updates, f"{out}/positions")
+    return _updated(committed, updates)
 
 
 def catch_up_object_table(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:
     """Rewinds the group to the start, folds the whole log into the table, commits the log end."""
     stored = read_positions(spark, data_dir)
-    records = object_records(spark, data_dir)
+    records = read_log_table(spark, data_dir, "object_updates")
     out = workspace(spark, "catch_up")
     rewound = commit_positions(stored, earliest_positions(records, group_id, OBJECT_TOPIC), f"{out}/rewound")
     start = group_positions(rewound, group_id, OBJECT_TOPIC)
@@ -100,9 +147,11 @@ def catch_up_object_table(spark: SparkSession, data_dir: str, group_id: str = "o
     return spark.read.parquet(f"{out}/table").select("key", *tables.OBJECT_FIELDS)
 
 
-def route_new_records(spark: SparkSession, data_dir: str, group_id: str = "mixed-router") -> DataFrame:
+def route_new_records(
+    spark: SparkSession, data_dir: str, group_id: str = "mixed-router", positions: DataFrame | None = None
+) -> DataFrame:
     """Routes only the mixed-log records after the router group's positions, then commits."""
-    stored = read_positions(spark, data_dir)
+    stored = read_positions(spark, data_dir) if positions is None else positions
     new = unread(mixed_records(spark, data_dir), group_positions(stored, group_id, MIXED_TOPIC))
     out = workspace(spark, "route_new_records")
     run_router(new, read_registry(spark, data_dir), out)
