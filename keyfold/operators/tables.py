@@ -6,15 +6,17 @@ delete: the key's latest record is kept with ``is_delete`` set, so a later
 write revives the key and derived tables see the delete, and only readers of
 the table drop deleted keys.
 
-The fold is one grouped ``max`` over a struct led by (offset, partition). It is
-associative, so Spark combines map-side before the shuffle: a key holding a
-third of the log sends one row per task, not its whole history. Identical
-copies of a record cannot change a maximum, so the fold needs no dedupe.
+In batch the fold is ``row_number() = 1`` per key ordered by (offset,
+partition) descending; Spark plans it with a partial group limit before the
+shuffle, so a key holding a third of the log sends one row per task, not its
+whole history. Streams use a grouped ``max`` over a struct led by (offset,
+partition), which Spark also combines map-side. Identical copies of a record
+cannot change the winner, so folds need no dedupe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = ("offset", "partition")
@@ -24,9 +26,9 @@ CHANGE_COLUMNS = ("partition", "offset", "timestamp", "key", "is_delete", *OBJEC
 
 def latest(df: DataFrame, keys: list[str], cols: list[str], order: tuple[str, ...] = ORDER) -> DataFrame:
     """Per ``keys``, the columns of the row that is greatest by ``order``."""
-    packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order]))
-    out = df.groupBy(*keys).agg(packed.alias("_latest"))
-    return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in list(order) + [c for c in cols if c not in order]])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    out = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    return out.select(*keys, *order, *[c for c in cols if c not in order])
 
 
 def accepted_changes(decoded: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions import frames
-from keyfold.functions.protobuf import encode_enabled_object, encode_test_object
+from keyfold.functions.protobuf import decode_test_object, encode_enabled_object, encode_test_object
 from keyfold.functions.text import object_fields, store_entry
 from keyfold.operators import tables
-from keyfold.operators.decode import decode_objects
+from keyfold.operators.decode import OBJECT_TYPES, decode_objects, with_frame
 from keyfold.operators.ordered import count_switches, offset_block
 from keyfold.session import workspace
-from keyfold.sources.logs import OBJECT_TOPIC, distinct_records, read_log_table
-from keyfold.sources.side_tables import group_positions, read_positions, read_registry
+from keyfold.sources.logs import OBJECT_TOPIC, distinct_records, key_text, read_log_table
+from keyfold.sources.side_tables import broadcast_if_small, group_positions, read_positions, read_registry
 
 OBJECT_SCHEMA_ID = 201
 ENABLED_SCHEMA_ID = 203
@@ -58,6 +58,46 @@ def changes(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFram
     return tables.accepted_changes(decoded_objects(spark, data_dir, dedupe=dedupe, keyed=True))
 
 
+def fold_accepted(spark: SparkSession, log: DataFrame, registry: DataFrame, job: str) -> DataFrame:
+    """Latest accepted change per key text (deletes included), decoding only each key's winner.
+
+    The fold runs in the JVM over every record whose frame could be accepted
+    (a delete, or a well-formed frame of a TestObject schema); only the
+    winners, one per key, go through the Python codec. A winner whose body
+    then fails to parse is not accepted, so for those few keys every
+    candidate is decoded and folded again, which keeps the result exact.
+    Winners are written to the work folder once, so the check and the result
+    read the same rows.
+    """
+    framed = with_frame(log.where(F.col("key").isNotNull()), registry)
+    could = F.col("value").isNull() | (F.col("frame_ok") & F.col("record_type").isin(*OBJECT_TYPES))
+    candidates = framed.where(could).select(
+        key_text("key").alias("key"), "partition", "offset", "timestamp", "value"
+    )
+    winners = tables.latest(candidates, ["key"], ["timestamp", "value"])
+    dec = winners.withColumn("_obj", decode_test_object(F.when(F.col("value").isNotNull(), frames.body("value"))))
+    is_delete = F.col("value").isNull()
+    decoded = dec.select(
+        "key", "partition", "offset", "timestamp", is_delete.alias("is_delete"),
+        *[F.when(~is_delete, F.col(f"_obj.{f}")).alias(f) for f in tables.OBJECT_FIELDS],
+        (is_delete | F.coalesce(F.col("_obj.ok"), F.lit(False))).alias("_ok"),
+    )
+    path = f"{workspace(spark, job)}/winners"
+    decoded.write.parquet(path)
+    written = spark.read.parquet(path)
+    good = written.where(F.col("_ok")).drop("_ok")
+    bad_keys = written.where(~F.col("_ok")).select("key")
+    if bad_keys.limit(1).count() == 0:
+        return good
+    redo = framed.withColumn("_k", key_text("key")).join(
+        broadcast_if_small(bad_keys.withColumnRenamed("key", "_k")), on="_k", how="left_semi"
+    ).drop("_k", "frame_ok")
+    redone = tables.fold_latest(tables.accepted_changes(
+        decode_objects(redo.drop("schema_id", "record_type"), registry)
+    ))
+    return good.unionByName(redone.select(*good.columns))
+
+
 def decode_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct record typed as a TestObject, or marked with why it is rejected."""
     return decoded_objects(spark, data_dir).select(
@@ -68,7 +108,13 @@ def decode_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live key with its highest-offset accepted value and position."""
-    return tables.latest_by_key(changes(spark, data_dir, dedupe=False))
+    return latest_table(spark, read_log_table(spark, data_dir, "object_updates"), read_registry(spark, data_dir))
+
+
+def latest_table(spark: SparkSession, log: DataFrame, registry: DataFrame, job: str = "latest_by_key") -> DataFrame:
+    """The latest-value table of a raw object log: live keys with their latest fields and position."""
+    folded = fold_accepted(spark, log, registry, job)
+    return tables.live(folded).select("key", *tables.OBJECT_FIELDS, "partition", "offset", "timestamp")
 
 
 def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +141,16 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
 
 
 def derive_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mapped change stream folded into the named enabled table, persisted and read back."""
-    mapped = tables.map_to_enabled(changes(spark, data_dir, dedupe=False))
-    folded = tables.latest(mapped, ["key"], ["is_delete", "name", "enabled"])
-    derived = tables.live(folded).select("key", "name", "enabled", "offset")
+    """The mapped change stream folded into the named enabled table, persisted and read back.
+
+    Mapping keeps the key, so folding the mapped stream picks the same record
+    per key as folding the table's own changes; the fold runs first and only
+    its winners are mapped.
+    """
+    folded = fold_accepted(spark, read_log_table(spark, data_dir, "object_updates"), read_registry(spark, data_dir),
+                           "derive_table")
+    mapped = tables.map_to_enabled(folded)
+    derived = tables.live(mapped).select("key", "name", "enabled", "offset")
     return _persist(derived, f"{workspace(spark, 'derive_table')}/{ENABLED_STORE}")
 
 
@@ -243,7 +295,8 @@ def enabled_flips(spark: SparkSession, data_dir: str, block_size: int = 1 << 20)
 
 def enabled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live, enabled, disabled and deleted key counts of the derived table."""
-    folded = tables.fold_latest(changes(spark, data_dir, dedupe=False))
+    folded = fold_accepted(spark, read_log_table(spark, data_dir, "object_updates"), read_registry(spark, data_dir),
+                           "enabled_summary")
     is_live = ~F.col("is_delete")
     return folded.agg(
         F.count_if(is_live).alias("live_keys"),
@@ -254,22 +307,24 @@ def enabled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changes_before(c: DataFrame, positions: DataFrame) -> DataFrame:
-    """Changes below a reader group's stored position; partitions without one contribute nothing."""
+    """Records below a reader group's stored position; partitions without one contribute nothing."""
     return c.join(positions, on="partition").where(F.col("offset") < F.col("next_offset")).drop("next_offset")
 
 
 def table_as_of(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:
     """The latest-value table as ``group_id`` last saw it, from records below its positions."""
     pos = group_positions(read_positions(spark, data_dir), group_id, OBJECT_TOPIC)
-    return tables.latest_by_key(changes_before(changes(spark, data_dir, dedupe=False), pos))
+    log = changes_before(read_log_table(spark, data_dir, "object_updates"), pos)
+    return latest_table(spark, log, read_registry(spark, data_dir), "table_as_of")
 
 
 def table_diff(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:
     """Keys a lagging reader group would see inserted, updated or deleted on catching up."""
-    c = changes(spark, data_dir, dedupe=False)
+    log = read_log_table(spark, data_dir, "object_updates")
+    registry = read_registry(spark, data_dir)
     pos = group_positions(read_positions(spark, data_dir), group_id, OBJECT_TOPIC)
-    old = tables.latest_by_key(changes_before(c, pos))
-    new = tables.latest_by_key(c)
+    old = latest_table(spark, changes_before(log, pos), registry, "table_diff_old")
+    new = latest_table(spark, log, registry, "table_diff_new")
     return tables.diff_tables(old, new)
 
 

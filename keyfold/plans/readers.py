@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import tables
 from keyfold.plans.mixed_log import mixed_records, routed_rows
-from keyfold.plans.object_log import changes, object_records
+from keyfold.plans.object_log import fold_accepted, latest_table, object_records
 from keyfold.plans.positions import commit_positions, earliest_positions, positions_after, unread
 from keyfold.plans.router import read_topics, run_router
-from keyfold.operators.decode import decode_objects
 from keyfold.session import workspace
 from keyfold.sources.logs import MIXED_TOPIC, OBJECT_TOPIC, key_text, read_log_table, read_logs
 from keyfold.sources.side_tables import broadcast_if_small, group_positions, read_positions, read_registry
@@ -99,7 +98,7 @@ def replay_log(spark: SparkSession, data_dir: str, group_id: str = "object-catch
     out = workspace(spark, "replay_log")
     reset = earliest_positions(object_records(spark, data_dir), group_id, OBJECT_TOPIC)
     committed = commit_positions(stored, reset, f"{out}/positions")
-    rebuilt = tables.latest_by_key(changes(spark, data_dir, dedupe=False))
+    rebuilt = latest_table(spark, read_log_table(spark, data_dir, "object_updates"), read_registry(spark, data_dir))
     rebuilt.write.parquet(f"{out}/table")
     return _updated(committed, reset)
 
@@ -122,12 +121,12 @@ def refresh_table(spark: SparkSession, data_dir: str, group_id: str = "object-ta
     stored = read_positions(spark, data_dir)
     pos = group_positions(stored, group_id, OBJECT_TOPIC)
     records = read_log_table(spark, data_dir, "object_updates")
-    c = tables.accepted_changes(decode_objects(records, read_registry(spark, data_dir)))
-    before = c.join(pos, on="partition").where(F.col("offset") < F.col("next_offset")).drop("next_offset")
+    registry = read_registry(spark, data_dir)
     out = workspace(spark, "refresh_table")
-    tables.fold_latest(before).write.parquet(f"{out}/table_before")
+    before = records.join(pos, on="partition").where(F.col("offset") < F.col("next_offset")).drop("next_offset")
+    fold_accepted(spark, before, registry, "refresh_table").write.parquet(f"{out}/table_before")
     persisted = spark.read.parquet(f"{out}/table_before").select(*tables.CHANGE_COLUMNS)
-    new = unread(c, pos).select(*tables.CHANGE_COLUMNS)
+    new = fold_accepted(spark, unread(records, pos), registry, "refresh_table").select(*tables.CHANGE_COLUMNS)
     tables.latest_by_key(persisted.unionByName(new)).write.parquet(f"{out}/table")
     updates = positions_after(records, group_id, OBJECT_TOPIC)
     committed = commit_positions(stored, updates, f"{out}/positions")
@@ -141,8 +140,9 @@ def catch_up_object_table(spark: SparkSession, data_dir: str, group_id: str = "o
     out = workspace(spark, "catch_up")
     rewound = commit_positions(stored, earliest_positions(records, group_id, OBJECT_TOPIC), f"{out}/rewound")
     start = group_positions(rewound, group_id, OBJECT_TOPIC)
-    c = tables.accepted_changes(decode_objects(unread(records, start), read_registry(spark, data_dir)))
-    tables.latest_by_key(c).write.parquet(f"{out}/table")
+    latest_table(spark, unread(records, start), read_registry(spark, data_dir), "catch_up").write.parquet(
+        f"{out}/table"
+    )
     commit_positions(rewound, positions_after(records, group_id, OBJECT_TOPIC), f"{out}/positions")
     return spark.read.parquet(f"{out}/table").select("key", *tables.OBJECT_FIELDS)
 
