@@ -175,7 +175,7 @@ def test_blocked_scans_equal_plain_windows(spark, odd):
 def test_fold_skips_an_undecodable_winner(spark, small, tmp_path):
     """A key's newest frame has a cut body: the previous valid value must win."""
     good = _obj("ObjA", 110, True)
-    cut = _obj("ObjA", 120, False)[:-3]
+    cut = _obj("ObjA", 120, False)[:-1]  # ends inside the varint of val2
     rows = [
         (bytearray(b"ObjA"), bytearray(good), "object-updates", 0, 1, T0),
         (bytearray(b"ObjA"), bytearray(cut), "object-updates", 0, 2, T0),
