@@ -9,7 +9,7 @@ quarantined and changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import frames
@@ -58,44 +58,46 @@ def changes(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFram
     return tables.accepted_changes(decoded_objects(spark, data_dir, dedupe=dedupe, keyed=True))
 
 
-def fold_accepted(spark: SparkSession, log: DataFrame, registry: DataFrame, job: str) -> DataFrame:
-    """Latest accepted change per key text (deletes included), decoding only each key's winner.
+def fold_accepted(spark: SparkSession, log: DataFrame, registry: DataFrame, job: str, depth: int = 3) -> DataFrame:
+    """Latest accepted change per key text (deletes included), decoding only a few rows per key.
 
     The fold runs in the JVM over every record whose frame could be accepted
-    (a delete, or a well-formed frame of a TestObject schema); only the
-    winners, one per key, go through the Python codec. A winner whose body
-    then fails to parse is not accepted, so for those few keys every
-    candidate is decoded and folded again, which keeps the result exact.
-    Winners are written to the work folder once, so the check and the result
-    read the same rows.
+    (a delete, or a well-formed frame of a TestObject schema) and keeps the
+    ``depth`` newest per key; Spark limits each task to those rows before the
+    shuffle. Only they go through the Python codec, and the newest one that
+    parses wins. A key whose ``depth`` newest frames all fail to parse has
+    every candidate decoded and folded again, so the result stays exact; that
+    second pass runs only when such a key exists. The kept rows are written to
+    the work folder once, so the check and the result read the same rows.
     """
     framed = with_frame(log.where(F.col("key").isNotNull()), registry)
     could = F.col("value").isNull() | (F.col("frame_ok") & F.col("record_type").isin(*OBJECT_TYPES))
     candidates = framed.where(could).select(
         key_text("key").alias("key"), "partition", "offset", "timestamp", "value"
     )
-    winners = tables.latest(candidates, ["key"], ["timestamp", "value"])
-    dec = winners.withColumn("_obj", decode_test_object(F.when(F.col("value").isNotNull(), frames.body("value"))))
+    newest = Window.partitionBy("key").orderBy(F.col("offset").desc(), F.col("partition").desc())
+    top = candidates.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= depth)
+    dec = top.withColumn("_obj", decode_test_object(F.when(F.col("value").isNotNull(), frames.body("value"))))
     is_delete = F.col("value").isNull()
     decoded = dec.select(
         "key", "partition", "offset", "timestamp", is_delete.alias("is_delete"),
         *[F.when(~is_delete, F.col(f"_obj.{f}")).alias(f) for f in tables.OBJECT_FIELDS],
         (is_delete | F.coalesce(F.col("_obj.ok"), F.lit(False))).alias("_ok"),
     )
-    path = f"{workspace(spark, job)}/winners"
+    path = f"{workspace(spark, job)}/newest"
     decoded.write.parquet(path)
     written = spark.read.parquet(path)
-    good = written.where(F.col("_ok")).drop("_ok")
-    bad_keys = written.where(~F.col("_ok")).select("key")
-    if bad_keys.limit(1).count() == 0:
-        return good
+    best = tables.fold_latest(written.where(F.col("_ok")).drop("_ok"))
+    exhausted = written.groupBy("key").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_ok")).alias("_good")
+    ).where((F.col("_good") == 0) & (F.col("_n") == depth)).select("key")
+    if exhausted.limit(1).count() == 0:
+        return best
     redo = framed.withColumn("_k", key_text("key")).join(
-        broadcast_if_small(bad_keys.withColumnRenamed("key", "_k")), on="_k", how="left_semi"
-    ).drop("_k", "frame_ok")
-    redone = tables.fold_latest(tables.accepted_changes(
-        decode_objects(redo.drop("schema_id", "record_type"), registry)
-    ))
-    return good.unionByName(redone.select(*good.columns))
+        broadcast_if_small(exhausted.withColumnRenamed("key", "_k")), on="_k", how="left_semi"
+    ).drop("_k", "frame_ok", "schema_id", "record_type")
+    redone = tables.fold_latest(tables.accepted_changes(decode_objects(redo, registry)))
+    return best.unionByName(redone.select(*best.columns))
 
 
 def decode_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,13 +179,16 @@ def test_fold_skips_an_undecodable_winner(spark, small, tmp_path):
     rows = [
         (bytearray(b"ObjA"), bytearray(good), "object-updates", 0, 1, T0),
         (bytearray(b"ObjA"), bytearray(cut), "object-updates", 0, 2, T0),
-        (bytearray(b"ObjA"), bytearray(b"\x00\x00\x00\x03\xe7\x00"), "object-updates", 0, 3, T0),
+        (bytearray(b"ObjA"), bytearray(cut), "object-updates", 0, 3, T0),
+        (bytearray(b"ObjA"), bytearray(b"\x00\x00\x00\x03\xe7\x00"), "object-updates", 0, 7, T0),
         (bytearray(b"ObjB"), bytearray(cut), "object-updates", 0, 4, T0),
         (bytearray(b"ObjC"), bytearray(_obj("ObjC", 1, True)), "object-updates", 0, 5, T0),
         (bytearray(b"ObjC"), None, "object-updates", 0, 6, T0),
     ]
     log = spark.createDataFrame(rows, LOG_DDL)
-    folded = {r.key: r for r in object_log.fold_accepted(spark, log, read_registry(spark, small), "test").collect()}
-    assert set(folded) == {"ObjA", "ObjC"}
-    assert folded["ObjA"].offset == 1 and folded["ObjA"].val1 == 110
-    assert folded["ObjC"].is_delete and folded["ObjC"].offset == 6
+    for depth in (1, 2, 3):
+        out = object_log.fold_accepted(spark, log, read_registry(spark, small), "test", depth=depth).collect()
+        folded = {r.key: r for r in out}
+        assert set(folded) == {"ObjA", "ObjC"}
+        assert folded["ObjA"].offset == 1 and folded["ObjA"].val1 == 110
+        assert folded["ObjC"].is_delete and folded["ObjC"].offset == 6
