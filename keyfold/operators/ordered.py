@@ -37,13 +37,22 @@ def number_within(df: DataFrame, group: list[str], order: list[str], block: Colu
 
 
 def running_max_before(df: DataFrame, group: list[str], order: list[str], value: str, block: Column, out: str) -> DataFrame:
-    """Adds ``out``: the largest ``value`` among earlier rows of the group (null for the first)."""
+    """Adds ``out``: the largest ``value`` among earlier rows of the group (null for the first).
+
+    With a single numeric ``order`` column, "earlier" means a strictly
+    smaller order value, so identical copies of a row never count as earlier
+    than each other and need not be removed first.
+    """
     df = df.withColumn("_blk", block)
     blocks = df.groupBy(*group, "_blk").agg(F.max(value).alias("_bmax"))
     before = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(*group, "_blk", F.max("_bmax").over(before).alias("_carry"))
     joined = df.join(carry, on=[*group, "_blk"])
-    inside = Window.partitionBy(*group, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*group, "_blk").orderBy(*order)
+    if len(order) == 1:
+        inside = inside.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        inside = inside.rowsBetween(Window.unboundedPreceding, -1)
     local = F.max(value).over(inside)
     high = F.when(F.col("_carry").isNull(), local).when(local.isNull(), F.col("_carry")).otherwise(
         F.greatest(local, F.col("_carry"))
@@ -52,14 +61,24 @@ def running_max_before(df: DataFrame, group: list[str], order: list[str], value:
 
 
 def count_switches(df: DataFrame, group: list[str], order: list[str], value: str, block: Column) -> DataFrame:
-    """Per group: rows, switches (consecutive rows whose ``value`` differs) and the last value."""
+    """Per group: rows, switches (consecutive rows whose ``value`` differs) and the last value.
+
+    Rows equal to the previous one in every ``order`` column are copies of it:
+    they sit next to it in the order, are not counted, and cannot switch, so
+    the input needs no dedupe pass.
+    """
     df = df.withColumn("_blk", block)
     inside = Window.partitionBy(*group, "_blk").orderBy(*order)
     prev = F.lag(value).over(inside)
+    copy = None
+    for c in order:
+        same = F.coalesce(F.lag(c).over(inside) == F.col(c), F.lit(False))
+        copy = same if copy is None else copy & same
+    df = df.withColumn("_copy", copy)
     df = df.withColumn("_sw", F.when(prev.isNotNull() & (prev != F.col(value)), 1).otherwise(0))
     pos = F.struct(*[F.col(c) for c in order])
     blocks = df.groupBy(*group, "_blk").agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~F.col("_copy")).alias("_n"),
         F.sum("_sw").alias("_sw"),
         F.min_by(value, pos).alias("_first"),
         F.max_by(value, pos).alias("_last"),

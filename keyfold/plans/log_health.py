@@ -110,15 +110,18 @@ def late_records(spark: SparkSession, data_dir: str, min_lateness_us: int = 60_0
     """Records created more than ``min_lateness_us`` before the newest timestamp at lower offsets.
 
     The running maximum per partition is computed in blocks of offsets, so a
-    partition is not funnelled through one task.
+    partition is not funnelled through one task. Copies of a record share its
+    offset and never count as earlier than each other, so the log is not
+    deduplicated first; only the few late rows are.
     """
-    recs = distinct_records(all_logs(spark, data_dir)).select("topic", "partition", "offset", "key", "timestamp")
+    recs = all_logs(spark, data_dir).select("topic", "partition", "offset", "key", "timestamp")
     high = running_max_before(recs, ["topic", "partition"], ["offset"], "timestamp",
                               offset_block(F.col("offset"), block_size), "_high")
     lateness = F.unix_micros(F.col("_high")) - F.unix_micros(F.col("timestamp"))
-    return high.withColumn("lateness_us", lateness).where(F.col("lateness_us") > min_lateness_us).select(
+    late = high.withColumn("lateness_us", lateness).where(F.col("lateness_us") > min_lateness_us)
+    return late.select(
         "topic", "partition", "offset", key_text("key").alias("key"), "timestamp", "lateness_us"
-    )
+    ).distinct()
 
 
 def key_counts(spark: SparkSession, data_dir: str, group: list[str]) -> DataFrame:

@@ -126,7 +126,7 @@ def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coalesce_changes(spark: SparkSession, data_dir: str, interval: int = 10_000) -> DataFrame:
     """Last change per key within each flush interval of ``interval`` offsets of a partition."""
-    out = tables.coalesce_changes(changes(spark, data_dir), interval)
+    out = tables.coalesce_changes(changes(spark, data_dir, dedupe=False), interval)
     return out.select("key", "partition", "block", "offset", "is_delete", *tables.OBJECT_FIELDS)
 
 
@@ -283,9 +283,11 @@ def enabled_flips(spark: SparkSession, data_dir: str, block_size: int = 1 << 20)
     """Per key: valid updates, how often enabled switched between consecutive ones, and the last value.
 
     Ordered by (offset, partition) within blocks of offsets, so a hot key's
-    history is spread over many tasks.
+    history is spread over many tasks; copies of a record are skipped in the
+    same pass instead of by a dedupe shuffle.
     """
-    v = valid_updates(spark, data_dir).where(F.col("key").isNotNull()).select(
+    dec = decoded_objects(spark, data_dir, dedupe=False, keyed=True)
+    v = dec.where(~F.col("is_delete") & F.col("reject_reason").isNull()).select(
         F.col("key_text").alias("key"), "offset", "partition", "enabled"
     )
     out = count_switches(v, ["key"], ["offset", "partition"], "enabled", offset_block(F.col("offset"), block_size))
