@@ -1,4 +1,4 @@
-"""Protobuf bodies of the log payloads, decoded and encoded in Arrow batches.
+"""Protobuf bodies of the log payloads, decoded in Arrow batches.
 
 Spark's own ``from_protobuf`` needs a connector jar, so the bodies are parsed
 by the installed ``protobuf`` runtime inside Arrow UDFs: Spark hands each
@@ -8,7 +8,8 @@ everything else stay in the JVM.
 
 Message classes are built from descriptors declared here, so no generated code
 or ``protoc`` is needed on the executors. Decoding is by field number only, so
-two messages with the same fields in different packages decode alike.
+two messages with the same fields in different packages decode alike. Writing
+bodies needs no parser and stays in the JVM (``keyfold.functions.wire``).
 """
 
 from __future__ import annotations
@@ -205,59 +206,6 @@ def _decode_mixed(record_types: pa.Array, bodies: pa.Array) -> pa.Array:
     )
 
 
-def _encode_objects(name: pa.Array, val1: pa.Array, val2: pa.Array, enabled: pa.Array) -> pa.Array:
-    cls = message_class("TestObject")
-    out = []
-    for n, a, b, e in zip(name.to_pylist(), val1.to_pylist(), val2.to_pylist(), enabled.to_pylist()):
-        msg = cls(name=n or "", val1=a or 0, val2=b or 0, enabled=bool(e))
-        out.append(msg.SerializeToString())
-    return pa.array(out, pa.binary())
-
-
-def _encode_enabled(name: pa.Array, enabled: pa.Array) -> pa.Array:
-    cls = message_class("EnabledObject")
-    out = [
-        cls(name=n or "", enabled=bool(e)).SerializeToString()
-        for n, e in zip(name.to_pylist(), enabled.to_pylist())
-    ]
-    return pa.array(out, pa.binary())
-
-
-def _encode_people(person: pa.Array) -> pa.Array:
-    cls = message_class("Person")
-    out = []
-    for p in person.to_pylist():
-        if p is None:
-            out.append(None)
-            continue
-        home = p.get("home") or {}
-        msg = cls(first_name=p.get("first_name") or "", middle_name=p.get("middle_name") or "",
-                  last_name=p.get("last_name") or "")
-        msg.home.City = home.get("City") or ""
-        msg.home.State = home.get("State") or ""
-        if not msg.home.City and not msg.home.State and not p.get("home"):
-            msg.ClearField("home")
-        out.append(msg.SerializeToString())
-    return pa.array(out, pa.binary())
-
-
-def _encode_transactions(transaction: pa.Array) -> pa.Array:
-    cls = message_class("Transaction")
-    out = []
-    for t in transaction.to_pylist():
-        if t is None:
-            out.append(None)
-            continue
-        msg = cls(id=t.get("id") or 0, to=t.get("to") or "", description=t.get("description") or "")
-        setattr(msg, "from", t.get("from") or "")
-        amount = t.get("amount")
-        if amount is not None:
-            msg.amount.dollars = amount.get("dollars") or 0
-            msg.amount.cents = amount.get("cents") or 0
-        out.append(msg.SerializeToString())
-    return pa.array(out, pa.binary())
-
-
 # The codec travels to executors by value, so workers need only pyarrow and
 # protobuf installed, not this package.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
@@ -266,10 +214,6 @@ cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 # call into a pushed-down filter, which would parse every body twice.
 _decode_objects_udf = F.arrow_udf(_decode_objects, OBJECT_DECODE_TYPE).asNondeterministic()
 _decode_mixed_udf = F.arrow_udf(_decode_mixed, MIXED_DECODE_TYPE).asNondeterministic()
-_encode_objects_udf = F.arrow_udf(_encode_objects, T.BinaryType())
-_encode_enabled_udf = F.arrow_udf(_encode_enabled, T.BinaryType())
-_encode_people_udf = F.arrow_udf(_encode_people, T.BinaryType())
-_encode_transactions_udf = F.arrow_udf(_encode_transactions, T.BinaryType())
 
 
 def decode_test_object(body: Column) -> Column:
@@ -285,20 +229,3 @@ def decode_mixed(record_type: Column, body: Column) -> Column:
     null.
     """
     return _decode_mixed_udf(record_type, body)
-
-
-def encode_test_object(name: Column, val1: Column, val2: Column, enabled: Column) -> Column:
-    """proto3 TestObject body; fields at their default are omitted."""
-    return _encode_objects_udf(name, val1, val2, enabled)
-
-
-def encode_enabled_object(name: Column, enabled: Column) -> Column:
-    return _encode_enabled_udf(name, enabled)
-
-
-def encode_person(person: Column) -> Column:
-    return _encode_people_udf(person)
-
-
-def encode_transaction(transaction: Column) -> Column:
-    return _encode_transactions_udf(transaction)

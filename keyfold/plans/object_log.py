@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import frames
-from keyfold.functions.protobuf import decode_test_object, encode_enabled_object, encode_test_object
+from keyfold.functions import wire
+from keyfold.functions.protobuf import decode_test_object
 from keyfold.functions.text import object_fields, store_entry
 from keyfold.operators import tables
 from keyfold.operators.decode import OBJECT_TYPES, decode_objects, with_frame
@@ -176,7 +177,7 @@ def run_enabled_status(spark: SparkSession, data_dir: str) -> str:
     sink = F.when(F.col("reject_reason").isNotNull(), F.lit("quarantine")).when(accepted, F.lit("Output"))
     published = F.when(
         ~F.col("is_delete"),
-        frames.frame(ENABLED_SCHEMA_ID, encode_enabled_object(F.col("key_text"), F.col("enabled"))),
+        frames.frame(ENABLED_SCHEMA_ID, wire.enabled_object(F.col("key_text"), F.col("enabled"))),
     )
     rows = dec.withColumn("sink", sink).where(F.col("sink").isNotNull()).select(
         "sink", "key", F.when(F.col("sink") == "Output", published).otherwise(F.col("value")).alias("value"),
@@ -388,6 +389,6 @@ def upsert_exactly_once(spark: SparkSession, data_dir: str, interval: int = 10_0
 def encode_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and deleted records framed back into TestObject values with schema id 201."""
     dec = decoded_objects(spark, data_dir).where(F.col("is_delete") | F.col("reject_reason").isNull())
-    body = encode_test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))
+    body = wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))
     value = F.when(~F.col("is_delete"), frames.frame(OBJECT_SCHEMA_ID, body))
     return dec.select("partition", "offset", F.col("key_text").alias("key"), value.alias("value"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import frames
 from keyfold.functions.draws import pick, uniform
-from keyfold.functions.protobuf import encode_person, encode_test_object, encode_transaction
+from keyfold.functions import wire
 from keyfold.operators.ordered import DEFAULT_BLOCK, number_within, offset_block
 from keyfold.session import workspace
 from keyfold.sources.logs import LOG_SCHEMA, distinct_records, key_text, read_log_table, value_text
@@ -106,7 +106,7 @@ def produce_object_updates(spark: SparkSession, data_dir: str, seed: int = 42) -
         F.sort_array(F.collect_set("partition")),
     )
     upd = object_updates(spark, seed, int(n), max(int(k), 1))
-    body = encode_test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))
+    body = wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))
     upd = upd.withColumn("value", frames.frame(OBJECT_SCHEMA_ID, body))
     upd = upd.withColumn("partition", key_partition(F.col("key").cast("binary"), parts))
     placed = assign_offsets(upd, partition_ends(log))
@@ -186,8 +186,8 @@ def mixed_records(spark: SparkSession, seed: int, n: int) -> DataFrame:
         F.when(~is_person, transaction).alias("transaction"),
     )
     value = F.when(
-        F.col("is_person"), frames.frame(PERSON_SCHEMA_ID, encode_person(F.col("person")))
-    ).otherwise(frames.frame(TRANSACTION_SCHEMA_ID, encode_transaction(F.col("transaction"))))
+        F.col("is_person"), frames.frame(PERSON_SCHEMA_ID, wire.person(F.col("person")))
+    ).otherwise(frames.frame(TRANSACTION_SCHEMA_ID, wire.transaction(F.col("transaction"))))
     return df.withColumn("value", value).select("seq", "key", "value")
 
 

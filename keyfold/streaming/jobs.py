@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions import frames
-from keyfold.functions.protobuf import encode_enabled_object
+from keyfold.functions import wire
 from keyfold.operators import tables
 from keyfold.operators.decode import decode_objects
 from keyfold.plans.router import ROUTED_SCHEMA, QUARANTINE, TOPICS
@@ -166,7 +166,7 @@ def run_table_stream(
         if publish:
             value = F.when(
                 ~F.col("is_delete"),
-                frames.frame(ENABLED_SCHEMA_ID, encode_enabled_object(F.col("key"), F.col("enabled"))),
+                frames.frame(ENABLED_SCHEMA_ID, wire.enabled_object(F.col("key"), F.col("enabled"))),
             )
             _write_batch(
                 changed.select(F.col("key").cast("binary").alias("key"), value.alias("value"), "partition", "offset"),

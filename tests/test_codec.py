@@ -2,15 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from keyfold.functions import frames
-from keyfold.functions.protobuf import (
-    decode_mixed,
-    decode_test_object,
-    encode_enabled_object,
-    encode_person,
-    encode_test_object,
-    encode_transaction,
-)
+from keyfold.functions import frames, wire
+from keyfold.functions.protobuf import decode_mixed, decode_test_object
 from keyfold.operators.decode import decode_objects
 
 # Known proto3 bodies of the payload messages.
@@ -24,8 +17,8 @@ NEG_DECIMAL_DOLLARS = bytes.fromhex("08ffffffffffffffffff01")  # dollars -1
 def test_encode_matches_known_bytes(spark):
     df = spark.createDataFrame([("Obj0", 150, 300, True)], "name string, val1 int, val2 int, enabled boolean")
     row = df.select(
-        encode_test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled")).alias("t"),
-        encode_enabled_object(F.col("name"), F.lit(False)).alias("e"),
+        wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled")).alias("t"),
+        wire.enabled_object(F.col("name"), F.lit(False)).alias("e"),
     ).first()
     assert bytes(row.t) == TEST_OBJECT
     assert bytes(row.e) == ENABLED_OBJECT
@@ -37,14 +30,14 @@ def test_encode_person_and_transaction(spark):
         "p struct<first_name:string,middle_name:string,last_name:string,home:struct<City:string,State:string>>, "
         "t struct<id:int,from:string,to:string,amount:struct<dollars:int,cents:int>,description:string>",
     )
-    row = df.select(encode_person(F.col("p")).alias("p"), encode_transaction(F.col("t")).alias("t")).first()
+    row = df.select(wire.person(F.col("p")).alias("p"), wire.transaction(F.col("t")).alias("t")).first()
     assert bytes(row.p) == PERSON
     assert bytes(row.t) == TRANSACTION
 
 
 def test_all_defaults_is_an_empty_live_body(spark):
     df = spark.createDataFrame([("", 0, 0, False)], "name string, val1 int, val2 int, enabled boolean")
-    body = df.select(encode_test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))).first()[0]
+    body = df.select(wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))).first()[0]
     assert bytes(body) == b""
     dec = spark.createDataFrame([(bytearray(b""),)], "b binary").select(decode_test_object(F.col("b")).alias("d"))
     d = dec.first().d
@@ -53,7 +46,7 @@ def test_all_defaults_is_an_empty_live_body(spark):
 
 def test_negative_int32_takes_ten_bytes(spark):
     df = spark.createDataFrame([("", -1, 0, False)], "name string, val1 int, val2 int, enabled boolean")
-    body = df.select(encode_test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))).first()[0]
+    body = df.select(wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))).first()[0]
     assert bytes(body) == bytes.fromhex("10ffffffffffffffffff01")
     dec = spark.createDataFrame([(bytearray(body),)], "b binary").select(decode_test_object(F.col("b")).alias("d"))
     assert dec.first().d.val1 == -1
