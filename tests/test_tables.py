@@ -192,3 +192,9 @@ def test_fold_skips_an_undecodable_winner(spark, small, tmp_path):
         assert set(folded) == {"ObjA", "ObjC"}
         assert folded["ObjA"].offset == 1 and folded["ObjA"].val1 == 110
         assert folded["ObjC"].is_delete and folded["ObjC"].offset == 6
+
+
+def test_every_accepted_record_is_a_change(changes):
+    """An update equal to the previous value is still published; null keys are not."""
+    rows = changes.collect()
+    assert sorted(r.offset for r in rows) == [0, 1, 2, 3, 4, 6, 7, 8, 9]
