@@ -54,6 +54,23 @@ def read_logs(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame
     return out
 
 
+def read_kafka(
+    spark: SparkSession, bootstrap_servers: str, topics: str, stream: bool = False,
+    starting_offsets: str = "earliest", options: dict[str, str] | None = None,
+) -> DataFrame:
+    """A Kafka topic (or comma-separated topics) with the same columns as a Parquet log.
+
+    Needs the spark-sql-kafka connector on the classpath. ``stream=True``
+    gives an unbounded source for the streaming jobs.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    reader = reader.option("subscribe", topics).option("startingOffsets", starting_offsets)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*[f.name for f in LOG_SCHEMA.fields])
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record: copies of a (topic, partition, offset) are identical rows.
 

@@ -21,14 +21,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions import frames
-from keyfold.functions import wire
+from keyfold.functions import frames, wire
 from keyfold.operators import tables
 from keyfold.operators.decode import decode_objects
 from keyfold.plans.router import ROUTED_SCHEMA, QUARANTINE, TOPICS
 from keyfold.operators.routing import DEFAULT_THRESHOLD, route
 from keyfold.sources.logs import LOG_SCHEMA, RECORD_ID
-from keyfold.sources.side_tables import registry_lookup
+from keyfold.sources.side_tables import broadcast_if_small, registry_lookup
 
 ENABLED_SCHEMA_ID = 203
 TABLE_STORE = "Ktable-store"
@@ -67,7 +66,7 @@ def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_committed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """All finished batches of one output, with their batch_id."""
     df = spark.read.parquet(f"{out_dir}/{name}")
-    return df.join(F.broadcast(committed_batches(spark, out_dir)), on="batch_id", how="left_semi")
+    return df.join(broadcast_if_small(committed_batches(spark, out_dir)), on="batch_id", how="left_semi")
 
 
 def _run(query_builder, checkpoint: str, available_now: bool, processing_time: str | None):
