@@ -4,7 +4,8 @@ Writing the wire format needs no parser: a varint is the value's 7-bit groups
 (low first) with a continuation bit, a string is its UTF-8 length as a varint
 followed by the bytes, and fields at their default value are omitted. Built
 from shifts, masks and ``concat``, encoding stays inside whole-stage codegen
-instead of passing rows through Python.
+instead of passing rows through Python. Inputs are referenced several times,
+so apply these to plain columns rather than to large computed expressions.
 """
 
 from __future__ import annotations
@@ -19,17 +20,38 @@ def _empty() -> Column:
     return F.lit(bytearray())
 
 
-def varint(value: Column) -> Column:
-    """Varint bytes of a bigint read as unsigned 64-bit (so a negative int32 takes ten bytes)."""
+def _keep_if(data: Column, keep: Column) -> Column:
+    """``data`` when ``keep`` holds, else empty bytes, without a conditional.
+
+    Spark only shares a repeated subexpression between evaluations that
+    always run; inside a ``when`` branch every copy of an input would be
+    generated again. Cutting to length zero keeps all references unconditional.
+    """
+    return F.substring(data, F.lit(1), F.coalesce(keep, F.lit(False)).cast("int") * F.lit(2**31 - 1))
+
+
+def null_unless(present: Column, data: Column) -> Column:
+    """``data`` where ``present`` holds, else null; ``data`` stays outside any conditional."""
+    marker = F.when(F.coalesce(present, F.lit(False)), _empty()).otherwise(F.lit(None).cast("binary"))
+    return F.concat(marker, data)
+
+
+def varint(value: Column, max_bytes: int = 10) -> Column:
+    """Varint bytes of a bigint read as unsigned 64-bit (so a negative int32 takes ten bytes).
+
+    ``max_bytes`` may be lowered for values known to be small, such as byte
+    lengths (five bytes cover any int), which keeps the expression short.
+    """
     v = value.cast("bigint")
-    groups = [F.shiftrightunsigned(v, 7 * i) for i in range(10)]
+    groups = [F.shiftrightunsigned(v, 7 * i) for i in range(max_bytes)]
+    count = F.lit(1)
     parts = []
-    for i in range(10):
-        more = groups[i + 1] != 0 if i < 9 else F.lit(False)
-        byte = groups[i].bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        hex_byte = F.lpad(F.hex(byte), 2, "0")
-        parts.append(hex_byte if i == 0 else F.when(groups[i] != 0, hex_byte).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+    for i, g in enumerate(groups):
+        more = (groups[i + 1] != 0) if i + 1 < max_bytes else F.lit(False)
+        if i + 1 < max_bytes:
+            count = count + more.cast("int")
+        parts.append(F.lpad(F.hex(g.bitwiseAND(F.lit(0x7F)).bitwiseOR(more.cast("int") * F.lit(0x80))), 2, "0"))
+    return F.unhex(F.substring(F.concat(*parts), F.lit(1), count * 2))
 
 
 def tag(number: int, wire_type: int) -> Column:
@@ -47,7 +69,7 @@ def tag(number: int, wire_type: int) -> Column:
 def int_field(number: int, value: Column) -> Column:
     """An int32/bool field; omitted when zero or null."""
     v = F.coalesce(value.cast("bigint"), F.lit(0))
-    return F.when(v != 0, F.concat(tag(number, VARINT), varint(v))).otherwise(_empty())
+    return _keep_if(F.concat(tag(number, VARINT), varint(v)), v != 0)
 
 
 def bool_field(number: int, value: Column) -> Column:
@@ -57,9 +79,8 @@ def bool_field(number: int, value: Column) -> Column:
 def bytes_field(number: int, data: Column) -> Column:
     """A length-delimited field; omitted when empty or null."""
     d = F.coalesce(data, _empty())
-    return F.when(F.length(d) > 0, F.concat(tag(number, LENGTH_DELIMITED), varint(F.length(d)), d)).otherwise(
-        _empty()
-    )
+    n = F.length(d)
+    return _keep_if(F.concat(tag(number, LENGTH_DELIMITED), varint(n, 5), d), n > 0)
 
 
 def string_field(number: int, text: Column) -> Column:
@@ -69,7 +90,7 @@ def string_field(number: int, text: Column) -> Column:
 def message_field(number: int, body: Column, present: Column) -> Column:
     """A nested message: written whenever it is set, even with an empty body."""
     b = F.coalesce(body, _empty())
-    return F.when(present, F.concat(tag(number, LENGTH_DELIMITED), varint(F.length(b)), b)).otherwise(_empty())
+    return _keep_if(F.concat(tag(number, LENGTH_DELIMITED), varint(F.length(b), 5), b), present)
 
 
 def test_object(name: Column, val1: Column, val2: Column, enabled: Column) -> Column:
@@ -82,26 +103,41 @@ def enabled_object(name: Column, enabled: Column) -> Column:
     return F.concat(string_field(1, name), bool_field(2, enabled))
 
 
-def person(p: Column) -> Column:
-    """Person body: first, middle, last name 1-3, home Location 4 (City 1, State 2)."""
+def location(home: Column) -> Column:
+    """Location body: City 1, State 2."""
+    return F.concat(string_field(1, home.getField("City")), string_field(2, home.getField("State")))
+
+
+def decimal(amount: Column) -> Column:
+    """Decimal body: dollars 1, cents 2."""
+    return F.concat(int_field(1, amount.getField("dollars")), int_field(2, amount.getField("cents")))
+
+
+def person(p: Column, home_body: Column | None = None) -> Column:
+    """Person body: first, middle, last name 1-3, home Location 4.
+
+    Pass ``home_body`` (a column holding ``location(home)``) when encoding
+    many rows, so the nested body is computed once instead of inlined at
+    every use.
+    """
     home = p.getField("home")
-    location = F.concat(string_field(1, home.getField("City")), string_field(2, home.getField("State")))
+    body = location(home) if home_body is None else home_body
     return F.concat(
         string_field(1, p.getField("first_name")),
         string_field(2, p.getField("middle_name")),
         string_field(3, p.getField("last_name")),
-        message_field(4, location, home.isNotNull()),
+        message_field(4, body, home.isNotNull()),
     )
 
 
-def transaction(t: Column) -> Column:
-    """Transaction body: id 1, from 2, to 3, amount Decimal 4 (dollars 1, cents 2), description 5."""
+def transaction(t: Column, amount_body: Column | None = None) -> Column:
+    """Transaction body: id 1, from 2, to 3, amount Decimal 4, description 5 (see ``person`` on nesting)."""
     amount = t.getField("amount")
-    decimal = F.concat(int_field(1, amount.getField("dollars")), int_field(2, amount.getField("cents")))
+    body = decimal(amount) if amount_body is None else amount_body
     return F.concat(
         int_field(1, t.getField("id")),
         string_field(2, t.getField("from")),
         string_field(3, t.getField("to")),
-        message_field(4, decimal, amount.isNotNull()),
+        message_field(4, body, amount.isNotNull()),
         string_field(5, t.getField("description")),
     )

@@ -106,10 +106,10 @@ def produce_object_updates(spark: SparkSession, data_dir: str, seed: int = 42) -
         F.sort_array(F.collect_set("partition")),
     )
     upd = object_updates(spark, seed, int(n), max(int(k), 1))
-    body = wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))
-    upd = upd.withColumn("value", frames.frame(OBJECT_SCHEMA_ID, body))
     upd = upd.withColumn("partition", key_partition(F.col("key").cast("binary"), parts))
     placed = assign_offsets(upd, partition_ends(log))
+    body = wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))
+    placed = placed.withColumn("value", frames.frame(OBJECT_SCHEMA_ID, body))
     out = workspace(spark, "produce_object_updates")
     placed.write.parquet(f"{out}/produced")
     back = spark.read.parquet(f"{out}/produced")
@@ -156,7 +156,12 @@ def produce_purchases(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
 
 
 def mixed_records(spark: SparkSession, seed: int, n: int) -> DataFrame:
-    """n seeded Person or Transaction records keyed 'ID_'/'Tr_' + a zero-padded counter."""
+    """n seeded Person or Transaction records keyed 'ID_'/'Tr_' + a zero-padded counter.
+
+    The records are returned as structs; ``with_mixed_value`` frames them. Framing
+    is applied after a shuffle, to plain columns, so the seeded draws are not
+    inlined into every field of the encoder.
+    """
     base = _range(spark, n)
     s = F.col("seq")
     is_person = uniform(seed, "type", s, 2) == 0
@@ -179,16 +184,31 @@ def mixed_records(spark: SparkSession, seed: int, n: int) -> DataFrame:
         ).alias("amount"),
         pick(seed, "description", s, DESCRIPTIONS).alias("description"),
     )
-    df = base.select(
+    return base.select(
         "seq", is_person.alias("is_person"),
         F.concat(F.when(is_person, F.lit("ID_")).otherwise(F.lit("Tr_")), F.format_string("%05d", s)).alias("key"),
         F.when(is_person, person).alias("person"),
         F.when(~is_person, transaction).alias("transaction"),
     )
-    value = F.when(
-        F.col("is_person"), frames.frame(PERSON_SCHEMA_ID, wire.person(F.col("person")))
-    ).otherwise(frames.frame(TRANSACTION_SCHEMA_ID, wire.transaction(F.col("transaction"))))
-    return df.withColumn("value", value).select("seq", "key", "value")
+
+
+def with_mixed_value(records: DataFrame) -> DataFrame:
+    """Adds the framed value of each generated record: a Person frame (103) or a Transaction frame (104).
+
+    Nested bodies are computed as their own columns first, so the encoder
+    refers to them instead of repeating them.
+    """
+    df = records.withColumn("_home", wire.location(F.col("person.home"))).withColumn(
+        "_amount", wire.decimal(F.col("transaction.amount"))
+    )
+    person = wire.null_unless(
+        F.col("is_person"), frames.frame(PERSON_SCHEMA_ID, wire.person(F.col("person"), F.col("_home")))
+    )
+    transaction = wire.null_unless(
+        ~F.col("is_person"),
+        frames.frame(TRANSACTION_SCHEMA_ID, wire.transaction(F.col("transaction"), F.col("_amount"))),
+    )
+    return df.withColumn("value", F.coalesce(person, transaction)).drop("_home", "_amount")
 
 
 def produce_mixed_records(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -197,7 +217,7 @@ def produce_mixed_records(spark: SparkSession, data_dir: str, seed: int = 42) ->
     n, parts = _scalars(log, F.count_distinct("partition", "offset"), F.sort_array(F.collect_set("partition")))
     rows = mixed_records(spark, seed, int(n))
     rows = rows.withColumn("partition", key_partition(F.col("key").cast("binary"), parts))
-    placed = assign_offsets(rows, partition_ends(log))
+    placed = with_mixed_value(assign_offsets(rows, partition_ends(log)))
     out = workspace(spark, "produce_mixed_records")
     placed.write.parquet(f"{out}/produced")
     back = spark.read.parquet(f"{out}/produced")

@@ -75,8 +75,9 @@ def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record: copies of a (topic, partition, offset) are identical rows.
 
     Grouping on every column keeps this a hash aggregate with a map-side
-    partial step, so repeated copies collapse before the shuffle. Records are
-    hashed on their position, which spreads evenly however skewed keys are.
+    partial step, so repeated copies collapse before the shuffle. Rows are
+    hashed on all their columns, position included, which spreads them evenly
+    however skewed their keys are.
     """
     return log.distinct()
 
