@@ -20,7 +20,7 @@ from keyfold.functions import frames
 LOGS = ["object_updates", "mixed_input", "purchase_events"]
 FRAMED = {"object_updates": OBJECT_TYPES, "mixed_input": MIXED_TYPES}
 
-# Reference SQL (DuckDB) over the three logs registered as views under their names.
+# Expected-result SQL (DuckDB) over the three logs registered as views under their names.
 ALL_LOGS_SQL = "(SELECT * FROM object_updates UNION ALL SELECT * FROM mixed_input UNION ALL SELECT * FROM purchase_events)"
 
 OFFSET_INTEGRITY_SQL = f"""

@@ -28,7 +28,7 @@ ENABLED_SCHEMA_ID = 203
 TABLE_STORE = "Ktable-store"
 ENABLED_STORE = "enabled-store"
 
-# Reference SQL (DuckDB): the compacted object log, last record per key bytes.
+# Expected-result SQL (DuckDB): the compacted object log, last record per key bytes.
 COMPACTED_LOG_SQL = """
 SELECT key, value, "partition", "offset", "timestamp" FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn

@@ -22,7 +22,7 @@ from keyfold.sources.side_tables import broadcast_if_small
 PERSON_SCHEMA_ID, TRANSACTION_SCHEMA_ID, OBJECT_SCHEMA_ID = 103, 104, 201
 ROWS_PER_PARTITION = 1_000_000
 
-# Reference SQL (DuckDB): purchases from the cut-off on, appended after each partition's end.
+# Expected-result SQL (DuckDB): purchases from the cut-off on, appended after each partition's end.
 APPENDED_PURCHASES_SQL = """
 WITH r AS (SELECT DISTINCT * FROM purchase_events),
 e AS (SELECT "partition", max("offset") AS m FROM r

@@ -13,7 +13,7 @@ from keyfold.sources.side_tables import read_positions
 
 READER_GROUP = "purchase-reader"
 
-# Reference SQL (DuckDB) over purchase_events registered as a view.
+# Expected-result SQL (DuckDB) over purchase_events registered as a view.
 PURCHASES_PER_USER_ITEM_SQL = """
 SELECT decode(key) AS "user", decode(value) AS item, count(*) AS purchases
 FROM (SELECT DISTINCT * FROM purchase_events)

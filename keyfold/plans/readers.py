@@ -23,7 +23,7 @@ from keyfold.sources.side_tables import broadcast_if_small, group_positions, rea
 
 LOGS = ["object_updates", "mixed_input", "purchase_events"]
 
-# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Expected-result SQL (DuckDB) over the tables registered as views under their names.
 CONSUMER_LAG_SQL = """
 WITH e AS (SELECT topic, "partition", max("offset") + 1 AS log_end
            FROM (SELECT * FROM object_updates UNION ALL SELECT * FROM mixed_input

@@ -1,4 +1,4 @@
-"""A slow, independent reference: plain Python over the Parquet files.
+"""A slow, independent re-implementation: plain Python over the Parquet files.
 
 Used by the tests to check the Spark jobs record by record. It parses the
 Protobuf wire format by hand instead of using the codec under test.
@@ -8,9 +8,6 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
-REGISTRY_TYPES_COLUMN = "record_type"
-
-
 def load(path: str, table: str) -> list[dict]:
     return pq.read_table(f"{path}/{table}.parquet").to_pylist()
 

@@ -44,7 +44,7 @@ def _duck(path: str, sql: str) -> list[tuple]:
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_expected_sql(spark, request, name, which):
     path = request.getfixturevalue(which)
     fn, sql = CASES[name]
     got = Counter(tuple(_norm(v) for v in row) for row in fn(spark, path).collect())
