@@ -175,12 +175,14 @@ def run_enabled_status(spark: SparkSession, data_dir: str) -> str:
     dec = decoded_objects(spark, data_dir, dedupe=False)
     accepted = F.col("key").isNotNull() & (F.col("is_delete") | F.col("reject_reason").isNull())
     sink = F.when(F.col("reject_reason").isNotNull(), F.lit("quarantine")).when(accepted, F.lit("Output"))
-    published = F.when(
-        ~F.col("is_delete"),
-        frames.frame(ENABLED_SCHEMA_ID, wire.enabled_object(F.col("key_text"), F.col("enabled"))),
+    dec = dec.withColumn("sink", sink).where(F.col("sink").isNotNull())
+    publish = (F.col("sink") == "Output") & ~F.col("is_delete")
+    published = wire.null_unless(
+        publish, frames.frame(ENABLED_SCHEMA_ID, wire.enabled_object(F.col("key_text"), F.col("enabled")))
     )
-    rows = dec.withColumn("sink", sink).where(F.col("sink").isNotNull()).select(
-        "sink", "key", F.when(F.col("sink") == "Output", published).otherwise(F.col("value")).alias("value"),
+    value = F.coalesce(published, wire.null_unless(F.col("sink") == "quarantine", F.col("value")))
+    rows = dec.select(
+        "sink", "key", value.alias("value"),
         "partition", "offset", "timestamp", F.col("key_text"), "is_delete", *tables.OBJECT_FIELDS, "reject_reason",
     )
     rows.write.partitionBy("sink").parquet(f"{out}/log")
@@ -390,5 +392,5 @@ def encode_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and deleted records framed back into TestObject values with schema id 201."""
     dec = decoded_objects(spark, data_dir).where(F.col("is_delete") | F.col("reject_reason").isNull())
     body = wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))
-    value = F.when(~F.col("is_delete"), frames.frame(OBJECT_SCHEMA_ID, body))
+    value = wire.null_unless(~F.col("is_delete"), frames.frame(OBJECT_SCHEMA_ID, body))
     return dec.select("partition", "offset", F.col("key_text").alias("key"), value.alias("value"))

@@ -21,8 +21,10 @@ def build_session(
 
     UTC session time (log timestamps are UTC), AQE on so that shuffle
     partition counts and skewed joins are re-planned at run time, RocksDB for
-    streaming state so that state larger than memory spills to disk, and the
-    web UI off.
+    streaming state so that state larger than memory spills to disk, a few
+    concurrent file writers per task so that writes split into a handful of
+    outputs (topics, quarantine) need not sort their rows first, and the web
+    UI off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -33,6 +35,7 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "8")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

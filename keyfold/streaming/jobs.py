@@ -163,7 +163,7 @@ def run_table_stream(
             f"{out_dir}/{ENABLED_STORE}", batch_id,
         )
         if publish:
-            value = F.when(
+            value = wire.null_unless(
                 ~F.col("is_delete"),
                 frames.frame(ENABLED_SCHEMA_ID, wire.enabled_object(F.col("key"), F.col("enabled"))),
             )
