@@ -206,11 +206,13 @@ def latest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decoded Person rendered as 'first middle last - City, State'."""
     df = decoded_mixed(spark, data_dir).where(F.col("record_type") == "Person")
     return df.select("partition", "offset", F.col("key_text").alias("key"), person_line(F.col("person")).alias("line"))
 
 
 def format_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decoded Transaction rendered as 'from -> to : $D.CC for description'."""
     df = decoded_mixed(spark, data_dir).where(F.col("record_type") == "Transaction")
     return df.select(
         "partition", "offset", F.col("key_text").alias("key"), transaction_line(F.col("transaction")).alias("line")
