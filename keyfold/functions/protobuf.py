@@ -76,7 +76,6 @@ TEST_OBJECT_TYPE = T.StructType(
         T.StructField("enabled", T.BooleanType()),
     ]
 )
-ENABLED_OBJECT_TYPE = T.StructType([T.StructField("name", T.StringType()), T.StructField("enabled", T.BooleanType())])
 
 # Decoded TestObject: ok is false when the body is not a complete parse.
 OBJECT_DECODE_TYPE = T.StructType([T.StructField("ok", T.BooleanType())] + TEST_OBJECT_TYPE.fields)

@@ -22,9 +22,8 @@ from keyfold.operators.decode import decode_mixed_records
 
 DEFAULT_THRESHOLD = 200
 IDS, TRANSACTIONS, UNKNOWN = "ids", "transactions", "Unknown"
+# Branch names and the key prefixes that select them, in the order they are tried.
 BRANCH_PREFIXES = ((IDS, "ID"), (TRANSACTIONS, "Tr"))
-# Which branch feeds which output topic; Unknown shares the ids topic.
-BRANCH_TOPICS = {IDS: "ids", UNKNOWN: "ids", TRANSACTIONS: "transactions"}
 
 
 def branch_of(key: Column, prefixes=BRANCH_PREFIXES, default: str = UNKNOWN) -> Column:
