@@ -53,6 +53,13 @@ ranked AS (SELECT topic, key, n, row_number() OVER (PARTITION BY topic ORDER BY
 SELECT topic, rnk::INTEGER AS "rank", decode(key) AS key, n AS records FROM ranked WHERE rnk <= 10
 """
 
+HOURLY_VOLUME_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" FROM {ALL_LOGS_SQL})
+SELECT topic, "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS records,
+       count(DISTINCT key) AS distinct_keys, min("offset") AS first_offset, max("offset") AS last_offset
+FROM r GROUP BY topic, "partition", date_trunc('hour', "timestamp")
+"""
+
 SCHEMA_USAGE_SQL = """
 WITH r AS (SELECT DISTINCT * FROM (SELECT * FROM object_updates UNION ALL SELECT * FROM mixed_input)
            WHERE value IS NOT NULL),
@@ -189,6 +196,23 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01, tra
     )
 
 
+def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, partition and hour of create time: records, distinct keys and the offset range.
+
+    Shows how much each partition received per hour and how far apart the
+    offsets of one hour lie, to size backlogs and spot late arrivals (an hour
+    whose offsets reach far past its neighbours' was written late).
+    """
+    recs = distinct_records(all_logs(spark, data_dir).select("topic", "partition", "offset", "key", "timestamp"))
+    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour")
+    return recs.groupBy("topic", "partition", hour).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("key").alias("distinct_keys"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+
+
 def framed_status(spark: SparkSession, data_dir: str, with_counts: bool) -> DataFrame:
     """Distinct records of both framed logs with their validation status (and copies)."""
     registry = read_registry(spark, data_dir)
