@@ -185,11 +185,15 @@ def large_transactions_by_sender(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def latest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids topic read as a table: latest Person per key; a null value deletes the key."""
-    registry = read_registry(spark, data_dir)
-    routed = route(mixed_records(spark, data_dir), registry)
-    ids = routed.where(F.col("outcome") == IDS).select(*mixed_records(spark, data_dir).columns)
-    dec = decode_mixed_records(ids, registry)
+    """The ids topic read as a table: latest Person per key; a null value deletes the key.
+
+    The ids topic takes every keyed record outside branch transactions
+    whatever its value, so its records are picked by key alone and only their
+    values are decoded.
+    """
+    records = mixed_records(spark, data_dir).where(F.col("key").isNotNull())
+    ids = records.where(branch_of(key_text("key")).isin(IDS, UNKNOWN))
+    dec = decode_mixed_records(ids, read_registry(spark, data_dir))
     accepted = dec.where(F.col("value").isNull() | (F.col("record_type") == "Person"))
     accepted = accepted.select(
         F.col("key_text").alias("key"), "partition", "offset",
