@@ -33,9 +33,10 @@ from keyfold.sources.side_tables import read_registry
 ROUTED_COLUMNS = ["topic", "branch", "key", "partition", "offset"]
 
 
-def mixed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records of the mixed log."""
-    return distinct_records(read_log_table(spark, data_dir, "mixed_input"))
+def mixed_records(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Records of the mixed log; with ``dedupe``, repeated copies of a record count once."""
+    log = read_log_table(spark, data_dir, "mixed_input")
+    return distinct_records(log) if dedupe else log
 
 
 def decoded_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,22 +72,27 @@ def filter_amount(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_T
     )
 
 
-def run_route(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD):
+def run_route(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD, dedupe: bool = True):
     out = workspace(spark, "router")
-    return run_router(mixed_records(spark, data_dir), read_registry(spark, data_dir), out, threshold)
+    return run_router(mixed_records(spark, data_dir, dedupe), read_registry(spark, data_dir), out, threshold)
 
 
 def routed_rows(topics: DataFrame) -> DataFrame:
     return topics.select("topic", "branch", key_text("key").alias("key"), "partition", "offset")
 
 
-def route_events(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def route_events(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD, dedupe: bool = True
+) -> DataFrame:
     """Routes the mixed log and returns what was written to topics ids and transactions.
 
     The run also writes the quarantine and counts every stage; see
-    ``keyfold.plans.router``.
+    ``keyfold.plans.router``. Repeated copies in an at-least-once export are
+    dropped first, which is the job's only shuffle; for a source without
+    copies (a live topic) pass ``dedupe=False`` and the router is one narrow
+    pass from scan to write.
     """
-    run = run_route(spark, data_dir, threshold)
+    run = run_route(spark, data_dir, threshold, dedupe)
     return routed_rows(read_topics(spark, run.out_dir))
 
 

@@ -91,16 +91,20 @@ def run_router_stream(
     max_files_per_trigger: int | None = None,
     after_write: BatchHook | None = None,
     available_now: bool = True,
+    dedupe: bool = True,
 ):
     """Routes a log stream into topics ids and transactions and a quarantine under ``out_dir``.
 
     Copies of a record are dropped across batches by a streaming dedupe on
     (topic, partition, offset), so a record is written once even when its
-    copies arrive in different batches. With ``available_now`` the call
+    copies arrive in different batches; a source without copies passes
+    ``dedupe=False`` and keeps no state. With ``available_now`` the call
     returns once everything present at start has been processed.
     """
     lookup = registry_lookup(registry)
-    stream = read_log_stream(spark, source, max_files_per_trigger).dropDuplicates(RECORD_ID)
+    stream = read_log_stream(spark, source, max_files_per_trigger)
+    if dedupe:
+        stream = stream.dropDuplicates(RECORD_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = route(batch, lookup, threshold)

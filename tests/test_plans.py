@@ -50,3 +50,9 @@ def test_offset_reports_read_no_payload(spark, small):
 
 def test_change_stream_decodes_once(spark, small):
     assert _plan(object_log.table_changes(spark, small)).count("ArrowEvalPython") == 1
+
+
+def test_router_without_dedupe_is_narrow(spark, small):
+    plan = _plan(route(mixed_log.mixed_records(spark, small, dedupe=False), read_registry(spark, small)))
+    assert "Exchange hashpartitioning" not in plan
+    assert plan.count("ArrowEvalPython") == 1
