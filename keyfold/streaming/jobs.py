@@ -126,12 +126,28 @@ def read_stream_topics(spark: SparkSession, out_dir: str, topics: tuple[str, ...
     return df.withColumnRenamed("sink", "topic")
 
 
+REJECT_GROUP = "\u0000reject:"
+
+
 def table_updates(stream: DataFrame, registry: DataFrame) -> DataFrame:
-    """The latest-value table of a log stream as an update-mode aggregate per key text."""
+    """The latest-value table of a log stream as an update-mode aggregate, with its rejects.
+
+    Accepted records are grouped by key text and folded by (offset,
+    partition). A record whose value is undecodable or foreign forms a group
+    of its own, named by its log position, so it is emitted once, in the batch
+    it arrives in, with its raw bytes and reason. Each record is decoded once
+    for both the tables and the quarantine.
+    """
     dec = decode_objects(stream, registry_lookup(registry))
-    changes = tables.accepted_changes(dec)
-    packed = F.max(F.struct("offset", "partition", "timestamp", "is_delete", *tables.OBJECT_FIELDS))
-    agg = changes.groupBy("key").agg(packed.alias("_latest"))
+    accepted = F.col("key").isNotNull() & (F.col("is_delete") | F.col("reject_reason").isNull())
+    rejected = F.col("reject_reason").isNotNull()
+    position = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    group = F.when(accepted, F.col("key_text")).otherwise(F.concat(F.lit(REJECT_GROUP), position))
+    packed = F.max(F.struct(
+        "offset", "partition", "timestamp", "is_delete", *tables.OBJECT_FIELDS, "reject_reason",
+        F.when(rejected, F.col("key")).alias("raw_key"), F.when(rejected, F.col("value")).alias("raw_value"),
+    ))
+    agg = dec.where(accepted | rejected).groupBy(group.alias("key")).agg(packed.alias("_latest"))
     return agg.select("key", "_latest.*")
 
 
@@ -147,21 +163,31 @@ def run_table_stream(
     processing_time: str | None = None,
     publish: bool = True,
 ):
-    """Maintains both stores and the published change log of the enabled-status job.
+    """Maintains both stores, the published change log and the quarantine of the enabled-status job.
 
     Per batch: the changed keys of the latest-value table are written to the
     table store, their (name = key, enabled) projection to the enabled store,
-    and EnabledObject frames (null for deletes) to topic Output; each write
-    overwrites its own batch folder. Undecodable values go to a quarantine by
-    a second, stateless query with its own checkpoint.
+    and EnabledObject frames (null for deletes) to topic Output; undecodable
+    or foreign values that arrived go to the quarantine. Each write overwrites
+    its own batch folder.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger)
     updates = table_updates(stream, registry)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch", F.lit(batch_id))
-        _write_batch(batch, f"{out_dir}/{TABLE_STORE}", batch_id)
-        changed = batch.sparkSession.read.parquet(f"{out_dir}/{TABLE_STORE}/batch_id={batch_id}")
+        session = batch.sparkSession
+        _write_batch(batch.withColumn("batch", F.lit(batch_id)), f"{out_dir}/_emitted", batch_id)
+        emitted = session.read.parquet(f"{out_dir}/_emitted/batch_id={batch_id}")
+        is_reject = F.col("reject_reason").isNotNull()
+        _write_batch(
+            emitted.where(is_reject).select(
+                F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "partition", "offset",
+                "timestamp", "reject_reason",
+            ),
+            f"{out_dir}/quarantine", batch_id,
+        )
+        changed = emitted.where(~is_reject).drop("reject_reason", "raw_key", "raw_value")
+        _write_batch(changed, f"{out_dir}/{TABLE_STORE}", batch_id)
         _write_batch(
             changed.select("key", F.col("key").alias("name"), "enabled", "offset", "partition", "is_delete"),
             f"{out_dir}/{ENABLED_STORE}", batch_id,
@@ -175,18 +201,12 @@ def run_table_stream(
                 changed.select(F.col("key").cast("binary").alias("key"), value.alias("value"), "partition", "offset"),
                 f"{out_dir}/{OUTPUT_TOPIC}", batch_id,
             )
-        _mark_committed(batch.sparkSession, out_dir, batch_id)
+        _mark_committed(session, out_dir, batch_id)
         if after_write is not None:
             after_write(batch_id)
 
-    q = _run(updates.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/tables",
-             available_now, processing_time)
-    rejects = decode_objects(read_log_stream(spark, source, max_files_per_trigger), registry_lookup(registry))
-    rejects = rejects.where(F.col("reject_reason").isNotNull()).dropDuplicates(RECORD_ID)
-    rejects = rejects.select("key", "value", "partition", "offset", "timestamp", "reject_reason")
-    qq = _run(rejects.writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),
-              f"{checkpoint}/quarantine", available_now, processing_time)
-    return q, qq
+    return _run(updates.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/tables",
+                available_now, processing_time)
 
 
 def read_table_store(spark: SparkSession, out_dir: str, store: str = TABLE_STORE) -> DataFrame:

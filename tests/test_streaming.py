@@ -73,6 +73,12 @@ def test_table_stream_is_independent_of_batch_boundaries(spark, small, cuts, per
     folded = published.groupBy("key").agg(F.max(F.struct("offset", "partition", "value")).alias("m"))
     live = {bytes(r.key).decode() for r in folded.where(F.col("m.value").isNotNull()).collect()}
     assert live == set(want)
+    reg = brute.registry(small)
+    rejects = {(r["partition"], r["offset"]) for r in brute.distinct(brute.load(small, "object_updates"))
+               if brute.frame_verdict(r["value"], reg, ("TestObject",))[0] not in ("ok", "null_value")}
+    quarantined = jobs.read_committed(spark, f"{base}/out", "quarantine").collect()
+    assert {(r.partition, r.offset) for r in quarantined} == rejects
+    assert all(r.value is not None and r.reject_reason for r in quarantined)
 
 
 class Crash(RuntimeError):
