@@ -199,12 +199,15 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01, tra
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, partition and hour of create time: records, distinct keys and the offset range.
 
+    Hours are UTC hours, computed from epoch seconds so that the session time
+    zone does not move their boundaries.
+
     Shows how much each partition received per hour and how far apart the
     offsets of one hour lie, to size backlogs and spot late arrivals (an hour
     whose offsets reach far past its neighbours' was written late).
     """
     recs = distinct_records(all_logs(spark, data_dir).select("topic", "partition", "offset", "key", "timestamp"))
-    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600).alias("hour")
     return recs.groupBy("topic", "partition", hour).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("key").alias("distinct_keys"),

@@ -8,6 +8,8 @@ window, so a large append is numbered by many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,12 @@ STATES = ["AK", "CO", "ME", "NM", "OR", "UT", "VT"]
 DESCRIPTIONS = ["groceries", "rent share", "concert tickets", "book club dues", "fuel"]
 
 
+def utc_instant(text: str) -> dt.datetime:
+    """An ISO date-time read as UTC unless it names its own offset, whatever the session time zone."""
+    t = dt.datetime.fromisoformat(text)
+    return t if t.tzinfo is not None else t.replace(tzinfo=dt.timezone.utc)
+
+
 def _range(spark: SparkSession, n: int) -> DataFrame:
     parts = max(1, -(-n // ROWS_PER_PARTITION))
     return spark.range(0, n, numPartitions=parts).withColumnRenamed("id", "seq")
@@ -226,13 +234,13 @@ def produce_mixed_records(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 
 def append_log(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-09 00:00:00") -> DataFrame:
-    """Appends the purchases from ``cutoff`` on to the log of those before it.
+    """Appends the purchases from ``cutoff`` (UTC) on to the log of those before it.
 
     Each appended record keeps its partition and gets the next offsets there,
     in the order of its original offset.
     """
     recs = distinct_records(read_log_table(spark, data_dir, "purchase_events"))
-    before = F.col("timestamp") < F.to_timestamp(F.lit(cutoff))
+    before = F.col("timestamp") < F.lit(utc_instant(cutoff))
     existing, batch = recs.where(before), recs.where(~before)
     batch = batch.withColumnRenamed("offset", "source_offset")
     placed = assign_offsets(batch, partition_ends(existing), order="source_offset")
