@@ -147,13 +147,31 @@ def catch_up_object_table(spark: SparkSession, data_dir: str, group_id: str = "o
     return spark.read.parquet(f"{out}/table").select("key", *tables.OBJECT_FIELDS)
 
 
+def incremental_route(
+    spark: SparkSession, data_dir: str, stored: DataFrame, group_id: str = "mixed-router",
+    topics_dir: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(rows routed by this run, committed positions) of one incremental router run from ``stored``.
+
+    With ``topics_dir`` the routed records and rejects are appended to the
+    topics and quarantine an earlier run wrote there.
+    """
+    new = unread(mixed_records(spark, data_dir), group_positions(stored, group_id, MIXED_TOPIC))
+    out = workspace(spark, "route_new_records")
+    new.write.parquet(f"{out}/new_records")
+    new = spark.read.parquet(f"{out}/new_records")
+    target = topics_dir or out
+    run_router(new, read_registry(spark, data_dir), target, mode="append")
+    committed = commit_positions(stored, positions_after(new, group_id, MIXED_TOPIC), f"{out}/positions")
+    added = new.select("partition", "offset")
+    rows = routed_rows(read_topics(spark, target)).join(added, on=["partition", "offset"], how="left_semi")
+    return rows, committed
+
+
 def route_new_records(
-    spark: SparkSession, data_dir: str, group_id: str = "mixed-router", positions: DataFrame | None = None
+    spark: SparkSession, data_dir: str, group_id: str = "mixed-router", positions: DataFrame | None = None,
+    topics_dir: str | None = None,
 ) -> DataFrame:
     """Routes only the mixed-log records after the router group's positions, then commits."""
     stored = read_positions(spark, data_dir) if positions is None else positions
-    new = unread(mixed_records(spark, data_dir), group_positions(stored, group_id, MIXED_TOPIC))
-    out = workspace(spark, "route_new_records")
-    run_router(new, read_registry(spark, data_dir), out)
-    commit_positions(stored, positions_after(new, group_id, MIXED_TOPIC), f"{out}/positions")
-    return routed_rows(read_topics(spark, out))
+    return incremental_route(spark, data_dir, stored, group_id, topics_dir)[0]

@@ -49,15 +49,17 @@ def write_routed(routed: DataFrame, out_dir: str, mode: str = "errorifexists") -
 
 
 def run_router(
-    records: DataFrame, registry: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD
+    records: DataFrame, registry: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD,
+    mode: str = "errorifexists",
 ) -> RouterRun:
     """Routes ``records`` (distinct log records) and writes every output under ``out_dir``.
 
-    Returns the number of records at each stage, counted during the write.
+    ``mode="append"`` adds to topics an earlier run wrote. Returns the number
+    of records at each stage, counted during the write.
     """
     routed = route(records, registry, threshold)
     obs = Observation("router_stages")
-    write_routed(routed.observe(obs, *stage_counts(routed)), out_dir)
+    write_routed(routed.observe(obs, *stage_counts(routed)), out_dir, mode)
     return RouterRun(out_dir, {k: int(v) for k, v in obs.get.items()})
 
 

@@ -42,3 +42,18 @@ def test_catch_up_equals_full_fold(spark, small):
     want = brute.latest_by_key(brute.object_changes(brute.load(small, "object_updates"), brute.registry(small)))
     got = {r.key: (r.name, r.val1, r.val2, r.enabled) for r in readers.catch_up_object_table(spark, small).collect()}
     assert got == {k: (w["name"], w["val1"], w["val2"], w["enabled"]) for k, w in want.items()}
+
+
+def test_route_new_records_appends_to_existing_topics(spark, small):
+    from keyfold.plans import mixed_log
+    from keyfold.plans.router import read_topics
+    from keyfold.session import workspace
+
+    topics = workspace(spark, "topics")
+    others = read_positions(spark, small).where(F.col("group_id") != "mixed-router")
+    first, committed = readers.incremental_route(spark, small, others, topics_dir=topics)
+    n = first.count()
+    assert n == mixed_log.route_events(spark, small).count()
+    second, _ = readers.incremental_route(spark, small, committed, topics_dir=topics)
+    assert second.count() == 0
+    assert read_topics(spark, topics).count() == n
