@@ -229,14 +229,48 @@ def format_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quantiles_by_rank(
+    values: DataFrame, column: str, quantiles, accuracy: int = 10_000, tolerance: float = 0.01
+) -> list[tuple[float, int]]:
+    """(q, value) pairs: a present value whose share of values at or below it is closest to q.
+
+    A sketch pass proposes, for each q, the sketch quantiles at q and at
+    q -/+ 0.9 * ``tolerance``. A second pass counts, for each proposal v,
+    the values at or below v and those strictly below it, and finds the
+    largest value below v; the share at or below that smaller value is exactly
+    the share strictly below v. Among these candidates the one whose share is
+    closest to q wins, which also handles a value repeated so often that the
+    share jumps past q at v. Both passes are single aggregates.
+    """
+    probes = sorted({min(1.0, max(0.0, round(q + d * tolerance, 6))) for q in quantiles for d in (-0.9, 0.0, 0.9)})
+    proposals = values.agg(F.percentile_approx(column, probes, accuracy).alias("v")).first().v
+    if proposals is None:
+        return []
+    vs = sorted(set(int(v) for v in proposals))
+    c = F.col(column)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, v in enumerate(vs):
+        aggs += [F.count_if(c <= v).alias(f"le{i}"), F.count_if(c < v).alias(f"lt{i}"),
+                 F.max(F.when(c < v, c)).alias(f"prev{i}")]
+    row = values.agg(*aggs).first()
+    share: dict[int, float] = {}
+    for i, v in enumerate(vs):
+        share[v] = row[f"le{i}"] / row.n
+        if row[f"prev{i}"] is not None:
+            share[int(row[f"prev{i}"])] = row[f"lt{i}"] / row.n
+    return [(float(q), min(share, key=lambda v: (abs(share[v] - q), v))) for q in quantiles]
+
+
 def approx_amount_quantiles(
-    spark: SparkSession, data_dir: str, quantiles=(0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99), accuracy: int = 10_000
+    spark: SparkSession, data_dir: str, quantiles=(0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99), accuracy: int = 10_000,
 ) -> DataFrame:
-    """Quantiles of transaction amounts in cents, each an input value within 1/accuracy rank error."""
+    """Per quantile q, a transaction amount (in cents) whose share of amounts at or below it is near q.
+
+    Amounts are decoded once and written to the work folder, so the two
+    aggregate passes of ``quantiles_by_rank`` read a single column.
+    """
     tx = decoded_mixed(spark, data_dir).where(F.col("record_type") == "Transaction")
-    amount = dollars().cast("bigint") * 100 + cents()
-    agg = tx.agg(F.percentile_approx(amount, list(quantiles), accuracy).alias("v"))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    return agg.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("v").alias("amount_cents"))).alias("z")).select(
-        F.col("z.q").alias("q"), F.col("z.amount_cents").cast("bigint").alias("amount_cents")
-    )
+    path = f"{workspace(spark, 'amount_quantiles')}/amounts"
+    tx.select((dollars().cast("bigint") * 100 + cents()).alias("amount")).write.parquet(path)
+    rows = quantiles_by_rank(spark.read.parquet(path), "amount", quantiles, accuracy)
+    return spark.createDataFrame(rows, "q double, amount_cents bigint")
