@@ -269,4 +269,6 @@ def repartition_log(spark: SparkSession, data_dir: str, partitions: int = 16, bl
     out = workspace(spark, "repartition_log")
     numbered.write.partitionBy("partition").parquet(f"{out}/mixed_input")
     back = spark.read.parquet(f"{out}/mixed_input")
-    return back.select("old_partition", "old_offset", key_text("key").alias("key"), "partition", "offset")
+    return back.select(
+        "old_partition", "old_offset", key_text("key").alias("key"), F.col("partition").cast("int"), "offset"
+    )
