@@ -36,12 +36,18 @@ def number_within(df: DataFrame, group: list[str], order: list[str], block: Colu
     )
 
 
-def running_max_before(df: DataFrame, group: list[str], order: list[str], value: str, block: Column, out: str) -> DataFrame:
+def running_max_before(df: DataFrame, group: list[str], order: list[str], value: str, block: Column, out: str,
+                       first_copy: str | None = None) -> DataFrame:
     """Adds ``out``: the largest ``value`` among earlier rows of the group (null for the first).
 
     With a single numeric ``order`` column, "earlier" means a strictly
     smaller order value, so identical copies of a row never count as earlier
     than each other and need not be removed first.
+
+    With ``first_copy``, also adds that boolean column: true on one row of
+    each set of rows equal in ``order`` and ``value``. Such copies sit next to
+    each other in the window's sort, so counting the marked rows counts
+    distinct records without a dedupe shuffle.
     """
     df = df.withColumn("_blk", block)
     blocks = df.groupBy(*group, "_blk").agg(F.max(value).alias("_bmax"))
@@ -57,7 +63,15 @@ def running_max_before(df: DataFrame, group: list[str], order: list[str], value:
     high = F.when(F.col("_carry").isNull(), local).when(local.isNull(), F.col("_carry")).otherwise(
         F.greatest(local, F.col("_carry"))
     )
-    return joined.withColumn(out, high).drop("_blk", "_carry")
+    joined = joined.withColumn(out, high)
+    if first_copy is not None:
+        runs = Window.partitionBy(*group, "_blk").orderBy(*order, value)
+        same = [F.lag(c).over(runs).eqNullSafe(F.col(c)) for c in (*order, value)]
+        repeat = same[0]
+        for s in same[1:]:
+            repeat = repeat & s
+        joined = joined.withColumn(first_copy, (F.row_number().over(runs) == 1) | ~repeat)
+    return joined.drop("_blk", "_carry")
 
 
 def count_switches(df: DataFrame, group: list[str], order: list[str], value: str, block: Column) -> DataFrame:

@@ -60,6 +60,16 @@ SELECT topic, "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS
 FROM r GROUP BY topic, "partition", date_trunc('hour', "timestamp")
 """
 
+ROUTER_BACKLOG_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM mixed_input),
+h AS (SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM r)
+SELECT "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS records,
+       count(*) FILTER (WHERE epoch_us(high) - epoch_us("timestamp") > 60000000) AS late_records,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM h GROUP BY "partition", date_trunc('hour', "timestamp")
+"""
+
 SCHEMA_USAGE_SQL = """
 WITH r AS (SELECT DISTINCT * FROM (SELECT * FROM object_updates UNION ALL SELECT * FROM mixed_input)
            WHERE value IS NOT NULL),
@@ -216,6 +226,33 @@ def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def router_backlog_by_hour(spark: SparkSession, data_dir: str, min_lateness_us: int = 60_000_000,
+                           block_size: int = 1 << 20) -> DataFrame:
+    """Per partition of the mixed log and UTC hour of create time: records, late ones, offset range.
+
+    The router reads the mixed log in offset order, so each hour's records
+    and how many of them arrived late (created more than ``min_lateness_us``
+    before the newest timestamp already seen at lower offsets of the
+    partition) size the work of catching up after an outage. The running
+    maximum is computed in blocks of offsets, as in ``late_records``, so a
+    busy partition is not funnelled through one task. Copies of a record are
+    counted once by marking the first of them in the window's sort, which
+    spares a dedupe shuffle; the hourly totals are partial-aggregated map-side.
+    """
+    recs = read_log_table(spark, data_dir, "mixed_input").select("partition", "offset", "timestamp")
+    high = running_max_before(recs, ["partition"], ["offset"], "timestamp",
+                              offset_block(F.col("offset"), block_size), "_high", first_copy="_first")
+    first = F.col("_first")
+    late = first & (F.unix_micros(F.col("_high")) - F.unix_micros(F.col("timestamp")) > min_lateness_us)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600).alias("hour")
+    return high.groupBy("partition", hour).agg(
+        F.count_if(first).alias("records"),
+        F.count_if(late).alias("late_records"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+
+
 def framed_status(spark: SparkSession, data_dir: str, with_counts: bool) -> DataFrame:
     """Distinct records of both framed logs with their validation status (and copies)."""
     registry = read_registry(spark, data_dir)

@@ -324,6 +324,26 @@ def table_as_of(spark: SparkSession, data_dir: str, group_id: str = "object-catc
     return latest_table(spark, log, read_registry(spark, data_dir), "table_as_of")
 
 
+def key_history_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The latest-value table made of the records created before ``as_of``.
+
+    Answers "what did the table hold at time T" by create time rather than by
+    a reader group's offsets: every record with a timestamp below the cut is
+    folded in log order, late records included, and later ones are ignored.
+    ``as_of`` is a timestamp text in UTC; without it the cut is the whole
+    second halfway between the log's earliest and latest create time, taken
+    as a scalar subquery, so the cut never passes through the Spark driver as data.
+    """
+    log = read_log_table(spark, data_dir, "object_updates")
+    if as_of is None:
+        seconds = (F.unix_seconds(F.min("timestamp")) + F.unix_seconds(F.max("timestamp"))) / 2
+        cut = log.select(F.timestamp_seconds(F.floor(seconds))).scalar()
+    else:
+        cut = F.lit(as_of).cast("timestamp")
+    return latest_table(spark, log.where(F.col("timestamp") < cut), read_registry(spark, data_dir),
+                        "key_history_as_of")
+
+
 def table_diff(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:
     """Keys a lagging reader group would see inserted, updated or deleted on catching up."""
     log = read_log_table(spark, data_dir, "object_updates")

@@ -17,6 +17,7 @@ CASES = {
     "hot_keys_topk": (log_health.hot_keys_topk, log_health.TOP_KEYS_SQL),
     "schema_usage": (log_health.schema_usage, log_health.SCHEMA_USAGE_SQL),
     "hourly_volume": (log_health.hourly_volume, log_health.HOURLY_VOLUME_SQL),
+    "router_backlog_by_hour": (log_health.router_backlog_by_hour, log_health.ROUTER_BACKLOG_SQL),
     "consumer_lag": (readers.consumer_lag, readers.CONSUMER_LAG_SQL),
     "read_incremental": (readers.read_incremental, readers.UNREAD_OBJECTS_SQL),
     "replay_log": (readers.replay_log, readers.EARLIEST_POSITIONS_SQL),

@@ -198,3 +198,50 @@ def test_every_accepted_record_is_a_change(changes):
     """An update equal to the previous value is still published; null keys are not."""
     rows = changes.collect()
     assert sorted(r.offset for r in rows) == [0, 1, 2, 3, 4, 6, 7, 8, 9]
+
+
+def _before(changes, cut):
+    return [c for c in changes if c["timestamp"] is not None and c["timestamp"].replace(tzinfo=None) < cut]
+
+
+def _as_table(latest):
+    return {k: (v["name"], v["val1"], v["val2"], v["enabled"], v["offset"]) for k, v in latest.items()}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_key_history_as_of(spark, request, which):
+    path = request.getfixturevalue(which)
+    rows = brute.load(path, "object_updates")
+    ch = brute.object_changes(rows, brute.registry(path))
+    secs = [int(r["timestamp"].replace(tzinfo=dt.timezone.utc).timestamp()) for r in rows if r["timestamp"] is not None]
+    mid = dt.datetime.fromtimestamp((min(secs) + max(secs)) // 2, dt.timezone.utc).replace(tzinfo=None)
+
+    def got(**kw):
+        return {r.key: (r.name, r.val1, r.val2, r.enabled, r.offset)
+                for r in object_log.key_history_as_of(spark, path, **kw).collect()}
+
+    assert got() == _as_table(brute.latest_by_key(_before(ch, mid)))
+    early = dt.datetime.fromtimestamp(min(secs) + (max(secs) - min(secs)) // 5, dt.timezone.utc).replace(tzinfo=None)
+    assert got(as_of=early.isoformat(sep=" ")) == _as_table(brute.latest_by_key(_before(ch, early)))
+    assert got(as_of="1970-01-01 00:00:00") == {}
+
+
+def test_running_max_marks_one_row_per_copy_set(spark):
+    t = dt.datetime(2026, 1, 1)
+    rows = [
+        (0, 1, t), (0, 1, t), (0, 1, t),                    # three copies of one record
+        (0, 2, t + dt.timedelta(seconds=5)),
+        (0, 2, t + dt.timedelta(seconds=9)),                # same offset, other time: a second record
+        (0, 3, None), (0, 3, None),                         # copies with a null time
+        (0, 4, t), (1, 1, t), (1, 1, t),
+    ]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp")
+    for size in (1, 2, 100):
+        got = running_max_before(df, ["partition"], ["offset"], "timestamp", F.floor(F.col("offset") / size), "h",
+                                 first_copy="first").collect()
+        assert len(got) == len(rows)
+        firsts = sorted((r.partition, r.offset, r.timestamp or t.min) for r in got if r.first)
+        assert firsts == sorted({(p, o, ts or t.min) for p, o, ts in rows})
+        highs = {(r.partition, r.offset): r.h for r in got}
+        assert highs[(0, 1)] is None and highs[(0, 3)] == t + dt.timedelta(seconds=9)
+        assert highs[(0, 4)] == t + dt.timedelta(seconds=9) and highs[(1, 1)] is None
