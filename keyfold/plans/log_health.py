@@ -70,6 +70,20 @@ SELECT "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS records
 FROM h GROUP BY "partition", date_trunc('hour', "timestamp")
 """
 
+KEY_COLLISIONS_SQL = """
+WITH r AS (SELECT DISTINCT key, "partition", "offset", "timestamp",
+                  CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+                       THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS u
+           FROM mixed_input WHERE key IS NOT NULL),
+t AS (SELECT r.*, reg.record_type FROM r LEFT JOIN schema_registry reg
+      ON reg.schema_id = CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END)
+SELECT key, count(*) AS records, count(DISTINCT "partition")::INTEGER AS partitions,
+       list_sort(list_distinct(list(record_type))) AS record_types,
+       count(*) FILTER (WHERE record_type IS NULL) AS untyped_records,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM t GROUP BY key HAVING count(*) > 1
+"""
+
 SCHEMA_USAGE_SQL = """
 WITH r AS (SELECT DISTINCT * FROM (SELECT * FROM object_updates UNION ALL SELECT * FROM mixed_input)
            WHERE value IS NOT NULL),
@@ -253,6 +267,38 @@ def router_backlog_by_hour(spark: SparkSession, data_dir: str, min_lateness_us:
     )
 
 
+def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mixed-log keys carried by more than one record, with the record types they carried.
+
+    Producers number their keys with one counter for both prefixes that
+    restarts with the process, so a key can name several unrelated records;
+    the router therefore never deduplicates by key. This report shows which
+    keys repeat, across how many partitions, with which registered record
+    types, how many of their records have no registered type (null, badly
+    framed or unregistered values), and when they were written. Copies of one
+    record count once. Keys are reported as the log holds them, raw bytes, so
+    keys that differ only in bytes that are not valid UTF-8 stay apart.
+
+    The dedupe hashes whole narrow rows, so a hot key spreads over all tasks;
+    the per-key aggregate runs partially map-side, and its sets are bounded by
+    the topic's partition count and the registry size.
+    """
+    log = read_log_table(spark, data_dir, "mixed_input").where(F.col("key").isNotNull())
+    recs = distinct_records(log.select(
+        "key", "partition", "offset", "timestamp", frames.schema_id("value").alias("schema_id"),
+    ))
+    typed = recs.join(registry_lookup(read_registry(spark, data_dir)), on="schema_id", how="left")
+    agg = typed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.size(F.collect_set("partition")).alias("partitions"),
+        F.array_sort(F.collect_set("record_type")).alias("record_types"),
+        F.count_if(F.col("record_type").isNull()).alias("untyped_records"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+    )
+    return agg.where(F.col("records") > 1)
+
+
 def framed_status(spark: SparkSession, data_dir: str, with_counts: bool) -> DataFrame:
     """Distinct records of both framed logs with their validation status (and copies)."""
     registry = read_registry(spark, data_dir)

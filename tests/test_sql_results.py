@@ -18,6 +18,7 @@ CASES = {
     "schema_usage": (log_health.schema_usage, log_health.SCHEMA_USAGE_SQL),
     "hourly_volume": (log_health.hourly_volume, log_health.HOURLY_VOLUME_SQL),
     "router_backlog_by_hour": (log_health.router_backlog_by_hour, log_health.ROUTER_BACKLOG_SQL),
+    "key_collisions": (log_health.key_collisions, log_health.KEY_COLLISIONS_SQL),
     "consumer_lag": (readers.consumer_lag, readers.CONSUMER_LAG_SQL),
     "read_incremental": (readers.read_incremental, readers.UNREAD_OBJECTS_SQL),
     "replay_log": (readers.replay_log, readers.EARLIEST_POSITIONS_SQL),
@@ -31,6 +32,8 @@ CASES = {
 def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
