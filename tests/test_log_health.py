@@ -125,3 +125,39 @@ def test_display_statuses(spark, small):
             assert r.line.startswith("Unexpected ")
         else:
             assert r.status == "reject" and r.line is None
+
+
+def test_key_collisions_on_made_up_log(spark, tmp_path):
+    from keyfold.sources.logs import LOG_SCHEMA
+    from keyfold.sources.side_tables import REGISTRY_SCHEMA
+
+    # Frames and keys below are made up for the test: 00, a big-endian schema id, 00, a body.
+    def framed(sid: int) -> bytes:
+        return b"\x00" + sid.to_bytes(4, "big") + b"\x00" + b"\x0a\x01x"
+
+    t = dt.datetime(2026, 1, 1)
+    at = [t + dt.timedelta(minutes=i) for i in range(10)]
+    rows = [
+        (b"ID_00001", framed(1), "mixed-input", 0, 0, at[0]),
+        (b"ID_00001", framed(1), "mixed-input", 0, 0, at[0]),   # a copy: counts once
+        (b"ID_00001", framed(2), "mixed-input", 1, 5, at[3]),
+        (b"ID_00001", None, "mixed-input", 1, 6, at[4]),        # a delete: untyped
+        (b"ID_00001", framed(99), "mixed-input", 0, 7, at[5]),  # unregistered schema id
+        (b"Tr_00002", framed(2), "mixed-input", 0, 1, at[1]),   # one record: no collision
+        (b"\xff\xfe", b"\x01", "mixed-input", 0, 2, at[2]),     # not UTF-8, not framed
+        (b"\xff\xfe", framed(2), "mixed-input", 0, 3, at[6]),
+        (b"\xff\xfd", framed(2), "mixed-input", 0, 4, at[7]),   # differs from the key above
+        (None, framed(1), "mixed-input", 0, 8, at[8]),
+        (None, framed(1), "mixed-input", 0, 9, at[9]),
+    ]
+    d = tmp_path / "tables"
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(str(d / "mixed_input.parquet"))
+    spark.createDataFrame([(1, "s-Person", "Person", 1), (2, "s-Transaction", "Transaction", 1)],
+                          REGISTRY_SCHEMA).write.parquet(str(d / "schema_registry.parquet"))
+    got = {bytes(r.key): (r.records, r.partitions, list(r.record_types), r.untyped_records,
+                          r.first_timestamp, r.last_timestamp)
+           for r in log_health.key_collisions(spark, str(d)).collect()}
+    assert got == {
+        b"ID_00001": (4, 2, ["Person", "Transaction"], 2, at[0], at[5]),
+        b"\xff\xfe": (2, 1, ["Transaction"], 1, at[2], at[6]),
+    }
