@@ -190,6 +190,40 @@ def large_transactions_by_sender(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def amount_threshold_bands(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Transactions the router decided on, counted by where their amount lies against the threshold.
+
+    The router compares whole dollars, so an amount of ``threshold`` dollars
+    and some cents is dropped although it exceeds the threshold. Bands:
+    ``above`` (whole dollars above the threshold, routed), ``cents_over``
+    (exactly the threshold in dollars plus cents, dropped) and
+    ``at_or_below`` (dropped). Per band and outcome: transactions, total
+    amount and the smallest and largest amount, all in cents. Shows what the
+    whole-dollar rule drops before anyone changes it.
+
+    Only keys of the transactions branch are kept before the dedupe, so the
+    shuffle carries those records alone; the band totals are aggregated
+    partially map-side, one row per band and task.
+    """
+    log = read_log_table(spark, data_dir, "mixed_input")
+    tr = distinct_records(log.where(branch_of(key_text("key")) == TRANSACTIONS))
+    routed = route(tr, read_registry(spark, data_dir), threshold)
+    tx = routed.where(F.col("outcome").isin(TRANSACTIONS, "dropped"))
+    d, c = dollars(), cents()
+    band = (
+        F.when(d > F.lit(threshold), F.lit("above"))
+        .when((d == F.lit(threshold)) & (c > 0), F.lit("cents_over"))
+        .otherwise(F.lit("at_or_below"))
+    )
+    amount = d.cast("bigint") * 100 + c
+    return tx.groupBy(band.alias("band"), "outcome").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(amount).alias("total_cents"),
+        F.min(amount).alias("smallest_cents"),
+        F.max(amount).alias("largest_cents"),
+    )
+
+
 def latest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids topic read as a table: latest Person per key; a null value deletes the key.
 
