@@ -330,7 +330,8 @@ def key_history_as_of(spark: SparkSession, data_dir: str, as_of: str | None = No
     Answers "what did the table hold at time T" by create time rather than by
     a reader group's offsets: every record with a timestamp below the cut is
     folded in log order, late records included, and later ones are ignored.
-    ``as_of`` is a timestamp text in UTC; without it the cut is the whole
+    ``as_of`` is a timestamp text read in the session time zone (UTC in
+    sessions made by ``build_session``); without it the cut is the whole
     second halfway between the log's earliest and latest create time, taken
     as a scalar subquery, so the cut never passes through the Spark driver as data.
     """
