@@ -161,3 +161,10 @@ def test_key_collisions_on_made_up_log(spark, tmp_path):
         b"ID_00001": (4, 2, ["Person", "Transaction"], 2, at[0], at[5]),
         b"\xff\xfe": (2, 1, ["Transaction"], 1, at[2], at[6]),
     }
+
+
+def test_router_backlog_independent_of_block_size(spark, odd):
+    whole = sorted(map(tuple, log_health.router_backlog_by_hour(spark, odd).collect()))
+    assert whole
+    for size in (50, 7):
+        assert sorted(map(tuple, log_health.router_backlog_by_hour(spark, odd, block_size=size).collect())) == whole
