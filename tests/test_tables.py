@@ -245,3 +245,29 @@ def test_running_max_marks_one_row_per_copy_set(spark):
         highs = {(r.partition, r.offset): r.h for r in got}
         assert highs[(0, 1)] is None and highs[(0, 3)] == t + dt.timedelta(seconds=9)
         assert highs[(0, 4)] == t + dt.timedelta(seconds=9) and highs[(1, 1)] is None
+
+
+def test_key_history_as_of_takes_late_records_and_drops_later_ones(spark, small, tmp_path):
+    cut = T0 + dt.timedelta(hours=1)
+    # Object updates made up for the test: (offset, key, value, minutes after T0).
+    rows = [
+        (0, "A", _obj("A", 1, True), 10),
+        (1, "A", _obj("A", 2, False), 90),    # after the cut although at a low offset: ignored
+        (2, "B", _obj("B", 3, True), 20),
+        (3, "A", _obj("A", 4, True), 30),     # late: written after offset 1 but created before the cut
+        (4, "B", None, 40),                   # delete before the cut
+        (5, "C", _obj("C", 5, False), 70),    # only after the cut
+        (5, "C", _obj("C", 5, False), 70),    # a copy of it
+    ]
+    d = tmp_path / "tables"
+    spark.createDataFrame(
+        [(bytearray(k.encode()), None if v is None else bytearray(v), "object-updates", 0, o,
+          T0 + dt.timedelta(minutes=m)) for o, k, v, m in rows],
+        LOG_DDL,
+    ).write.parquet(str(d / "object_updates.parquet"))
+    read_registry(spark, small).write.parquet(str(d / "schema_registry.parquet"))
+    got = [(r.key, r.val1, r.enabled, r.offset)
+           for r in object_log.key_history_as_of(spark, str(d), as_of=cut.isoformat(sep=" ")).collect()]
+    assert got == [("A", 4, True, 3)]
+    later = {r.key: r.offset for r in object_log.key_history_as_of(spark, str(d), as_of="2030-01-01 00:00:00").collect()}
+    assert later == {"A": 3, "C": 5}
