@@ -39,7 +39,7 @@ class FactorizationMachine:
         met = x @ factor
         return bias[0] + x @ linear + 0.5 * (met**2 - x @ factor**2).sum(axis=1)
 
-    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 30, batch: int = 512, rate: float = 0.02, decay: float = 1e-3) -> None:
+    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 30, batch: int = 512, rate: float = 0.02, decay: float = 1e-5) -> None:
         """Adam on the logistic loss with weight decay; ``x`` holds 0 and 1."""
         first, second, step = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights], 0
         for _ in range(epochs):
@@ -90,7 +90,7 @@ def _present(found: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, sample: int = 20_000, n_terms: int = 512, seed: int = 3
+    documents: DataFrame, labels: DataFrame, sample: int = 20_000, n_terms: int = 1024, seed: int = 3
 ) -> tuple[np.ndarray, FactorizationMachine]:
     """Fits on at most ``sample`` labelled texts, drawn by a hash of doc_id.
 
