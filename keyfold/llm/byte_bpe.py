@@ -62,7 +62,7 @@ class Recent(dict):
 class ByteBpe:
     """Whole-text encoding with a byte-level BPE tokenizer file."""
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 600_000):
         with open(path, encoding="utf-8") as f:
             splitter = json.load(f).get("pre_tokenizer") or {}
         if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space"):

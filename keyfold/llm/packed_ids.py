@@ -109,7 +109,8 @@ def read_ids(chunks: DataFrame) -> DataFrame:
     sizes = chunks.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    placed = chunks.join(offsets, "part").select(
+    # One row of two numbers per writing task, so the chunks stay where they are.
+    placed = chunks.join(F.broadcast(offsets), "part").select(
         (F.col("before") + F.col("start")).alias("start"), "doc_ids", "lengths", "block_starts", "blocks"
     )
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])

@@ -30,6 +30,7 @@ CLASS = 64
 ENDINGS = 32
 WINDOW = 32
 PADDING = -1e4
+START = 2_000_000  # symbols read before the partitions take over; small samples repeat
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -215,8 +216,9 @@ class GatedModel:
             carried = (slope * update + to_fed[t] @ w["state"].T) * keep[t][:, None]
         flat = to_inputs.reshape(-1, 3 * n)
         befores = np.concatenate([b for b, *_ in held])
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, x.ravel(), flat @ w["input"].T)
+        to_embed = flat @ w["input"].T
+        embed = np.stack([np.bincount(x.ravel(), column, len(w["embed"])) for column in to_embed.T], axis=1)
+        embed = embed.astype(flat.dtype)  # a wider type would spread to all weights
         return {
             "input": embedded.reshape(-1, n).T @ flat, "gates": flat.sum(axis=0),
             "state": befores.T @ to_fed.reshape(-1, 3 * n), "embed": embed,
@@ -293,8 +295,9 @@ def train(documents: DataFrame, vocabulary: Vocabulary, sample: int = 2000, hidd
     every = int(vocabulary.counts[0]) // sample + 1
     chosen = documents.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(every)) == 0).select("text").toArrow()
     started = [vocabulary.read(t)[0] for t in chosen["text"].to_pylist()]
-    for rate in (0.01, 0.005) if started else ():
-        run(model, started, 64, rate)
+    size = sum(map(len, started))
+    for rate in np.linspace(0.01, 0.005, min(max(START // size, 2), 8)) if size else ():
+        run(model, started, 64, float(rate))
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

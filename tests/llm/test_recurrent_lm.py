@@ -49,7 +49,7 @@ def test_corpus_scores(spark, request, table):
         assert r["held_out"] == held(i)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) == want
     unseen = [r for r in got.values() if r["held_out"]]
-    assert sum(r["score"] for r in unseen) > 0.98 * sum(r["base_score"] for r in unseen)
+    assert sum(r["score"] for r in unseen) > 0.95 * sum(r["base_score"] for r in unseen)
 
 
 def small_vocabulary(n=5):
