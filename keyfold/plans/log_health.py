@@ -115,8 +115,9 @@ def dedupe_log_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by topic, so readers of the cleaned logs never see a copy.
     """
     out = workspace(spark, "dedupe_log_copies")
-    with_copies(all_logs(spark, data_dir)).write.partitionBy("topic").parquet(f"{out}/logs")
-    counted = spark.read.parquet(f"{out}/logs")
+    records = with_copies(all_logs(spark, data_dir))
+    records.write.partitionBy("topic").parquet(f"{out}/logs")
+    counted = spark.read.schema(records.schema).parquet(f"{out}/logs")
     return counted.where(F.col("copies") > 1).select(*RECORD_ID, "copies")
 
 
@@ -203,7 +204,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01, tra
     with the sketch's small error that keeps every key at ``share`` or more
     and leaves out every key under half of it. The sketch tracks ``track`` items per aggregation buffer and merges across
     tasks, so memory stays fixed however many keys there are; its count error
-    is a small fraction of the topic's size.
+    is a small fraction of the topic's size. Keys are counted by their bytes.
     """
     recs = distinct_records(all_logs(spark, data_dir).select("topic", "partition", "offset", "key")).where(
         F.col("key").isNotNull()
@@ -211,12 +212,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01, tra
     limit = int(2 / share)
     items = recs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("total"),
-        F.expr(f"approx_top_k(cast(key as string), {limit}, {track})").alias("top"),
+        F.expr(f"approx_top_k(hex(key), {limit}, {track})").alias("top"),
     )
     hot = items.select("topic", "total", F.explode("top").alias("t"))
     hot = hot.where(F.col("t.count") >= F.lit(0.75 * share) * F.col("total"))
     return hot.select(
-        "topic", F.make_valid_utf8(F.col("t.item")).alias("key"), F.col("t.count").cast("double").alias("records")
+        "topic", key_text(F.unhex("t.item")).alias("key"), F.col("t.count").cast("double").alias("records")
     )
 
 
@@ -329,7 +330,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = f"{workspace(spark, 'quarantine')}/quarantine"
     bad.write.partitionBy("topic").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(bad.schema).parquet(path)
     return back.select("topic", "partition", "offset", "key", "value", "reason", "timestamp")
 
 
@@ -338,8 +339,10 @@ def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_registry(spark, data_dir)
     parts = []
     for name in FRAMED:
-        parts.append(distinct_records(read_log_table(spark, data_dir, name)).where(F.col("value").isNotNull()))
-    recs = parts[0].unionByName(parts[1]).select("topic", "timestamp", frames.schema_id("value").alias("schema_id"))
+        log = read_log_table(spark, data_dir, name).where(F.col("value").isNotNull())
+        narrow = log.select(*RECORD_ID, "timestamp", frames.schema_id("value").alias("schema_id"))
+        parts.append(distinct_records(narrow))
+    recs = parts[0].unionByName(parts[1])
     agg = recs.groupBy("topic", "schema_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_timestamp"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions import frames
 from keyfold.functions.text import person_line, transaction_line
 from keyfold.operators.decode import decode_mixed_records
 from keyfold.operators.routing import (
@@ -28,7 +29,7 @@ from keyfold.operators.tables import latest
 from keyfold.plans.router import read_quarantine, read_topics, run_router
 from keyfold.session import workspace
 from keyfold.sources.logs import distinct_records, key_text, read_log_table
-from keyfold.sources.side_tables import read_registry
+from keyfold.sources.side_tables import read_registry, registry_lookup
 
 ROUTED_COLUMNS = ["topic", "branch", "key", "partition", "offset"]
 
@@ -43,6 +44,15 @@ def decoded_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_mixed_records(mixed_records(spark, data_dir), read_registry(spark, data_dir))
 
 
+def decoded_type(spark: SparkSession, data_dir: str, record_type: str) -> DataFrame:
+    """Valid records of one type; only frames that name it are deduplicated and decoded."""
+    registry = read_registry(spark, data_dir)
+    ids = registry_lookup(registry.where(F.col("record_type") == record_type)).select(F.col("schema_id").alias("_id"))
+    log = mixed_records(spark, data_dir, dedupe=False)
+    framed = log.join(ids, frames.schema_id("value") == F.col("_id"), "left_semi")
+    return decode_mixed_records(distinct_records(framed), registry).where(F.col("record_type") == record_type)
+
+
 def decode_mixed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record typed by the schema id in its frame, rejects marked with a reason."""
     return decoded_mixed(spark, data_dir).select(
@@ -53,7 +63,8 @@ def decode_mixed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed record labelled with its branch (ids, transactions, Unknown)."""
-    df = mixed_records(spark, data_dir).where(F.col("key").isNotNull())
+    log = mixed_records(spark, data_dir, dedupe=False).where(F.col("key").isNotNull())
+    df = distinct_records(log.select("partition", "offset", "key"))
     k = key_text("key")
     return df.select("partition", "offset", k.alias("key"), branch_of(k).alias("branch"))
 
@@ -65,7 +76,7 @@ def merge_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_amount(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Transactions (whatever their key) whose whole-dollar amount exceeds ``threshold``."""
-    tx = decoded_mixed(spark, data_dir).where(F.col("record_type") == "Transaction")
+    tx = decoded_type(spark, data_dir, "Transaction")
     return keep_large(tx, threshold).select(
         "partition", "offset", F.col("key_text").alias("key"),
         dollars().alias("dollars"), cents().alias("cents"),
@@ -173,13 +184,14 @@ def display_routed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = display_lines(read_topics(spark, run.out_dir), registry)
     out = f"{run.out_dir}/display"
     shown.write.partitionBy("status").parquet(out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(shown.schema).parquet(out)
     return back.select("topic", "partition", "offset", "actual_type", "status", "line")
 
 
 def large_transactions_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the transactions topic per sender ('?' when the sender is empty)."""
-    routed = route(mixed_records(spark, data_dir), read_registry(spark, data_dir))
+    log = mixed_records(spark, data_dir, dedupe=False).where(branch_of(key_text("key")) == TRANSACTIONS)
+    routed = route(distinct_records(log), read_registry(spark, data_dir))
     tx = routed.where(F.col("outcome") == TRANSACTIONS)
     sender = F.col("transaction.from")
     sender = F.when(F.coalesce(F.char_length(sender), F.lit(0)) > 0, sender).otherwise(F.lit("?"))
@@ -229,9 +241,9 @@ def latest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ids topic takes every keyed record outside branch transactions
     whatever its value, so its records are picked by key alone and only their
-    values are decoded.
+    values are decoded. Copies cannot change which record is the latest.
     """
-    records = mixed_records(spark, data_dir).where(F.col("key").isNotNull())
+    records = mixed_records(spark, data_dir, dedupe=False).where(F.col("key").isNotNull())
     ids = records.where(branch_of(key_text("key")).isin(IDS, UNKNOWN))
     dec = decode_mixed_records(ids, read_registry(spark, data_dir))
     accepted = dec.where(F.col("value").isNull() | (F.col("record_type") == "Person"))
@@ -251,13 +263,13 @@ def latest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded Person rendered as 'first middle last - City, State'."""
-    df = decoded_mixed(spark, data_dir).where(F.col("record_type") == "Person")
+    df = decoded_type(spark, data_dir, "Person")
     return df.select("partition", "offset", F.col("key_text").alias("key"), person_line(F.col("person")).alias("line"))
 
 
 def format_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded Transaction rendered as 'from -> to : $D.CC for description'."""
-    df = decoded_mixed(spark, data_dir).where(F.col("record_type") == "Transaction")
+    df = decoded_type(spark, data_dir, "Transaction")
     return df.select(
         "partition", "offset", F.col("key_text").alias("key"), transaction_line(F.col("transaction")).alias("line")
     )
@@ -303,7 +315,7 @@ def approx_amount_quantiles(
     Amounts are decoded once and written to the work folder, so the two
     aggregate passes of ``quantiles_by_rank`` read a single column.
     """
-    tx = decoded_mixed(spark, data_dir).where(F.col("record_type") == "Transaction")
+    tx = decoded_type(spark, data_dir, "Transaction")
     path = f"{workspace(spark, 'amount_quantiles')}/amounts"
     tx.select((dollars().cast("bigint") * 100 + cents()).alias("amount")).write.parquet(path)
     rows = quantiles_by_rank(spark.read.parquet(path), "amount", quantiles, accuracy)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyfold.functions import frames, wire
 from keyfold.functions.protobuf import decode_test_object
@@ -165,10 +166,8 @@ def run_enabled_status(spark: SparkSession, data_dir: str) -> str:
     key, and the enabled store is a projection of it: both keep the key and
     agree on the latest record, so no second fold is needed.
 
-    The log is not deduplicated first: the tables are folds by highest
-    offset, which copies cannot change, and skipping the dedupe saves a full
-    shuffle of the log. Like the export it reads, the published change log and
-    the quarantine are at-least-once; readers key them by (partition, offset).
+    Copies are dropped after decoding, on the narrow columns that are written,
+    so each accepted change is published once and each reject is set aside once.
     """
     out = workspace(spark, "enabled_status")
     dec = decoded_objects(spark, data_dir, dedupe=False)
@@ -183,9 +182,9 @@ def run_enabled_status(spark: SparkSession, data_dir: str) -> str:
     rows = dec.select(
         "sink", "key", value.alias("value"),
         "partition", "offset", "timestamp", F.col("key_text"), "is_delete", *tables.OBJECT_FIELDS, "reject_reason",
-    )
+    ).distinct()
     rows.write.partitionBy("sink").parquet(f"{out}/log")
-    log = spark.read.parquet(f"{out}/log").where(F.col("sink") == "Output")
+    log = spark.read.schema(rows.schema).parquet(f"{out}/log").where(F.col("sink") == "Output")
     change_rows = log.select("partition", "offset", "timestamp", F.col("key_text").alias("key"), "is_delete",
                              *tables.OBJECT_FIELDS)
     tables.latest_by_key(change_rows).write.parquet(f"{out}/{TABLE_STORE}")
@@ -382,9 +381,9 @@ def apply_batches(batch_changes: DataFrame, table_dir: str) -> None:
     )
 
 
-def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_upserted(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """The table after all applied batches: per key the last change of the last batch, deletes removed."""
-    applied = spark.read.parquet(table_dir)
+    applied = spark.read.schema(schema).parquet(table_dir)
     folded = tables.latest(applied, ["key"], ["timestamp", "is_delete", *tables.OBJECT_FIELDS],
                            order=("batch_id", "offset", "partition"))
     return tables.live(folded).select("key", *tables.OBJECT_FIELDS, "partition", "offset", "timestamp")
@@ -405,7 +404,7 @@ def upsert_exactly_once(spark: SparkSession, data_dir: str, interval: int = 10_0
     first = batched.agg(F.min("batch_id")).first()[0]
     if first is not None:
         apply_batches(batched.where(F.col("batch_id") == first), table_dir)
-    return read_upserted(spark, table_dir)
+    return read_upserted(spark, table_dir, batched.schema)
 
 
 def encode_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,10 +78,13 @@ def assign_offsets(new: DataFrame, ends: DataFrame, order: str = "seq", block: i
 
 
 def append_to_log(rows: DataFrame, topic: str, log_dir: str) -> None:
-    """Appends raw log rows (key, value bytes, partition, offset) to the log at ``log_dir``."""
+    """Appends raw log rows (key, value bytes, partition, offset) to the log at ``log_dir``.
+
+    Rows keep their create time; those without a ``timestamp`` are created now.
+    """
+    created = F.col("timestamp") if "timestamp" in rows.columns else F.current_timestamp().alias("timestamp")
     out = rows.select(
-        "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-        F.current_timestamp().alias("timestamp"),
+        "key", "value", F.lit(topic).alias("topic"), "partition", "offset", created,
     )
     out.select(*[f.name for f in LOG_SCHEMA.fields]).write.mode("append").parquet(log_dir)
 
@@ -268,7 +271,7 @@ def repartition_log(spark: SparkSession, data_dir: str, partitions: int = 16, bl
                              offset_block(F.col("old_offset"), block), out="offset")
     out = workspace(spark, "repartition_log")
     numbered.write.partitionBy("partition").parquet(f"{out}/mixed_input")
-    back = spark.read.parquet(f"{out}/mixed_input")
+    back = spark.read.schema(numbered.schema).parquet(f"{out}/mixed_input")
     return back.select(
         "old_partition", "old_offset", key_text("key").alias("key"), F.col("partition").cast("int"), "offset"
     )

@@ -18,7 +18,7 @@ from keyfold.plans.object_log import fold_accepted, latest_table, object_records
 from keyfold.plans.positions import commit_positions, earliest_positions, positions_after, unread
 from keyfold.plans.router import read_topics, run_router
 from keyfold.session import workspace
-from keyfold.sources.logs import MIXED_TOPIC, OBJECT_TOPIC, key_text, read_log_table, read_logs
+from keyfold.sources.logs import MIXED_TOPIC, OBJECT_TOPIC, distinct_records, key_text, read_log_table, read_logs
 from keyfold.sources.side_tables import broadcast_if_small, group_positions, read_positions, read_registry
 
 LOGS = ["object_updates", "mixed_input", "purchase_events"]
@@ -69,7 +69,8 @@ def incremental_read(
     spark: SparkSession, data_dir: str, stored: DataFrame, group_id: str = "object-table"
 ) -> tuple[DataFrame, DataFrame]:
     """(records read, committed positions) of one incremental run of ``group_id`` from ``stored``."""
-    new = unread(object_records(spark, data_dir), group_positions(stored, group_id, OBJECT_TOPIC))
+    log = read_log_table(spark, data_dir, "object_updates").select("partition", "offset", "key")
+    new = distinct_records(unread(log, group_positions(stored, group_id, OBJECT_TOPIC)))
     out = workspace(spark, "read_incremental")
     new.select("partition", "offset", key_text("key").alias("key")).write.parquet(f"{out}/records")
     read = spark.read.parquet(f"{out}/records")
@@ -156,7 +157,8 @@ def incremental_route(
     With ``topics_dir`` the routed records and rejects are appended to the
     topics and quarantine an earlier run wrote there.
     """
-    new = unread(mixed_records(spark, data_dir), group_positions(stored, group_id, MIXED_TOPIC))
+    log = mixed_records(spark, data_dir, dedupe=False)
+    new = distinct_records(unread(log, group_positions(stored, group_id, MIXED_TOPIC)))
     out = workspace(spark, "route_new_records")
     new.write.parquet(f"{out}/new_records")
     new = spark.read.parquet(f"{out}/new_records")

@@ -54,13 +54,17 @@ def run_router(
 ) -> RouterRun:
     """Routes ``records`` (distinct log records) and writes every output under ``out_dir``.
 
-    ``mode="append"`` adds to topics an earlier run wrote. Returns the number
-    of records at each stage, counted during the write.
+    ``mode="append"`` adds to topics an earlier run wrote. The number of records
+    at each stage, counted during the write, is returned and written to
+    ``counts`` next to the outputs.
     """
     routed = route(records, registry, threshold)
     obs = Observation("router_stages")
     write_routed(routed.observe(obs, *stage_counts(routed)), out_dir, mode)
-    return RouterRun(out_dir, {k: int(v) for k, v in obs.get.items()})
+    counts = {k: int(v) for k, v in obs.get.items()}
+    stages = routed.sparkSession.createDataFrame(list(counts.items()), "stage string, records bigint")
+    stages.coalesce(1).write.mode(mode).parquet(f"{out_dir}/counts")
+    return RouterRun(out_dir, counts)
 
 
 def read_outputs(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,9 +73,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the shared folder."""
+    """A path of its own for one run of ``job`` under the shared folder; Spark creates it on writing."""
     root = shared_dir(spark)
-    path = f"{root}/keyfold/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/keyfold/{job}/{uuid.uuid4().hex}"
