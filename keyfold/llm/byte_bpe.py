@@ -2,7 +2,9 @@
 
 A byte-level tokenizer first cuts a text into pre-tokens and then encodes each
 alone, so the library is asked once per distinct pre-token and its answers are
-kept while they are in use. Results are those of encoding whole texts.
+kept while they are in use. A pre-token always starts at a space before a
+visible character, so answers are also kept for words with the space before
+them. Results are those of encoding whole texts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ PRE_TOKEN = regex.compile(
 )
 ENDINGS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 LONGEST_KEPT = 64
+WORD_START = re.compile(r" (?=\S)")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -59,10 +62,14 @@ class Recent(dict):
         return value
 
 
+class MixedSpace(ValueError):
+    """A space is followed by more white space or by nothing."""
+
+
 class ByteBpe:
     """Whole-text encoding with a byte-level BPE tokenizer file."""
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         with open(path, encoding="utf-8") as f:
             splitter = json.load(f).get("pre_tokenizer") or {}
         if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space"):
@@ -73,17 +80,32 @@ class ByteBpe:
         self.model = self.library.model
         special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.pieces = Recent(self._encode_piece, limit)
+        self.pieces = Recent(self._encode_piece, limit // 4)
+        self.words = Recent(self._encode_word, limit)
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = [t.id for t in self.model.tokenize(letters(piece))]
         return np.array(ids, dtype="<u4").tobytes()
 
+    def _encode_part(self, part: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PRE_TOKEN.findall(part)))
+
+    def _encode_word(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise MixedSpace
+        return self._encode_part(" " + word)
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of the whole text, special strings inside it as the library reads them."""
         if self.special.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, PRE_TOKEN.findall(text))), "<u4")
+        first, *words = text.split(" ")
+        try:
+            ids = b"".join(map(self.words.__getitem__, words))
+        except MixedSpace:
+            first, *words = WORD_START.split(text)
+            ids = b"".join(map(self.words.__getitem__, words))
+        return np.frombuffer(self._encode_part(first) + ids, "<u4")
 
 
 _loaded: dict[tuple, object] = {}
