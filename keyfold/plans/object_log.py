@@ -9,9 +9,11 @@ quarantined and changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keyfold.functions import frames, wire
 from keyfold.functions.protobuf import decode_test_object
@@ -367,23 +369,34 @@ def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+APPLIED = "batch_id long, attempt string"
+
+
+def _applied(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The finished batches, each with the attempt that wrote it."""
+    return spark.read.schema(APPLIED).parquet(f"{table_dir}/applied")
+
+
 def apply_batches(batch_changes: DataFrame, table_dir: str) -> None:
-    """Writes each batch's winning changes under ``batch_id=N``, replacing only those batches.
+    """Adds the winning changes of all batches that the table does not hold yet.
 
-    Dynamic partition overwrite makes a retried batch replace its own folder
-    and nothing else; files appear only when the write job commits.
+    Every attempt writes to a folder of its own, then lists its batches in a
+    single file, which makes them visible at once. A retry therefore never
+    touches what readers see, and an attempt that failed is never read.
     """
-    (
-        batch_changes.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(table_dir)
-    )
+    spark, attempt = batch_changes.sparkSession, uuid.uuid4().hex
+    spark.createDataFrame([], APPLIED).write.mode("ignore").parquet(f"{table_dir}/applied")
+    path = f"{table_dir}/changes/attempt={attempt}"
+    batch_changes.join(_applied(spark, table_dir), "batch_id", "left_anti").write.parquet(path)
+    batches = spark.read.schema(batch_changes.schema).parquet(path).select("batch_id").distinct()
+    listed = batches.select(F.col("batch_id").cast("long"), F.lit(attempt).alias("attempt"))
+    listed.repartition(1).write.mode("append").parquet(f"{table_dir}/applied")
 
 
 def read_upserted(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """The table after all applied batches: per key the last change of the last batch, deletes removed."""
-    applied = spark.read.schema(schema).parquet(table_dir)
+    written = spark.read.schema(StructType([*schema.fields, StructField("attempt", StringType())])).parquet(f"{table_dir}/changes")
+    applied = written.join(_applied(spark, table_dir), ["batch_id", "attempt"], "left_semi")
     folded = tables.latest(applied, ["key"], ["timestamp", "is_delete", *tables.OBJECT_FIELDS],
                            order=("batch_id", "offset", "partition"))
     return tables.live(folded).select("key", *tables.OBJECT_FIELDS, "partition", "offset", "timestamp")

@@ -16,7 +16,7 @@ from keyfold.operators import tables
 from keyfold.plans.mixed_log import mixed_records, routed_rows
 from keyfold.plans.object_log import fold_accepted, latest_table, object_records
 from keyfold.plans.positions import commit_positions, earliest_positions, positions_after, unread
-from keyfold.plans.router import read_topics, run_router
+from keyfold.plans.router import ROUTED_SCHEMA, read_outputs, read_topics, run_router
 from keyfold.session import workspace
 from keyfold.sources.logs import MIXED_TOPIC, OBJECT_TOPIC, distinct_records, key_text, read_log_table, read_logs
 from keyfold.sources.side_tables import broadcast_if_small, group_positions, read_positions, read_registry
@@ -155,15 +155,20 @@ def incremental_route(
     """(rows routed by this run, committed positions) of one incremental router run from ``stored``.
 
     With ``topics_dir`` the routed records and rejects are appended to the
-    topics and quarantine an earlier run wrote there.
+    topics and quarantine an earlier run wrote there. What a run that failed
+    before its commit already wrote is not written again.
     """
     log = mixed_records(spark, data_dir, dedupe=False)
-    new = distinct_records(unread(log, group_positions(stored, group_id, MIXED_TOPIC)))
+    start = group_positions(stored, group_id, MIXED_TOPIC)
+    new = distinct_records(unread(log, start))
     out = workspace(spark, "route_new_records")
     new.write.parquet(f"{out}/new_records")
     new = spark.read.parquet(f"{out}/new_records")
     target = topics_dir or out
-    run_router(new, read_registry(spark, data_dir), target, mode="append")
+    spark.createDataFrame([], ROUTED_SCHEMA).write.mode("ignore").partitionBy("sink").parquet(f"{target}/outputs")
+    written = unread(read_outputs(spark, target).select("partition", "offset"), start)
+    missing = new.join(written, on=["partition", "offset"], how="left_anti")
+    run_router(missing, read_registry(spark, data_dir), target, mode="append")
     committed = commit_positions(stored, positions_after(new, group_id, MIXED_TOPIC), f"{out}/positions")
     added = new.select("partition", "offset")
     rows = routed_rows(read_topics(spark, target)).join(added, on=["partition", "offset"], how="left_semi")

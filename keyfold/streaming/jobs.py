@@ -2,10 +2,11 @@
 
 Sources are log folders read with a declared schema; new files are new
 records. Progress lives in a checkpoint, so a stopped job restarts where it
-left off, and every sink is idempotent per micro-batch: ``foreachBatch``
-writes each batch under ``batch_id=N`` with overwrite, so a batch that is
-retried after a crash replaces its own output instead of adding to it. A batch
-is visible to readers only once its marker under ``_committed`` exists.
+left off. ``foreachBatch`` writes each batch under ``batch_id=N`` and then a
+marker under ``_committed``. Readers see only marked batches. After a crash an
+unmarked batch is written anew over its leftovers, and a marked one is left as
+it is, so readers never see a batch change. An output folder belongs to one
+checkpoint: start a new one whenever the checkpoint starts anew.
 
 Tables are kept by a streaming ``max`` over (offset, partition, value) grouped
 by key, in update mode: Spark keeps one row per key in the state store
@@ -27,7 +28,7 @@ from keyfold.operators.decode import decode_objects
 from keyfold.plans.router import ROUTED_SCHEMA, QUARANTINE, TOPICS
 from keyfold.operators.routing import DEFAULT_THRESHOLD, route
 from keyfold.sources.logs import LOG_SCHEMA, RECORD_ID
-from keyfold.sources.side_tables import broadcast_if_small, registry_lookup
+from keyfold.sources.side_tables import registry_lookup
 
 ENABLED_SCHEMA_ID = 203
 TABLE_STORE = "Ktable-store"
@@ -58,15 +59,33 @@ def _mark_committed(spark: SparkSession, out_dir: str, batch_id: int) -> None:
     )
 
 
-def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Ids of batches whose outputs are all written."""
-    return spark.read.parquet(f"{out_dir}/_committed").select("batch_id").distinct()
+def last_committed(spark: SparkSession, out_dir: str) -> int:
+    """Id of the newest batch whose outputs are all written, -1 before the first; batches finish in order."""
+    return spark.read.parquet(f"{out_dir}/_committed").agg(F.max("batch_id")).first()[0]
+
+
+def _once_per_batch(
+    spark: SparkSession, out_dir: str, write: Callable[[DataFrame, int], None], after_write: BatchHook | None
+) -> Callable[[DataFrame, int], None]:
+    """``write`` followed by the batch's marker, skipped for batches that have one."""
+    spark.range(1).select(F.lit(-1).alias("batch")).write.mode("ignore").parquet(f"{out_dir}/_committed/batch_id=-1")
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= last_committed(batch.sparkSession, out_dir):
+            # Its rows are still computed, since that is what brings the query's state up to date.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        write(batch, batch_id)
+        _mark_committed(batch.sparkSession, out_dir, batch_id)
+        if after_write is not None:
+            after_write(batch_id)
+
+    return once
 
 
 def read_committed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """All finished batches of one output, with their batch_id."""
-    df = spark.read.parquet(f"{out_dir}/{name}")
-    return df.join(broadcast_if_small(committed_batches(spark, out_dir)), on="batch_id", how="left_semi")
+    return spark.read.parquet(f"{out_dir}/{name}").where(F.col("batch_id") <= last_committed(spark, out_dir))
 
 
 def _run(query_builder, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -113,11 +132,10 @@ def run_router_stream(
         )
         rows = routed.withColumn("sink", sink).where(F.col("sink").isNotNull())
         _write_batch(rows.select(*[f.name for f in ROUTED_SCHEMA.fields]), f"{out_dir}/outputs", batch_id, ["sink"])
-        _mark_committed(batch.sparkSession, out_dir, batch_id)
-        if after_write is not None:
-            after_write(batch_id)
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now, None)
+    process = _once_per_batch(spark, out_dir, write, after_write)
+
+    return _run(stream.writeStream.foreachBatch(process), checkpoint, available_now, None)
 
 
 def read_stream_topics(spark: SparkSession, out_dir: str, topics: tuple[str, ...] = TOPICS) -> DataFrame:
@@ -168,8 +186,7 @@ def run_table_stream(
     Per batch: the changed keys of the latest-value table are written to the
     table store, their (name = key, enabled) projection to the enabled store,
     and EnabledObject frames (null for deletes) to topic Output; undecodable
-    or foreign values that arrived go to the quarantine. Each write overwrites
-    its own batch folder.
+    or foreign values that arrived go to the quarantine.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger)
     updates = table_updates(stream, registry)
@@ -201,11 +218,10 @@ def run_table_stream(
                 changed.select(F.col("key").cast("binary").alias("key"), value.alias("value"), "partition", "offset"),
                 f"{out_dir}/{OUTPUT_TOPIC}", batch_id,
             )
-        _mark_committed(session, out_dir, batch_id)
-        if after_write is not None:
-            after_write(batch_id)
 
-    return _run(updates.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/tables",
+    process = _once_per_batch(spark, out_dir, write, after_write)
+
+    return _run(updates.writeStream.outputMode("update").foreachBatch(process), f"{checkpoint}/tables",
                 available_now, processing_time)
 
 

@@ -57,3 +57,6 @@ def test_route_new_records_appends_to_existing_topics(spark, small):
     second, _ = readers.incremental_route(spark, small, committed, topics_dir=topics)
     assert second.count() == 0
     assert read_topics(spark, topics).count() == n
+    rerun, _ = readers.incremental_route(spark, small, others, topics_dir=topics)
+    assert rerun.count() == n
+    assert read_topics(spark, topics).count() == n

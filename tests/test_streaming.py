@@ -100,10 +100,15 @@ def test_crash_after_write_before_commit(spark, small):
         jobs.run_table_stream(spark, f"{base}/landing/wave*", registry, f"{base}/out", f"{base}/chk",
                               max_files_per_trigger=1, after_write=crash_once)
     assert not os.path.exists(f"{base}/chk/tables/commits/1")
+    finished = sorted(os.listdir(f"{base}/out/{jobs.TABLE_STORE}/batch_id=1"))
     jobs.run_table_stream(spark, f"{base}/landing/wave*", registry, f"{base}/out", f"{base}/chk",
                           max_files_per_trigger=1, after_write=crash_once)
     want = brute.latest_by_key(brute.object_changes(brute.load(small, "object_updates"), brute.registry(small)))
     derived = {(r.key, r.enabled) for r in jobs.read_table_store(spark, f"{base}/out", jobs.ENABLED_STORE).collect()}
     assert derived == {(k, w["enabled"]) for k, w in want.items()}
+    assert sorted(os.listdir(f"{base}/out/{jobs.TABLE_STORE}/batch_id=1")) == finished
+    before = jobs.read_published(spark, f"{base}/out").count()
+    spark.read.parquet(f"{base}/out/{jobs.OUTPUT_TOPIC}/batch_id=1").write.parquet(f"{base}/out/{jobs.OUTPUT_TOPIC}/batch_id=99")
+    assert jobs.read_published(spark, f"{base}/out").count() == before
     batch1 = spark.read.parquet(f"{base}/out/{jobs.TABLE_STORE}/batch_id=1")
     assert batch1.count() == batch1.select("key").distinct().count()

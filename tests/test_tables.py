@@ -114,6 +114,26 @@ def test_upsert_with_retry_equals_latest(spark, odd):
     assert a == b
 
 
+def test_only_the_finished_attempt_of_a_batch_is_read(spark, tmp_path):
+    columns = ("batch_id long, key string, timestamp timestamp, is_delete boolean, name string, val1 int, val2 int, "
+               "enabled boolean, partition int, offset long")
+    at = dt.datetime(2026, 3, 2)
+
+    def batch(batch_id, key, val1):
+        return spark.createDataFrame([(batch_id, key, at, False, key, val1, 0, True, 0, batch_id)], columns)
+
+    table = str(tmp_path / "table")
+    object_log.apply_batches(batch(1, "a", 1), table)
+    batch(2, "a", 2).write.parquet(f"{table}/changes/attempt=stopped")
+    schema = batch(1, "a", 1).schema
+    assert [r.val1 for r in object_log.read_upserted(spark, table, schema).collect()] == [1]
+    object_log.apply_batches(batch(1, "a", 1).unionByName(batch(2, "a", 3)), table)
+    assert [r.val1 for r in object_log.read_upserted(spark, table, schema).collect()] == [3]
+    object_log.apply_batches(batch(2, "a", 3), table)
+    stored = spark.read.parquet(f"{table}/changes").where("attempt != 'stopped'")
+    assert sorted(r.val1 for r in stored.collect()) == [1, 3]
+
+
 def test_table_as_of_and_diff(spark, small):
     pos = {r["partition"]: r["next_offset"] for r in brute.load(small, "consumer_offsets")
            if r["group_id"] == "object-catchup" and r["topic"] == "object-updates"}
