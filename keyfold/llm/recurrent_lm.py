@@ -14,7 +14,9 @@ import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ CLASS = 64
 ENDINGS = 32
 WINDOW = 32
 PADDING = -1e4
+LIMIT = 80.0  # bound of a state's weighted sum in the output layers: exp(80) fits single precision
 START = 2_000_000  # symbols read before the partitions take over; small samples repeat
 
 
@@ -69,7 +72,7 @@ class Vocabulary:
         """The text's symbols, the places of its words (-1: not common), and the words without a place."""
         words = tokens(text)
         get = self.places.get
-        places = np.array([get(w, -1) for w in words])
+        places = np.fromiter(map(get, words, repeat(-1)), np.int64, len(words))
         symbols = self.symbols[places]
         missing = np.flatnonzero(places < 0)
         rare = [words[i] for i in missing]
@@ -113,14 +116,26 @@ def build_vocabulary(counts: DataFrame, frequent: int, common: int) -> Vocabular
     return Vocabulary(dict(zip(words, range(len(words)), strict=True)), held, frequent, totals[0], totals[1], sizes)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * x) + 1)
+def _with_bias(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Weights with the biases as last column, shifted so that the greatest one is 0."""
+    return np.concatenate([weights, (bias - bias.max(axis=-1, keepdims=True))[..., None]], axis=-1)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+def _choose(weights: np.ndarray, out: np.ndarray, wanted: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Softmax: log probability of each column's ``wanted`` row, and if learning the slopes of ``out`` and ``weights``.
+
+    Weights are bounded (see ``LIMIT``), so exponentials stay in range without a
+    shift per column. Sums are divided out on the narrow side of each product.
+    """
+    odds, every = weights @ out, np.arange(len(wanted))
+    picked = odds[wanted, every]
+    np.exp(odds, out=odds)
+    total = odds.sum(axis=0)
+    scores = (picked - np.log(total)).astype(np.float64)
+    if not learn:
+        return scores, out, weights
+    odds[wanted, every] -= total
+    return scores, weights[:, :-1].T @ odds / total, odds @ (out / total).T
 
 
 class GatedModel:
@@ -154,74 +169,75 @@ class GatedModel:
         """Natural log probabilities of the symbols ``y`` (-1: none), the last state, and slopes if learning.
 
         ``x`` holds the symbols before them and ``keep`` is 0 where a text starts; rows are steps, columns lanes.
+        States ``h`` have one column per lane, so that each step works on long rows.
         """
         w, n = self.weights, self.hidden
-        embedded = w["embed"][x]
-        inputs = embedded @ w["input"] + w["gates"]
-        states, held = np.empty((len(x), *h.shape), np.float32), []
+        half = np.repeat([0.5, 1], [2 * n, n]).astype(h.dtype)  # a sigmoid is a tanh of half the input
+        inputs = np.take(((w["embed"] @ w["input"] + w["gates"]) * half).T, x, axis=1)
+        to_fed = np.ascontiguousarray((w["state"] * half).T)
+        states, held = np.ones((n + 1, *x.shape), h.dtype), []  # the last row stays 1, to multiply biases
         for t in range(len(x)):
-            before = h * keep[t][:, None]
-            fed = before @ w["state"]
-            gates = _sigmoid(inputs[t][:, : 2 * n] + fed[:, : 2 * n])
-            reset, update = gates[:, :n], gates[:, n:]
-            new = np.tanh(inputs[t][:, 2 * n :] + reset * fed[:, 2 * n :])
-            h = states[t] = new + update * (before - new)
+            before = h * keep[t]
+            fed = to_fed @ before
+            gates = inputs[: 2 * n, t] + fed[: 2 * n]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            reset, update = gates[:n], gates[n:]
+            new = np.tanh(inputs[2 * n :, t] + reset * fed[2 * n :])
+            h = states[:n, t] = new + update * (before - new)
             if learn:
-                held.append((before, fed[:, 2 * n :], reset, update, new))
-        valid = y >= 0
-        out, wanted = states[valid], y[valid]
+                held.append((before, fed[2 * n :], reset, update, new))
+
+        wanted = y.ravel()
         kind = np.where(wanted < self.classed, wanted // CLASS, wanted - self.classed + self.classed // CLASS)
-        logs = _log_softmax(out @ w["class"] + w["class_bias"])
-        every = np.arange(len(wanted))
-        scores = logs[every, kind]
-        slopes: dict[str, np.ndarray] = {}
-        if learn:
-            error = np.exp(logs)
-            error[every, kind] -= 1
-            slopes |= {"class": out.T @ error, "class_bias": error.sum(axis=0), "word": np.zeros_like(w["word"]), "word_bias": np.zeros_like(w["word_bias"])}
-            back = error @ w["class"].T
-        order = np.argsort(kind, kind="stable")
-        bounds = np.searchsorted(kind[order], np.arange(self.classed // CLASS + 1))
+        order = np.argsort(kind.astype(np.int16), kind="stable")[np.count_nonzero(wanted < 0) :]
+        wanted, kind, out = wanted[order], kind[order], np.take(states.reshape(n + 1, -1), order, axis=1)
+        scores, back, to_class = _choose(_with_bias(w["class"].T, w["class_bias"]), out, kind, learn)
+        to_word = np.zeros((*w["word"].shape[:2], n + 1), h.dtype)
+        bounds = np.searchsorted(kind, np.arange(self.classed // CLASS + 1))
+        words = _with_bias(w["word"], w["word_bias"])
         for c in np.flatnonzero(np.diff(bounds)):
-            at = order[bounds[c] : bounds[c + 1]]
-            logs = _log_softmax(out[at] @ w["word"][c].T + w["word_bias"][c])
-            word, some = wanted[at] % CLASS, np.arange(len(at))
-            scores[at] += logs[some, word]
+            at = slice(bounds[c], bounds[c + 1])
+            inside, more, slope = _choose(words[c], out[:, at], wanted[at] % CLASS, learn)
+            scores[at] += inside
             if learn:
-                error = np.exp(logs)
-                error[some, word] -= 1
-                slopes["word"][c], slopes["word_bias"][c] = error.T @ out[at], error.sum(axis=0)
-                back[at] += error @ w["word"][c]
-        result = np.zeros(y.shape, np.float64)
-        result[valid] = scores
-        if learn:
-            to_state = np.zeros_like(states)
-            to_state[valid] = back
-            slopes |= self._through_time(x, keep, embedded, held, to_state)
-        return result, h, slopes
-
-    def _through_time(self, x: np.ndarray, keep: np.ndarray, embedded: np.ndarray, held: list, to_state: np.ndarray) -> dict:
+                back[:, at] += more
+                to_word[c] = slope
+        result = np.zeros(y.size)
+        result[order] = scores
+        if not learn:
+            return result.reshape(y.shape), h, {}
+        to_state = np.zeros((n, y.size), h.dtype)
+        to_state[:, order] = back
+        slopes = {
+            "class": to_class[:, :n].T, "class_bias": to_class[:, n], "word": to_word[..., :n], "word_bias": to_word[..., n],
+        }
+        return result.reshape(y.shape), h, slopes | self._through_time(x, keep, held, to_state.reshape(n, *y.shape))
+
+    def _through_time(self, x: np.ndarray, keep: np.ndarray, held: list, to_state: np.ndarray) -> dict:
         w, n = self.weights, self.hidden
-        to_inputs, to_fed = np.empty((*x.shape, 3 * n), np.float32), np.empty((*x.shape, 3 * n), np.float32)
-        carried = np.zeros_like(to_state[0])
+        to_inputs, to_fed = np.empty((2, 3 * n, *x.shape), to_state.dtype)
+        carried = np.zeros_like(to_state[:, 0])
         for t in range(len(x) - 1, -1, -1):
             before, fed, reset, update, new = held[t]
-            slope = to_state[t] + carried
+            slope = to_state[:, t] + carried
             inner = slope * (1 - update) * (1 - new * new)
-            to_inputs[t][:, :n] = inner * fed * reset * (1 - reset)
-            to_inputs[t][:, n : 2 * n] = slope * (before - new) * update * (1 - update)
-            to_inputs[t][:, 2 * n :] = inner
-            to_fed[t] = to_inputs[t]
-            to_fed[t][:, 2 * n :] *= reset
-            carried = (slope * update + to_fed[t] @ w["state"].T) * keep[t][:, None]
-        flat = to_inputs.reshape(-1, 3 * n)
-        befores = np.concatenate([b for b, *_ in held])
-        to_embed = flat @ w["input"].T
-        embed = np.stack([np.bincount(x.ravel(), column, len(w["embed"])) for column in to_embed.T], axis=1)
-        embed = embed.astype(flat.dtype)  # a wider type would spread to all weights
+            to_inputs[:n, t] = inner * fed * reset * (1 - reset)
+            to_inputs[n : 2 * n, t] = slope * (before - new) * update * (1 - update)
+            to_inputs[2 * n :, t] = inner
+            to_fed[: 2 * n, t] = to_inputs[: 2 * n, t]
+            to_fed[2 * n :, t] = inner * reset
+            carried = (slope * update + w["state"] @ to_fed[:, t]) * keep[t]
+        befores = np.stack([b for b, *_ in held], axis=1).reshape(n, -1)
+        order = np.argsort(x.ravel().astype(np.uint16), kind="stable")
+        symbols, starts = np.unique(x.ravel()[order], return_index=True)
+        by_symbol = np.add.reduceat(np.take(to_inputs.reshape(3 * n, -1).T, order, axis=0), starts, axis=0)
+        embed = np.zeros_like(w["embed"])
+        embed[symbols] = by_symbol @ w["input"].T
         return {
-            "input": embedded.reshape(-1, n).T @ flat, "gates": flat.sum(axis=0),
-            "state": befores.T @ to_fed.reshape(-1, 3 * n), "embed": embed,
+            "input": w["embed"][symbols].T @ by_symbol, "gates": by_symbol.sum(axis=0),
+            "state": befores @ to_fed.reshape(3 * n, -1).T, "embed": embed,
         }
 
     def update(self, slopes: dict[str, np.ndarray], n: int, rate: float) -> None:
@@ -234,6 +250,8 @@ class GatedModel:
             second += 0.01 * (slope * slope - second)
             scale = rate / (1 - 0.9**self.step)
             self.weights[name] = self.weights[name] - scale * first / (np.sqrt(second / (1 - 0.99**self.step)) + 1e-6)
+        for name in ("class", "word"):
+            np.clip(self.weights[name], -LIMIT / self.hidden, LIMIT / self.hidden, out=self.weights[name])
 
 
 def lanes(texts: list[np.ndarray], n_lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -265,11 +283,11 @@ def lanes(texts: list[np.ndarray], n_lanes: int) -> tuple[np.ndarray, np.ndarray
 def run(model: GatedModel, texts: list[np.ndarray], n_lanes: int, rate: float = 0.0) -> np.ndarray:
     """Natural log probability of each text's symbols; learns from them if ``rate`` is positive."""
     y, x, keep, text = lanes(texts, n_lanes)
-    h, total = np.zeros((y.shape[1], model.hidden), np.float32), np.zeros(len(texts))
+    h, total = np.zeros((model.hidden, y.shape[1]), np.float32), np.zeros(len(texts))
     for at in range(0, len(y), WINDOW):
         part, active = slice(at, at + WINDOW), int((y[at] >= 0).sum())
         wanted = y[part, :active]
-        scores, h, slopes = model.window(x[part, :active], wanted, keep[part, :active], h[:active], rate > 0)
+        scores, h, slopes = model.window(x[part, :active], wanted, keep[part, :active], h[:, :active], rate > 0)
         total += np.bincount(text[part, :active].ravel(), scores.ravel(), len(texts))
         if rate > 0:
             model.update(slopes, int((wanted >= 0).sum()), rate)
@@ -289,22 +307,66 @@ def _chunks(items: Iterable, size: int = 1_000_000) -> Iterator[list]:
         yield held
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, sample: int = 2000, hidden: int = 16, seed: int = 1) -> GatedModel:
+ENCODED = pa.schema([
+    ("row", pa.int64()), ("doc_id", pa.int64()), ("taught", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+    ("counted", pa.float64()), ("inside", pa.float64()), ("symbols", pa.binary()), ("words", pa.list_(pa.binary())),
+    ("times", pa.list_(pa.int32())),
+])
+
+
+def encode(documents: DataFrame, learning: Column, vocabulary: Vocabulary) -> DataFrame:
+    """Each text as the network's symbols, with what its words score by their counts.
+
+    ``counted`` is the sum over common words of log10(count + 1), ``inside``
+    that of the words within their ending classes. Words that are not common
+    are listed with the text, to be looked up in the table of counts.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, first = shared.value, TaskContext.get().partitionId() << 40
+        logs, sizes = np.log10(vocabulary.counts + 1.0), np.log10(vocabulary.class_sizes)
+
+        def texts() -> Iterator[tuple]:
+            for row, (doc_id, taught, text) in enumerate(rows(batches), first):
+                symbols, places, rare = vocabulary.read(text)
+                common = places[places >= 0]
+                outside = symbols[symbols >= vocabulary.n_classed] - vocabulary.n_classed
+                inside = logs[common[common >= vocabulary.frequent]].sum() - sizes[outside].sum()
+                words, known = Counter(rare), int((vocabulary.counts[common] > 0).sum())
+                yield (
+                    row, doc_id, taught, len(symbols), known, logs[common].sum(), inside,
+                    symbols.astype(np.int32).tobytes(), list(words), list(words.values()),
+                )
+
+        return batched(texts(), ENCODED)
+
+    columns = documents.select("doc_id", F.coalesce(learning, F.lit(False)).alias("taught"), "text")
+    return saved(columns.mapInArrow(encoded, (
+        "row long, doc_id long, taught boolean, n_tokens long, n_known long, counted double, inside double, "
+        "symbols binary, words array<binary>, times array<int>"
+    )), "encoded-texts")
+
+
+def _symbols(encoded: bytes) -> np.ndarray:
+    return np.frombuffer(encoded, np.int32)
+
+
+def train(encoded: DataFrame, vocabulary: Vocabulary, sample: int = 2000, hidden: int = 16, seed: int = 1) -> GatedModel:
     """Starts on about ``sample`` texts, then learns from every text and averages the partitions' weights."""
     model = GatedModel(vocabulary, hidden, seed)
     every = int(vocabulary.counts[0]) // sample + 1
-    chosen = documents.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(every)) == 0).select("text").toArrow()
-    started = [vocabulary.read(t)[0] for t in chosen["text"].to_pylist()]
+    chosen = encoded.where(F.pmod(F.xxhash64(F.lit(seed), "symbols"), F.lit(every)) == 0).select("symbols").toArrow()
+    started = [_symbols(t) for t in chosen["symbols"].to_pylist()]
     size = sum(map(len, started))
     for rate in np.linspace(0.01, 0.005, min(max(START // size, 2), 8)) if size else ():
         run(model, started, 64, float(rate))
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model))
+    model.moments, model.step = {}, 0
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, start = shared.value
-        own, n = GatedModel(vocabulary, start.hidden), 0
-        own.load(start.flat())
-        for part in _chunks((vocabulary.read(text)[0],) for (text,) in rows(batches)):
+        own, n = deepcopy(shared.value), 0
+        for part in _chunks((_symbols(text),) for (text,) in rows(batches)):
             run(own, [symbols for (symbols,) in part], 256, 0.003)
             n += sum(len(symbols) for (symbols,) in part)
         if n:
@@ -312,49 +374,31 @@ def train(documents: DataFrame, vocabulary: Vocabulary, sample: int = 2000, hidd
             columns = [pa.array(np.arange(len(flat)), pa.int32()), pa.array(flat * n), pa.array(np.full(len(flat), n))]
             yield pa.RecordBatch.from_arrays(columns, ["place", "value", "n"])
 
-    parts = documents.select("text").mapInArrow(trained, "place int, value double, n long")
+    parts = encoded.select("symbols").mapInArrow(trained, "place int, value double, n long")
     weights = parts.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toArrow()
     if len(weights):
         model.load(weights["value"].to_numpy()[np.argsort(weights["place"].to_numpy())])
     return model
 
 
-SCORED = pa.schema([
-    ("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counted", pa.float64()),
-    ("modelled", pa.float64()), ("words", pa.list_(pa.binary())), ("times", pa.list_(pa.int32())),
-])
+SCORED = pa.schema([*[ENCODED.field(f) for f in ("row", "doc_id", "n_tokens", "n_known", "counted")], ("modelled", pa.float64())])
 
 
-def _score_common(documents: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> DataFrame:
-    """What each text scores without the counts of its uncommon words, which are listed with it."""
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model))
+def _score_symbols(encoded: DataFrame, model: GatedModel) -> DataFrame:
+    """What each text scores without the counts of its uncommon words."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = shared.value
-        logs, first = np.log10(vocabulary.counts + 1.0), TaskContext.get().partitionId() << 40
-        sizes = np.log10(vocabulary.class_sizes)
-
-        def texts() -> Iterator[tuple]:
-            for row, (doc_id, text) in enumerate(rows(batches)):
-                symbols, places, rare = vocabulary.read(text)
-                common = places[places >= 0]
-                counted = logs[common].sum()
-                outside = symbols[symbols >= vocabulary.n_classed] - vocabulary.n_classed
-                inside = logs[common[common >= vocabulary.frequent]].sum() - sizes[outside].sum()
-                words = Counter(rare)
-                known = int((vocabulary.counts[common] > 0).sum())
-                yield symbols, inside, (first + row, doc_id, len(symbols), known, counted), (list(words), list(words.values()))
-
         def results() -> Iterator[tuple]:
-            for part in _chunks(texts()):
-                sums = run(model, [symbols for symbols, *_ in part], 256) / np.log(10)
-                for total, (_, inside, head, words) in zip(sums, part, strict=True):
-                    yield *head, total + inside, *words
+            for part in _chunks((_symbols(text), inside, head) for text, inside, *head in rows(batches)):
+                sums = run(shared.value, [symbols for symbols, *_ in part], 256) / np.log(10)
+                for total, (_, inside, head) in zip(sums, part, strict=True):
+                    yield *head, total + inside
 
         return batched(results(), SCORED)
 
-    types = "row long, doc_id long, n_tokens long, n_known long, counted double, modelled double, words array<binary>, times array<int>"
-    return saved(documents.select("doc_id", "text").mapInArrow(scored, types), "scored-texts")
+    columns = encoded.select("symbols", "inside", *SCORED.names[:-1])
+    return columns.mapInArrow(scored, "row long, doc_id long, n_tokens long, n_known long, counted double, modelled double")
 
 
 def score_texts(documents: DataFrame, learning: Column, frequent: int = 4096, common: int = 200_000, hidden: int = 16) -> DataFrame:
@@ -365,11 +409,11 @@ def score_texts(documents: DataFrame, learning: Column, frequent: int = 4096, co
     word counts, ``score`` by the network. Null texts count as empty. Without
     training texts all words are unknown. An empty table gives an empty result.
     """
-    taught = documents.where(learning)
-    counts = count_words(taught)
+    counts = count_words(documents.where(learning))
     vocabulary = build_vocabulary(counts, frequent, common)
-    scored = _score_common(documents, vocabulary, train(taught, vocabulary, hidden=hidden))
-    listed = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times")
+    encoded = encode(documents, learning, vocabulary)
+    scored = saved(_score_symbols(encoded, train(encoded.where("taught"), vocabulary, hidden=hidden)), "scored-texts")
+    listed = encoded.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times")
     rare = (
         listed.join(counts, F.col("words") == F.col("word"))
         .groupBy(F.col("row").alias("of"))

@@ -63,7 +63,7 @@ def test_slopes_equal_differences():
     model.weights = {k: w.astype(np.float64) for k, w in model.weights.items()}
     x, y = rng.integers(0, 5, (6, 4)), rng.integers(0, 5, (6, 4))
     y[0, 0], y[3, 2], y[5, 3] = CLASS + 2, CLASS + 7, -1
-    keep, h = (rng.random((6, 4)) > 0.3).astype(float), rng.normal(size=(4, 3))
+    keep, h = (rng.random((6, 4)) > 0.3).astype(float), rng.normal(size=(3, 4))
     _, _, slopes = model.window(x, y, keep, h, True)
     for name, slope in slopes.items():
         w = model.weights[name]
