@@ -300,34 +300,34 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where(F.col("records") > 1)
 
 
-def framed_status(spark: SparkSession, data_dir: str, with_counts: bool) -> DataFrame:
-    """Distinct records of both framed logs with their validation status (and copies)."""
+def framed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of both framed logs, copies included, with its validation status."""
     registry = read_registry(spark, data_dir)
-    parts = []
-    for name, expected in FRAMED.items():
-        log = read_log_table(spark, data_dir, name)
-        recs = with_copies(log) if with_counts else distinct_records(log)
-        parts.append(validation_status(recs, registry, expected))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    objects, mixed = (
+        validation_status(read_log_table(spark, data_dir, name), registry, expected) for name, expected in FRAMED.items()
+    )
+    return objects.unionByName(mixed)
 
 
 def validate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per topic and validation status, with rows repeated beyond the first copy."""
-    st = framed_status(spark, data_dir, with_counts=True)
-    return st.groupBy("topic", "status").agg(
+    """Records per topic and validation status, with rows repeated beyond the first copy.
+
+    Rows get their status where they are read, so only positions and statuses are shuffled.
+    """
+    records = framed_status(spark, data_dir).groupBy(*RECORD_ID, "status").agg(F.count(F.lit(1)).alias("copies"))
+    return records.groupBy("topic", "status").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("copies") - 1).alias("repeated_rows")
     )
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undecodable or foreign-typed records with raw bytes and reason, written to a quarantine table."""
-    st = framed_status(spark, data_dir, with_counts=False)
-    bad = st.where(~F.col("status").isin("ok", "null_value")).select(
+    """Undecodable or foreign-typed records with raw bytes and reason, written to a quarantine table.
+
+    Copies are dropped among the bad rows only, so good records are not shuffled.
+    """
+    bad = distinct_records(framed_status(spark, data_dir).where(~F.col("status").isin("ok", "null_value")).select(
         "topic", "partition", "offset", "key", "value", F.col("status").alias("reason"), "timestamp"
-    )
+    ))
     path = f"{workspace(spark, 'quarantine')}/quarantine"
     bad.write.partitionBy("topic").parquet(path)
     back = spark.read.schema(bad.schema).parquet(path)

@@ -65,12 +65,17 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unread_objects(spark: SparkSession, data_dir: str, stored: DataFrame, group_id: str) -> DataFrame:
+    """Positions and keys of the object records past the group's positions; only these are searched for copies."""
+    log = read_log_table(spark, data_dir, "object_updates").select("partition", "offset", "key")
+    return distinct_records(unread(log, group_positions(stored, group_id, OBJECT_TOPIC)))
+
+
 def incremental_read(
     spark: SparkSession, data_dir: str, stored: DataFrame, group_id: str = "object-table"
 ) -> tuple[DataFrame, DataFrame]:
     """(records read, committed positions) of one incremental run of ``group_id`` from ``stored``."""
-    log = read_log_table(spark, data_dir, "object_updates").select("partition", "offset", "key")
-    new = distinct_records(unread(log, group_positions(stored, group_id, OBJECT_TOPIC)))
+    new = unread_objects(spark, data_dir, stored, group_id)
     out = workspace(spark, "read_incremental")
     new.select("partition", "offset", key_text("key").alias("key")).write.parquet(f"{out}/records")
     read = spark.read.parquet(f"{out}/records")

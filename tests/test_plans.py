@@ -1,10 +1,12 @@
 """Physical plan shapes that matter at scale: shuffle counts, map-side limits, one Python stage."""
 
+import re
+
 from keyfold.operators import tables
 from keyfold.operators.routing import route
 from keyfold.plans import log_health, mixed_log, object_log, readers
 from keyfold.sources.logs import key_text, read_log_table
-from keyfold.sources.side_tables import read_registry
+from keyfold.sources.side_tables import read_positions, read_registry
 
 
 def _plan(df) -> str:
@@ -56,3 +58,18 @@ def test_router_without_dedupe_is_narrow(spark, small):
     plan = _plan(route(mixed_log.mixed_records(spark, small, dedupe=False), read_registry(spark, small)))
     assert "Exchange hashpartitioning" not in plan
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_frame_validation_shuffles_no_payload(spark, small):
+    plan = log_health.validate_frames(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    dedupe = next(line for line in plan.splitlines() if "Aggregate" in line and "offset" in line)
+    assert "value#" not in dedupe and "key#" not in dedupe
+    assert _plan(log_health.validate_frames(spark, small)).count("Exchange hashpartitioning") == 2
+
+
+def test_unread_records_are_picked_before_copies_are_dropped(spark, small):
+    new = readers.unread_objects(spark, small, read_positions(spark, small), "object-table")
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    log_dedupe = r"Aggregate \[.*\boffset#"  # the stored positions have an aggregate of their own, on next_offset
+    above, below = plan.split("Join", 1)
+    assert re.search(log_dedupe, above) and not re.search(log_dedupe, below)
