@@ -37,7 +37,7 @@ def test_late_records(spark, odd):
 def test_validate_frames(spark, odd):
     reg = brute.registry(odd)
     expected = {"object_updates": ("TestObject",), "mixed_input": ("Person", "Transaction")}
-    want_records, want_repeats = Counter(), Counter()
+    want_records, want_repeats, want_bad = Counter(), Counter(), []
     for t, exp in expected.items():
         rows = brute.load(odd, t)
         copies = Counter((r["partition"], r["offset"]) for r in rows)
@@ -45,10 +45,15 @@ def test_validate_frames(spark, odd):
             status = brute.frame_verdict(r["value"], reg, exp)[0]
             want_records[(r["topic"], status)] += 1
             want_repeats[(r["topic"], status)] += copies[(r["partition"], r["offset"])] - 1
+            if status not in ("ok", "null_value"):
+                want_bad.append((r["topic"], r["partition"], r["offset"], r["key"], r["value"], status))
     got = {(r.topic, r.status): (r.records, r.repeated_rows) for r in log_health.validate_frames(spark, odd).collect()}
     assert got == {k: (want_records[k], want_repeats[k]) for k in want_records}
+    raw = lambda b: None if b is None else bytes(b)
     bad = log_health.quarantine_bad_records(spark, odd).collect()
-    assert len(bad) == sum(n for (t, s), n in want_records.items() if s not in ("ok", "null_value"))
+    got_bad = [(r.topic, r.partition, r.offset, raw(r.key), raw(r.value), r.reason) for r in bad]
+    by_position = lambda r: r[:3]
+    assert sorted(got_bad, key=by_position) == sorted(want_bad, key=by_position)
 
 
 def test_approx_distinct_keys_within_error(spark, odd):
