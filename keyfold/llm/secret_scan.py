@@ -5,14 +5,16 @@ and digits is put through a battery of randomness tests for the encoding its
 characters suggest. Ordinary identifiers fail the battery and keys pass it; how
 well it must be passed is set per encoding and length, so that the expected
 share of ordinary tokens among those reported stays below a bound. Short tokens
-tell less, so they have to pass more clearly.
+tell less, so they have to pass more clearly. Rare encodings and lengths borrow
+from similar ones.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.saved import saved
@@ -37,6 +39,8 @@ ENCODINGS = {
     "base64": ("", LOWER.upper() + LOWER + DIGITS + "+/"),
 }
 P_BINS = 20
+# Tokens that a class needs to set its threshold by itself.
+ENOUGH = 200
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -118,23 +122,49 @@ def _length_class(length: Column) -> Column:
     return F.floor(2 * F.log2(length.cast("double"))).cast("int")
 
 
-def _thresholds(tested: DataFrame, max_false_share: float) -> dict[str, float]:
-    """Least p-value to report per encoding and length class.
+def _pooled(counts: dict[tuple[int, int], np.ndarray], own: tuple[int, int]) -> np.ndarray:
+    """Tokens per p-value bin of a class; a thin class is filled up to ``ENOUGH`` from the classes nearest to it.
+
+    What all classes together lack is filled up as if every other token were
+    random and the rest in the lowest bin.
+    """
+    rings: dict[int, np.ndarray] = {}
+    for (encoding, length), n in counts.items():
+        away = abs(encoding - own[0]) + abs(length - own[1])
+        rings[away] = rings.get(away, 0) + n
+    pooled = counts[own].astype(float)
+    usual = np.full(P_BINS, 0.5 / P_BINS)
+    usual[0] += 0.5
+    for ring in [*[rings[away] - (0 if away else counts[own]) for away in sorted(rings)], usual * ENOUGH]:
+        if ring.sum() and pooled.sum() < ENOUGH:
+            pooled += ring * min(1, (ENOUGH - pooled.sum()) / ring.sum())
+    return pooled
+
+
+def least_bins(counts: dict[tuple[int, int], np.ndarray], max_false_share: float) -> dict[tuple[int, int], int]:
+    """Least p-value bin to report for every class (encoding, length) of ``counts``.
 
     Random tokens spread evenly over the p-values, so twice those above one
     half estimates how many there are; what exceeds their even share above a
-    threshold is counted as false. The result has one entry per class.
+    threshold is counted as false. Every bin can be the threshold, whether it
+    holds a token or not, so a higher p-value never gets a token refused, and
+    none above one half is.
     """
-    by = Window.partitionBy("group").orderBy(F.col("bin").desc())
-    half = Window.partitionBy("group")
-    counted = tested.groupBy("group", "bin").agg(F.count("*").alias("n"))
-    random = 2 * F.sum(F.when(F.col("bin") >= P_BINS // 2, F.col("n")).otherwise(0)).over(half)
-    share = 1 - random * (1 - F.col("bin") / P_BINS) / F.sum("n").over(by)
-    passing = counted.withColumn("random", random).withColumn("false", share).where(
-        (F.col("random") > 0) & (F.col("false") <= max_false_share)
-    )
-    least = passing.groupBy("group").agg((F.min("bin") / P_BINS).alias("least"))
-    return {r["group"]: r["least"] for r in least.collect()}
+    least = {}
+    for own in counts:
+        pooled = _pooled(counts, own)
+        above = pooled[::-1].cumsum()[::-1]
+        random = 2 * above[P_BINS // 2] * (1 - np.arange(P_BINS) / P_BINS)
+        least[own] = int(np.argmax(random >= (1 - max_false_share) * above - 1e-9))
+    return least
+
+
+def _thresholds(tested: DataFrame, max_false_share: float) -> dict[tuple[int, int], int]:
+    """``least_bins`` of the tested tokens; only their counts per class and bin reach the driver."""
+    counts: dict[tuple[int, int], np.ndarray] = {}
+    for encoding, length, at, n in tested.groupBy("encoding", "length", "bin").agg(F.count("*")).collect():
+        counts.setdefault((encoding, length), np.zeros(P_BINS, np.int64))[at] = n
+    return least_bins(counts, max_false_share)
 
 
 def scan_secrets(documents: DataFrame, min_length: int = 20, max_false_share: float = 0.1) -> DataFrame:
@@ -171,11 +201,12 @@ def scan_secrets(documents: DataFrame, min_length: int = 20, max_false_share: fl
 
     def tested(span: Column) -> Column:
         encoding = infer_encoding(span["value"])
-        group = F.concat_ws(":", encoding, _length_class(span["end"] - span["start"]))
+        place = F.array_position(F.array(*map(F.lit, ENCODINGS)), encoding).cast("int")
         p = randomness(span["value"], encoding)
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"),
-            group.alias("group"), F.least(F.floor(p * P_BINS), F.lit(P_BINS - 1)).cast("int").alias("bin"),
+            place.alias("encoding"), _length_class(span["end"] - span["start"]).alias("length"),
+            F.least(F.floor(p * P_BINS), F.lit(P_BINS - 1)).cast("int").alias("bin"),
         )
 
     scored = saved(
@@ -185,7 +216,7 @@ def scan_secrets(documents: DataFrame, min_length: int = 20, max_false_share: fl
     least = _thresholds(scored.select(F.inline("candidates")), max_false_share)
 
     def passes(span: Column) -> Column:
-        cases = [F.when(span["group"] == g, span["bin"] >= round(p * P_BINS)) for g, p in sorted(least.items())]
+        cases = [F.when((span["encoding"] == e) & (span["length"] == n), span["bin"] >= b) for (e, n), b in sorted(least.items())]
         return F.coalesce(*cases, F.lit(False))
 
     new = F.filter("candidates", lambda c, i: passes(c) & ~F.get("known", i))

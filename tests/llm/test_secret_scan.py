@@ -4,9 +4,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from keyfold.llm.secret_scan import scan_document_secrets, scan_secrets
+from keyfold.llm.secret_scan import P_BINS, least_bins, scan_document_secrets, scan_secrets
 from tests.llm.rows import documents
 
 ASSIGN = re.compile(r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -58,3 +59,25 @@ def test_random_tokens_are_told_from_identifiers(spark):
     got = {r["doc_id"]: len(r["random"]) for r in scan_secrets(documents(spark, texts)).collect()}
     assert sum(got[i] for i in range(60)) >= 50
     assert sum(got[i] for i in range(60, 120)) <= 3
+
+
+def test_keys_alone_in_their_class_are_found(spark):
+    """One made-up key for each alphabet and length, among identifiers or with no other text."""
+    rng = random.Random(8)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [upper + "234567", digits + upper, digits + upper.lower(), digits + upper + upper.lower(), digits + upper + upper.lower() + "+/"]
+    keys = ["".join(rng.choices(a, k=k - 1)) + "7" for a in alphabets for k in (21, 26, 36, 50, 70, 100, 140, 200)]
+    plain = [f"report_of_the_committee_for_year_{i}_final_edit" for i in range(1700, 2000)]
+    for others in ([], plain):
+        got = {r["doc_id"]: len(r["random"]) for r in scan_secrets(documents(spark, [f"see {k} here" for k in keys + others])).collect()}
+        assert sum(got[i] for i in range(len(keys))) >= 0.8 * len(keys)
+        assert sum(got[i] for i in range(len(keys), len(got))) <= 0.02 * len(others)
+
+
+def test_a_higher_p_value_is_never_refused():
+    rng = np.random.default_rng(2)
+    for size in (0, 1, 5, 50, 500):
+        others = {(e, n): np.bincount(rng.integers(0, P_BINS, size) * rng.integers(0, 2, size), minlength=P_BINS) for e, n in ((3, 9), (3, 10), (6, 8))}
+        passed = [at >= least_bins(others | {(3, 9): others[3, 9] + (np.arange(P_BINS) == at)}, 0.1)[3, 9] for at in range(P_BINS)]
+        assert passed == sorted(passed) and all(passed[P_BINS // 2 :])
+        assert size or passed == [False] + [True] * (P_BINS - 1)
