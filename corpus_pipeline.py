@@ -23,15 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest doc_id, of each group of near duplicates.
-
-    Rows that repeat a kept doc_id are copies too, so one of them stays.
-    """
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("__kept")
-    )
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document, the one with the smallest doc_id, of each group of near duplicates."""
+    return simhash.without_near_duplicates(docs, shingle=4, distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -184,6 +184,24 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, distance: int = 4) -
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle: int = 5, distance: int = 4) -> DataFrame:
+    """The documents with one row left of each group of near duplicates: that with the smallest doc_id, null last.
+
+    Rows are told apart by doc_id and text, so different texts stay whether they
+    have an id, share one or have none.
+    """
+    text = F.col("text")
+    key = {"__id": F.col("doc_id"), "__hash": F.xxhash64(text), "__check": F.xxhash64(F.lit(5), text)}
+    row = F.struct(F.col("doc_id").isNull().alias("__last"), *[c.alias(n) for n, c in key.items()])
+    marked = saved(documents.select(row.alias("row"), simhash(text, shingle).alias("fingerprint")), "fingerprints")
+    values = saved(marked.groupBy("fingerprint").agg(F.min("row").alias("first")), "distinct-fingerprints")
+    roots = connected_components(link_fingerprints(values, distance)).withColumnRenamed("node", "fingerprint")
+    grouped = values.join(roots, "fingerprint", "left").groupBy(F.coalesce("root", "fingerprint").alias("group"))
+    kept = grouped.agg(F.min("first").alias("first")).select("first.*")
+    same = [c.eqNullSafe(F.col(n)) for n, c in key.items()]
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups the whole corpus into near duplicates by four-word shingles and at most four differing bits."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle=4, distance=4)

@@ -23,6 +23,16 @@ def test_stages_drop_what_they_should(spark, medium, tmp_path):
     assert packed.count() == docs.count()
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark, medium):
+    river, hills, market = "a plain note about the river", "the hills are steep and green in May", "fish is sold on the market at dawn"
+    rows = [(None, river), (None, hills), (None, hills), (7, market), (7, "seven geese flew over the old mill"), (7, market), (9, None), (None, "")]
+    rows += [(3, "a Plain  note about the river"), (4, market)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), medium)
+    assert kept.columns == ["doc_id", "text", "source"]
+    want = [(None, hills), (7, "seven geese flew over the old mill"), (9, None), (3, "a Plain  note about the river"), (4, market)]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(map(str, want))
+
+
 def test_no_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
