@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,45 +122,37 @@ def near_vectors(
     """One row per vector row: vec_id, n_links, component_id and kept.
 
     Vectors link if their cosine in double precision is at least ``threshold``.
-    component_id is the smallest vec_id reachable by links. The forest is fitted
-    on at most about ``sample`` vectors; all vectors are indexed. Leaves that
-    hold more than ``group`` vectors are compared in blocks. Null and zero
-    vectors, those with null or non-finite components and those of another
-    length than the first usable one link with nothing. Empty tables give an
-    empty result.
+    component_id is the smallest vec_id reachable by links. Each vector length
+    has a forest of its own, as only vectors of one length link; together they
+    are fitted on at most about ``sample`` vectors, and all vectors are indexed.
+    Leaves that hold more than ``group`` vectors are compared in blocks. Null and
+    zero vectors and those with null or non-finite components link with nothing.
+    Empty tables give an empty result.
     """
     vector = F.col("embedding")
     marked = embeddings.select(
         "vec_id", F.when(_usable(vector), vector).alias("vector"),
     ).withColumn("hash", F.xxhash64("vector")).withColumn("check", F.xxhash64(F.lit(5), "vector"))
     rows = marked.select("vec_id", F.col("vector").isNotNull().alias("usable"), "hash", "check")
-    same = saved(
-        rows.where("usable").groupBy("hash", "check").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-groups"
+    distinct = marked.where(F.col("vector").isNotNull()).groupBy("hash", "check").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    nodes = saved(
-        marked.where(F.col("vector").isNotNull()).join(
-            same.select("node", "copies", F.col("hash").alias("of")), (F.col("vec_id") == F.col("node")) & (F.col("hash") == F.col("of")))
-        .dropDuplicates(["node"]).select("node", "copies", "vector"),
-        "vector-nodes",
-    )
-    n = nodes.count()
-    every = n // sample + 1
-    first = nodes.select(F.size("vector").alias("n")).first()
-    links = None
-    if first:
-        length = first["n"]
-        nodes = nodes.where(F.size("vector") == length)
-        chosen = nodes.where(F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(every)) == 0).select("vector").toArrow()
-        forest = fit_forest(unit(_matrix(chosen["vector"])) if len(chosen) else np.zeros((0, length)), 1 / every, trees, leaf_size, spill, seed)
-        links = saved(_leaf_links(nodes, forest, threshold, group), "vector-links")
-        roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "linked")
-        counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-        same = same.join(counts, "node", "left").join(roots, F.col("node") == F.col("linked"), "left")
-    else:
-        same = same.select("*", F.lit(0).alias("links"), F.lit(None).cast("long").alias("root"))
-    found = same.select(
+    nodes = saved(distinct.withColumn("node", F.monotonically_increasing_id()), "vector-nodes")
+    every = nodes.count() // sample + 1
+    chosen = nodes.where(F.pmod(F.xxhash64(F.lit(seed), "hash"), F.lit(every)) == 0).select("vector").toArrow()["vector"]
+    lengths = pc.list_value_length(chosen)
+    forests = {
+        n: fit_forest(unit(_matrix(chosen.filter(pc.equal(lengths, n)))), 1 / every, trees, leaf_size, spill, seed)
+        for n in lengths.unique().to_pylist()
+    }
+    links = saved(_leaf_links(nodes.select("node", "copies", "vector"), forests, threshold, group), "vector-links")
+    roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    linked = saved(nodes.select("node", "first").join(roots, "node"), "linked-vectors")
+    components = linked.join(linked.groupBy("root").agg(F.min("first").alias("component")), "root").select("node", "component")
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    found = nodes.drop("vector").join(counts, "node", "left").join(components, "node", "left").select(
         F.col("hash").alias("h"), F.col("check").alias("c"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"),
     )
     component = F.coalesce("component", "vec_id")
     return rows.join(found, F.col("usable") & (F.col("hash") == F.col("h")) & (F.col("check") == F.col("c")), "left").select(
@@ -168,15 +161,19 @@ def near_vectors(
     )
 
 
-def _leaf_links(nodes: DataFrame, forest: list[Split | int], threshold: float, group: int) -> DataFrame:
-    shared = nodes.sparkSession.sparkContext.broadcast(forest)
+def _leaf_links(nodes: DataFrame, forests: dict[int, list[Split | int]], threshold: float, group: int) -> DataFrame:
+    """Links within the leaves; vectors of a length without a forest share one leaf."""
+    shared = nodes.sparkSession.sparkContext.broadcast(forests)
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Scalar]]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
+            lengths = pc.list_value_length(batch["vector"])
+            yield from ((batch.filter(pc.equal(lengths, n)), n) for n in lengths.unique())
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, length in by_length(batches):
             vectors = unit(_matrix(batch["vector"]))
-            found = [x for tree in shared.value for x in leaves_of(tree, vectors, np.arange(len(vectors)))]
+            found = [x for tree in shared.value.get(length.as_py(), [0]) for x in leaves_of(tree, vectors, np.arange(len(vectors)))]
             leaf = np.repeat([x for x, _ in found], [len(r) for _, r in found])
             row = np.concatenate([r for _, r in found])
             order = np.lexsort((leaf, row))
@@ -186,10 +183,11 @@ def _leaf_links(nodes: DataFrame, forest: list[Split | int], threshold: float, g
 
     kind = nodes.schema["vector"].dataType.simpleString()
     indexed = saved(nodes.mapInArrow(placed, f"node long, copies long, vector {kind}, leaves array<int>"), "vector-leaves")
-    sizes = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / group).cast("int").alias("blocks"))
-    members = indexed.select("*", F.explode("leaves").alias("leaf")).join(saved(sizes, "leaf-sizes"), "leaf")
+    indexed = indexed.withColumn("length", F.size("vector"))
+    sizes = indexed.select("length", F.explode("leaves").alias("leaf")).groupBy("length", "leaf").agg(F.ceil(F.count("*") / group).cast("int").alias("blocks"))
+    members = indexed.select("*", F.explode("leaves").alias("leaf")).join(saved(sizes, "leaf-sizes"), ["length", "leaf"])
     spread = in_blocks(members, "blocks", "node")
-    return spread.groupBy("leaf", "low", "high").applyInArrow(_compare(threshold), "node long, links long, root long")
+    return spread.groupBy("length", "leaf", "low", "high").applyInArrow(_compare(threshold), "node long, links long, root long")
 
 
 def group_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

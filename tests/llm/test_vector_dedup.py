@@ -49,3 +49,19 @@ def test_odd_vectors(spark):
     assert sorted(map(tuple, near_vectors(df).collect())) == expected(rows)
     assert near_vectors(df.limit(0)).count() == 0
     assert sorted(map(tuple, near_vectors(df.where("vec_id < 6")).collect())) == [(i, 0, i, True) for i in range(6)]
+
+
+def test_each_length_has_its_links(spark):
+    rows = [(i, [1.0, i / 100] + [0.0] * (i % 3)) for i in range(12)] + [(20, [0.0, 1.0]), (21, [0.0, 0.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = [(i, 3, i % 3, i < 3) for i in range(12)] + [(20, 0, 20, True), (21, 0, 21, True)]
+    for sample in (20_000, 1):
+        assert sorted(map(tuple, near_vectors(df, sample=sample).collect())) == want
+
+
+def test_links_do_not_need_ids_of_their_own(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.1]), (5, [0.0, 1.0]), (5, [-1.0, 0.0]), (6, [0.1, 1.0]), (7, [-1.0, 0.1])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = near_vectors(df).collect()
+    assert [r["n_links"] for r in got] == [1] * 6
+    assert sorted((r["vec_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (0, 0), (5, 5), (5, 5), (6, 5), (7, 5)]
