@@ -183,6 +183,7 @@ def without_repetition(documents: DataFrame) -> DataFrame:
     found = saved(read.mapInArrow(_find_fragments, "doc_id long, version long, period long, first long, last long"), "run-fragments")
     runs = saved(stitched(found), "runs").select(F.col("doc_id").alias("of"), F.col("version").alias("of_version"), "runs")
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
-    whole = rows.join(runs, same, "left")
+    # Always dealt by document, so that a corpus with many runs is joined as one with few.
+    whole = rows.join(runs.hint("merge"), same, "left")
     none = F.array().cast(runs.schema["runs"].dataType)
     return whole.select("doc_id", F.coalesce("runs", none).alias("runs"), collapsed(F.col("text"), F.col("runs")).alias("collapsed"))
