@@ -13,6 +13,8 @@ when ordering by offset.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,3 +107,34 @@ def count_switches(df: DataFrame, group: list[str], order: list[str], value: str
         (F.sum("_sw") + F.sum("_edge")).cast("bigint").alias("switches"),
         F.max_by("_last", "_blk").alias("last_value"),
     )
+
+
+def number_runs(df: DataFrame, group: list[str], order: list[str], values: list[str],
+                starts: Callable[[Column, Column], Column], block: Column, out: str = "run") -> DataFrame:
+    """Adds ``out``, the number of the run a row belongs to, and ``starts``, whether the row starts it.
+
+    ``starts(before, row)`` says whether a row starts a run, given the ``values``
+    of the row before it in the group and its own as structs; ``before`` is null
+    for the group's first row. Rows that start none before the first run get 0.
+    Rows equal in ``order`` are copies, of which one is kept. ``df`` is read
+    twice, so pass a written table.
+    """
+    df = df.withColumn("_blk", block).withColumn("_values", F.struct(*values))
+    inside = Window.partitionBy(*group, "_blk").orderBy(*order)
+    position = F.struct(*order)
+    rows = df.withColumn("_copy", F.coalesce(F.lag(position).over(inside) == position, F.lit(False))).where(~F.col("_copy"))
+    first = F.row_number().over(inside) == 1
+    rows = rows.withColumn("_first", first).withColumn(
+        "_starts", ~F.col("_first") & starts(F.lag("_values").over(inside), F.col("_values")))
+    rows = rows.withColumn("_local", F.sum(F.col("_starts").cast("long")).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    blocks = rows.groupBy(*group, "_blk").agg(
+        F.min_by("_values", position).alias("_head"), F.max_by("_values", position).alias("_tail"), F.max("_local").alias("_n"))
+    seq = Window.partitionBy(*group).orderBy("_blk")
+    edges = blocks.withColumn("_edge", starts(F.lag("_tail").over(seq), F.col("_head")))
+    started = F.col("_edge").cast("long")
+    before = F.coalesce(F.sum(started + F.col("_n")).over(seq.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    carried = edges.select(*group, "_blk", "_edge", (before + started).alias("_base"))
+    joined = rows.join(carried, on=[*group, "_blk"])
+    return joined.withColumn(out, F.col("_base") + F.col("_local")).withColumn(
+        "starts", F.when(F.col("_first"), F.col("_edge")).otherwise(F.col("_starts"))
+    ).drop("_blk", "_values", "_copy", "_first", "_starts", "_local", "_edge", "_base")

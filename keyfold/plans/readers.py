@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import tables
 from keyfold.plans.mixed_log import mixed_records, routed_rows
-from keyfold.plans.object_log import fold_accepted, latest_table, object_records
+from keyfold.plans.object_log import latest_table
 from keyfold.plans.positions import commit_positions, earliest_positions, positions_after, unread
 from keyfold.plans.router import ROUTED_SCHEMA, read_outputs, read_topics, run_router
 from keyfold.session import workspace
@@ -46,11 +46,6 @@ SELECT 'object-catchup' AS group_id, 'object-updates' AS topic, "partition", min
 FROM object_updates GROUP BY "partition"
 """
 
-LOG_END_POSITIONS_SQL = """
-SELECT 'object-table' AS group_id, 'object-updates' AS topic, "partition", max("offset") + 1 AS next_offset
-FROM object_updates GROUP BY "partition"
-"""
-
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored position with its partition's log end and the offset distance between them."""
@@ -102,41 +97,12 @@ def replay_log(spark: SparkSession, data_dir: str, group_id: str = "object-catch
     """
     stored = read_positions(spark, data_dir)
     out = workspace(spark, "replay_log")
-    reset = earliest_positions(object_records(spark, data_dir), group_id, OBJECT_TOPIC)
-    committed = commit_positions(stored, reset, f"{out}/positions")
-    rebuilt = latest_table(spark, read_log_table(spark, data_dir, "object_updates"), read_registry(spark, data_dir))
-    rebuilt.write.parquet(f"{out}/table")
-    return _updated(committed, reset)
-
-
-def _updated(committed: DataFrame, updates: DataFrame) -> DataFrame:
-    """The committed rows that a run wrote, read back from the positions table."""
-    keys = ["group_id", "topic", "partition"]
-    return committed.join(broadcast_if_small(updates.select(*keys)), on=keys, how="left_semi").select(
-        *keys, "next_offset"
-    )
-
-
-def refresh_table(spark: SparkSession, data_dir: str, group_id: str = "object-table") -> DataFrame:
-    """Applies the records after the group's positions to its persisted table, then commits.
-
-    The table before the run is the fold of the records below the stored
-    positions; the run folds the unread records onto it and stops at the log
-    end present when it started. Returns the group's new positions.
-    """
-    stored = read_positions(spark, data_dir)
-    pos = group_positions(stored, group_id, OBJECT_TOPIC)
-    records = read_log_table(spark, data_dir, "object_updates")
-    registry = read_registry(spark, data_dir)
-    out = workspace(spark, "refresh_table")
-    before = records.join(pos, on="partition").where(F.col("offset") < F.col("next_offset")).drop("next_offset")
-    fold_accepted(spark, before, registry, "refresh_table").write.parquet(f"{out}/table_before")
-    persisted = spark.read.parquet(f"{out}/table_before").select(*tables.CHANGE_COLUMNS)
-    new = fold_accepted(spark, unread(records, pos), registry, "refresh_table").select(*tables.CHANGE_COLUMNS)
-    tables.latest_by_key(persisted.unionByName(new)).write.parquet(f"{out}/table")
-    updates = positions_after(records, group_id, OBJECT_TOPIC)
-    committed = commit_positions(stored, updates, f"{out}/positions")
-    return _updated(committed, updates)
+    log = read_log_table(spark, data_dir, "object_updates")
+    earliest_positions(log, group_id, OBJECT_TOPIC).write.parquet(f"{out}/reset")
+    reset = spark.read.parquet(f"{out}/reset")
+    commit_positions(stored, reset, f"{out}/positions")
+    latest_table(spark, log, read_registry(spark, data_dir), "replay_log").write.parquet(f"{out}/table")
+    return reset.select("group_id", "topic", "partition", "next_offset")
 
 
 def catch_up_object_table(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from keyfold.plans import log_health, object_log, producers, purchases, readers
+from keyfold.plans import log_health, object_log, object_table, producers, purchases, readers
 
 TABLES = ["object_updates", "mixed_input", "purchase_events", "schema_registry", "consumer_offsets"]
 
@@ -22,7 +22,7 @@ CASES = {
     "consumer_lag": (readers.consumer_lag, readers.CONSUMER_LAG_SQL),
     "read_incremental": (readers.read_incremental, readers.UNREAD_OBJECTS_SQL),
     "replay_log": (readers.replay_log, readers.EARLIEST_POSITIONS_SQL),
-    "refresh_table": (readers.refresh_table, readers.LOG_END_POSITIONS_SQL),
+    "refresh_table": (object_table.refresh_table, object_table.LOG_END_POSITIONS_SQL),
     "purchase_counts": (purchases.purchase_counts, purchases.PURCHASES_PER_USER_ITEM_SQL),
     "compact_log": (object_log.compact_log, object_log.COMPACTED_LOG_SQL),
     "append_log": (producers.append_log, producers.APPENDED_PURCHASES_SQL),
