@@ -27,3 +27,9 @@ def pick(seed: int, field: str, idx: Column, pool: list[str]) -> Column:
     """One element of a fixed pool, drawn uniformly."""
     arr = F.array(*[F.lit(v) for v in pool])
     return F.element_at(arr, (uniform(seed, field, idx, len(pool)) + 1).cast("int"))
+
+
+def made_up_word(seed: int, field: str, idx: Column, syllables: int) -> Column:
+    """A word of so many syllables, each a drawn consonant and vowel, that could be a name."""
+    letters = [(f"{field}:{kind}{i}", pool) for i in range(syllables) for kind, pool in (("c", "bdfgklmnprstvz"), ("v", "aeiou"))]
+    return F.concat(*[pick(seed, name, idx, list(pool)) for name, pool in letters])

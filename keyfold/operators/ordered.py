@@ -138,3 +138,19 @@ def number_runs(df: DataFrame, group: list[str], order: list[str], values: list[
     return joined.withColumn(out, F.col("_base") + F.col("_local")).withColumn(
         "starts", F.when(F.col("_first"), F.col("_edge")).otherwise(F.col("_starts"))
     ).drop("_blk", "_values", "_copy", "_first", "_starts", "_local", "_edge", "_base")
+
+
+def with_previous(df: DataFrame, group: list[str], order: list[str], values: list[str], block: Column, out: str = "before") -> DataFrame:
+    """Adds ``out``, a struct of the ``values`` of the row before in the group; null for the first.
+
+    Rows equal in ``order`` are copies, of which one is kept. ``df`` is read
+    twice, so pass a written table.
+    """
+    df = df.withColumn("_blk", block).withColumn("_values", F.struct(*values))
+    inside, position = Window.partitionBy(*group, "_blk").orderBy(*order), F.struct(*order)
+    tails = df.groupBy(*group, "_blk").agg(F.max_by("_values", position).alias("_tail"))
+    seq = Window.partitionBy(*group).orderBy("_blk")
+    carried = tails.select(*group, "_blk", F.lag("_tail").over(seq).alias("_carried"))
+    rows = df.withColumn("_copy", F.coalesce(F.lag(position).over(inside) == position, F.lit(False))).where(~F.col("_copy"))
+    joined = rows.withColumn("_lag", F.lag("_values").over(inside)).join(carried, on=[*group, "_blk"])
+    return joined.withColumn(out, F.coalesce("_lag", "_carried")).drop("_blk", "_values", "_copy", "_lag", "_carried")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions import frames
-from keyfold.functions.draws import pick, uniform
+from keyfold.functions.draws import made_up_word, pick, uniform
 from keyfold.functions import wire
 from keyfold.operators.ordered import DEFAULT_BLOCK, number_within, offset_block
 from keyfold.session import workspace
@@ -35,13 +35,6 @@ SELECT decode(b.key) AS key, b."partition", b."offset" AS source_offset,
 FROM b LEFT JOIN e ON b."partition" = e."partition"
 """
 
-# Value pools for generated people and transactions.
-FIRST_NAMES = ["Ada", "Bruno", "Chiara", "Dmitri", "Esme", "Farid", "Greta"]
-LAST_NAMES = ["Abara", "Brandt", "Castell", "Dorsey", "Ekwueme", "Falk", "Gruber"]
-CITIES = ["Ashford", "Brightwater", "Cedar Falls", "Dunmore", "Eastvale", "Fernhill"]
-STATES = ["AK", "CO", "ME", "NM", "OR", "UT", "VT"]
-DESCRIPTIONS = ["groceries", "rent share", "concert tickets", "book club dues", "fuel"]
-
 
 def utc_instant(text: str) -> dt.datetime:
     """An ISO date-time read as UTC unless it names its own offset, whatever the session time zone."""
@@ -176,24 +169,24 @@ def mixed_records(spark: SparkSession, seed: int, n: int) -> DataFrame:
     base = _range(spark, n)
     s = F.col("seq")
     is_person = uniform(seed, "type", s, 2) == 0
-    middle = F.when(uniform(seed, "has_middle", s, 3) == 0, pick(seed, "middle", s, FIRST_NAMES)).otherwise(F.lit(""))
+
+    def name(field: str, syllables: int = 2) -> Column:
+        return F.initcap(made_up_word(seed, field, s, syllables))
+
+    middle = F.when(uniform(seed, "has_middle", s, 3) == 0, name("middle")).otherwise(F.lit(""))
+    home = F.struct(name("city", 3).alias("City"), F.upper(made_up_word(seed, "state", s, 1)).alias("State"))
     person = F.struct(
-        pick(seed, "first", s, FIRST_NAMES).alias("first_name"),
-        middle.alias("middle_name"),
-        pick(seed, "last", s, LAST_NAMES).alias("last_name"),
-        F.struct(pick(seed, "city", s, CITIES).alias("City"), pick(seed, "state", s, STATES).alias("State")).alias(
-            "home"
-        ),
+        name("first").alias("first_name"), middle.alias("middle_name"), name("last", 3).alias("last_name"), home.alias("home")
     )
     transaction = F.struct(
         F.lit(0).alias("id"),
-        pick(seed, "from", s, FIRST_NAMES).alias("from"),
-        pick(seed, "to", s, FIRST_NAMES).alias("to"),
+        name("from").alias("from"),
+        name("to").alias("to"),
         F.struct(
             uniform(seed, "dollars", s, 500).cast("int").alias("dollars"),
             uniform(seed, "cents", s, 100).cast("int").alias("cents"),
         ).alias("amount"),
-        pick(seed, "description", s, DESCRIPTIONS).alias("description"),
+        made_up_word(seed, "description", s, 4).alias("description"),
     )
     return base.select(
         "seq", is_person.alias("is_person"),

@@ -7,15 +7,15 @@ from keyfold.functions.protobuf import decode_mixed, decode_test_object
 from keyfold.operators.decode import decode_objects
 
 # Known proto3 bodies of the payload messages.
-TEST_OBJECT = bytes.fromhex("0a044f626a3010960118ac022001")  # Obj0, 150, 300, true
-ENABLED_OBJECT = bytes.fromhex("0a044f626a30")  # Obj0, false
-PERSON = bytes.fromhex("0a04416e64791a0447756e6e220b0a05486174636812024e4d")  # Andy, no middle, Gunn, Hatch NM
-TRANSACTION = bytes.fromhex("1204416e64791a0442696c6c220508c90110052a04466f6f64")  # Andy -> Bill $201.05 Food
+TEST_OBJECT = bytes.fromhex("0a05626f782d37107d189a032001")  # box-7, 125, 410, true
+ENABLED_OBJECT = bytes.fromhex("0a05626f782d37")  # box-7, false
+PERSON = bytes.fromhex("0a04596172611a04486f6c74220a0a044c756e641202534b")  # Yara, no middle, Holt, Lund SK
+TRANSACTION = bytes.fromhex("1204596172611a0354656f220508d40210072a044c616d70")  # Yara -> Teo $340.07 Lamp
 NEG_DECIMAL_DOLLARS = bytes.fromhex("08ffffffffffffffffff01")  # dollars -1
 
 
 def test_encode_matches_known_bytes(spark):
-    df = spark.createDataFrame([("Obj0", 150, 300, True)], "name string, val1 int, val2 int, enabled boolean")
+    df = spark.createDataFrame([("box-7", 125, 410, True)], "name string, val1 int, val2 int, enabled boolean")
     row = df.select(
         wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled")).alias("t"),
         wire.enabled_object(F.col("name"), F.lit(False)).alias("e"),
@@ -26,7 +26,7 @@ def test_encode_matches_known_bytes(spark):
 
 def test_encode_person_and_transaction(spark):
     df = spark.createDataFrame(
-        [(("Andy", "", "Gunn", ("Hatch", "NM")), (0, "Andy", "Bill", (201, 5), "Food"))],
+        [(("Yara", "", "Holt", ("Lund", "SK")), (0, "Yara", "Teo", (340, 7), "Lamp"))],
         "p struct<first_name:string,middle_name:string,last_name:string,home:struct<City:string,State:string>>, "
         "t struct<id:int,from:string,to:string,amount:struct<dollars:int,cents:int>,description:string>",
     )
@@ -61,10 +61,10 @@ def test_decode_mixed_by_type(spark):
     )
     rows = df.select(decode_mixed(F.col("t"), F.col("b")).alias("d")).collect()
     p, t, dec, cut, none = [r.d for r in rows]
-    assert p.ok and p.person.first_name == "Andy" and p.person.middle_name == "" and p.person.home.City == "Hatch"
+    assert p.ok and p.person.first_name == "Yara" and p.person.middle_name == "" and p.person.home.City == "Lund"
     assert p.transaction is None
-    assert t.ok and t.transaction["from"] == "Andy" and t.transaction.amount.dollars == 201
-    assert t.transaction.amount.cents == 5
+    assert t.ok and t.transaction["from"] == "Yara" and t.transaction.amount.dollars == 340
+    assert t.transaction.amount.cents == 7
     assert dec.ok and dec.person is None and dec.transaction is None
     assert cut.ok is False
     assert none is None
@@ -97,7 +97,7 @@ def test_reject_reasons_in_order(spark, small):
         _framed(999, TEST_OBJECT),            # unknown schema id
         _framed(103, PERSON),                 # another record type
         _framed(201, TEST_OBJECT[:-1]),       # body cut inside a field
-        _framed(201, TEST_OBJECT[:6]),        # body cut between fields: still parses
+        _framed(201, TEST_OBJECT[:7]),        # body cut between fields: still parses
         _framed(201, b""),                    # empty body: all defaults
         None,                                 # delete
     ]
@@ -110,6 +110,6 @@ def test_reject_reasons_in_order(spark, small):
         None, None, "bad_frame", "bad_frame", "bad_frame", "unknown_schema", "wrong_type", "bad_body",
         None, None, None,
     ]
-    assert out[8].name == "Obj0" and out[8].val1 == 0
+    assert out[8].name == "box-7" and out[8].val1 == 0
     assert out[9].name == "" and out[9].enabled is False and not out[9].is_delete
     assert out[10].is_delete and out[10].name is None

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from keyfold.plans import log_health, object_log, object_table, producers, purchases, readers
+from keyfold.plans import log_health, object_log, object_table, producer_runs, producers, purchases, readers
 
 TABLES = ["object_updates", "mixed_input", "purchase_events", "schema_registry", "consumer_offsets"]
 
@@ -24,6 +24,8 @@ CASES = {
     "replay_log": (readers.replay_log, readers.EARLIEST_POSITIONS_SQL),
     "refresh_table": (object_table.refresh_table, object_table.LOG_END_POSITIONS_SQL),
     "purchase_counts": (purchases.purchase_counts, purchases.PURCHASES_PER_USER_ITEM_SQL),
+    "items_bought_together": (purchases.items_bought_together, purchases.ITEM_PAIRS_SQL),
+    "producer_runs": (producer_runs.producer_runs, producer_runs.PRODUCER_RUNS_SQL),
     "compact_log": (object_log.compact_log, object_log.COMPACTED_LOG_SQL),
     "append_log": (producers.append_log, producers.APPENDED_PURCHASES_SQL),
 }

@@ -25,16 +25,16 @@ def _obj(key, val1, enabled, name=None) -> bytes:
 
 # Object updates made up for the test: (offset, key, value); offset 0 has the newest timestamp.
 UPDATES = [
-    (0, "Obj0", _obj("Obj0", 100, True)),
-    (1, "Obj1", _obj("Obj1", 150, True)),
-    (2, "Obj0", _obj("Obj0", 199, False)),
-    (3, "Obj2", _obj("Obj2", 120, True)),
-    (4, "Obj1", _obj("Obj1", 151, True, name="other")),
+    (0, "box-0", _obj("box-0", 100, True)),
+    (1, "box-1", _obj("box-1", 150, True)),
+    (2, "box-0", _obj("box-0", 199, False)),
+    (3, "box-2", _obj("box-2", 120, True)),
+    (4, "box-1", _obj("box-1", 151, True, name="other")),
     (5, None, _obj("x", 1, True)),
-    (6, "Obj2", None),
-    (7, "Obj3", _obj("Obj3", 130, False)),
-    (8, "Obj3", None),
-    (9, "Obj3", _obj("Obj3", 131, True)),
+    (6, "box-2", None),
+    (7, "box-3", _obj("box-3", 130, False)),
+    (8, "box-3", None),
+    (9, "box-3", _obj("box-3", 131, True)),
 ]
 
 
@@ -51,17 +51,17 @@ def changes(spark, small):
 
 def test_latest_by_key_follows_offsets_and_deletes(changes):
     rows = {r.key: r for r in tables.latest_by_key(changes).collect()}
-    assert sorted(rows) == ["Obj0", "Obj1", "Obj3"]
-    assert rows["Obj0"].offset == 2 and rows["Obj0"].enabled is False
-    assert rows["Obj1"].offset == 4 and rows["Obj1"].name == "other"
-    assert rows["Obj3"].offset == 9 and rows["Obj3"].val1 == 131
+    assert sorted(rows) == ["box-0", "box-1", "box-3"]
+    assert rows["box-0"].offset == 2 and rows["box-0"].enabled is False
+    assert rows["box-1"].offset == 4 and rows["box-1"].name == "other"
+    assert rows["box-3"].offset == 9 and rows["box-3"].val1 == 131
 
 
 def test_derived_table_names_by_key(changes):
     mapped = tables.map_to_enabled(changes)
     folded = tables.live(tables.latest(mapped, ["key"], ["is_delete", "name", "enabled"]))
     got = {(r.key, r.name, r.enabled) for r in folded.collect()}
-    assert got == {("Obj0", "Obj0", False), ("Obj1", "Obj1", True), ("Obj3", "Obj3", True)}
+    assert got == {("box-0", "box-0", False), ("box-1", "box-1", True), ("box-3", "box-3", True)}
 
 
 def test_filter_enabled_keeps_every_enabled_update(changes):
@@ -73,8 +73,8 @@ def test_coalesce_keeps_last_change_per_block(changes):
     out = tables.coalesce_changes(changes, interval=5).collect()
     got = {(r.key, r.block): (r.offset, r.is_delete) for r in out}
     assert got == {
-        ("Obj0", 0): (2, False), ("Obj1", 0): (4, False), ("Obj2", 0): (3, False),
-        ("Obj2", 1): (6, True), ("Obj3", 1): (9, False),
+        ("box-0", 0): (2, False), ("box-1", 0): (4, False), ("box-2", 0): (3, False),
+        ("box-2", 1): (6, True), ("box-3", 1): (9, False),
     }
 
 
