@@ -1,8 +1,8 @@
 """Score texts with a small gated recurrent language model.
 
 Words are counted over the whole training corpus. The most frequent ones are
-symbols of the network, in classes of similar frequency; all others fall into
-classes by their endings, inside which the corpus counts give the probability.
+symbols of the network, in classes of similar frequency; all others share a
+symbol with words of like ending, among which the corpus counts decide.
 The network is trained by truncated backpropagation: first on a small sample,
 then by every partition on all its training texts, and the partitions' weights
 are averaged. Its state runs through a whole text, however long.
@@ -28,12 +28,13 @@ from keyfold.llm.byte_bpe import batched, rows
 from keyfold.llm.saved import saved
 
 END = b""
-CLASS = 64
 ENDINGS = 32
+SMALLEST = 16  # words of an output class; later classes grow, as their words are rarer
+GROWTH = 10
 WINDOW = 32
-PADDING = -1e4
 LIMIT = 80.0  # bound of a state's weighted sum in the output layers: exp(80) fits single precision
 START = 2_000_000  # symbols read before the partitions take over; small samples repeat
+CHUNK = 4_000_000  # symbols laid out at once, so that few lanes run alone through the longest texts
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -61,12 +62,7 @@ class Vocabulary:
         self.symbols = np.arange(len(self.places))
         for word, place in self.places.items():
             if place >= self.frequent:
-                self.symbols[place] = self.n_classed + ending(word)
-
-    @property
-    def n_classed(self) -> int:
-        """Symbols that stand for single words, with the last class filled up."""
-        return -(-self.frequent // CLASS) * CLASS
+                self.symbols[place] = self.frequent + ending(word)
 
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """The text's symbols, the places of its words (-1: not common), and the words without a place."""
@@ -76,7 +72,7 @@ class Vocabulary:
         symbols = self.symbols[places]
         missing = np.flatnonzero(places < 0)
         rare = [words[i] for i in missing]
-        symbols[missing] = [self.n_classed + ending(w) for w in rare]
+        symbols[missing] = [self.frequent + ending(w) for w in rare]
         return symbols, places, rare
 
 
@@ -138,21 +134,32 @@ def _choose(weights: np.ndarray, out: np.ndarray, wanted: np.ndarray, learn: boo
     return scores, weights[:, :-1].T @ odds / total, odds @ (out / total).T
 
 
+def class_bounds(frequent: int) -> np.ndarray:
+    """First symbol of each output class and the end of the last.
+
+    Frequent words stand in small classes, so that most words cost little. The
+    endings are the last class.
+    """
+    bounds = [0]
+    while bounds[-1] < frequent:
+        bounds.append(min(bounds[-1] + max(SMALLEST, bounds[-1] // GROWTH), frequent))
+    return np.array([*bounds, frequent + ENDINGS])
+
+
 class GatedModel:
-    """Gated recurrent network with an output softmax over classes, then over the words of a class."""
+    """Gated recurrent network with an output softmax over classes, then over the symbols of a class."""
 
     def __init__(self, vocabulary: Vocabulary, hidden: int = 16, seed: int = 1):
-        rng, n = np.random.default_rng(seed), vocabulary.n_classed
+        rng, n = np.random.default_rng(seed), vocabulary.frequent + ENDINGS
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        words = np.full(n, PADDING, np.float32)
-        words[: vocabulary.frequent] = np.log(vocabulary.counts[: vocabulary.frequent] + 0.5)
-        by_class = np.concatenate([np.exp(words.reshape(-1, CLASS)).sum(axis=1), vocabulary.class_sizes])
-        self.hidden, self.classed, self.step = hidden, n, 0
+        held = np.concatenate([vocabulary.counts[: vocabulary.frequent] + 0.5, np.maximum(vocabulary.class_sizes, 0.5)])
+        self.hidden, self.step, self.bounds = hidden, 0, class_bounds(vocabulary.frequent)
+        self.kinds = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
         self.weights = {
-            "embed": draw(n + ENDINGS, hidden), "input": draw(hidden, 3 * hidden), "gates": np.zeros(3 * hidden, np.float32),
-            "state": draw(hidden, 3 * hidden), "class": draw(hidden, n // CLASS + ENDINGS),
-            "class_bias": np.log(np.maximum(by_class, 0.5)).astype(np.float32),
-            "word": draw(n // CLASS, CLASS, hidden), "word_bias": words.reshape(-1, CLASS),
+            "embed": draw(n, hidden), "input": draw(hidden, 3 * hidden), "gates": np.zeros(3 * hidden, np.float32),
+            "state": draw(hidden, 3 * hidden), "class": draw(len(self.bounds) - 1, hidden),
+            "class_bias": np.log(np.add.reduceat(held, self.bounds[:-1])).astype(np.float32),
+            "word": draw(n, hidden), "word_bias": np.log(held).astype(np.float32),
         }
         self.moments: dict[str, list[np.ndarray]] = {}
 
@@ -190,20 +197,20 @@ class GatedModel:
                 held.append((before, fed[2 * n :], reset, update, new))
 
         wanted = y.ravel()
-        kind = np.where(wanted < self.classed, wanted // CLASS, wanted - self.classed + self.classed // CLASS)
+        kind = np.where(wanted < 0, -1, self.kinds[wanted])
         order = np.argsort(kind.astype(np.int16), kind="stable")[np.count_nonzero(wanted < 0) :]
         wanted, kind, out = wanted[order], kind[order], np.take(states.reshape(n + 1, -1), order, axis=1)
-        scores, back, to_class = _choose(_with_bias(w["class"].T, w["class_bias"]), out, kind, learn)
-        to_word = np.zeros((*w["word"].shape[:2], n + 1), h.dtype)
-        bounds = np.searchsorted(kind, np.arange(self.classed // CLASS + 1))
-        words = _with_bias(w["word"], w["word_bias"])
-        for c in np.flatnonzero(np.diff(bounds)):
-            at = slice(bounds[c], bounds[c + 1])
-            inside, more, slope = _choose(words[c], out[:, at], wanted[at] % CLASS, learn)
+        scores, back, to_class = _choose(_with_bias(w["class"], w["class_bias"]), out, kind, learn)
+        to_word = np.zeros((len(w["word"]), n + 1), h.dtype)
+        parts = np.searchsorted(kind, np.arange(len(self.bounds)))
+        for c in np.flatnonzero(np.diff(parts)):
+            at, members = slice(parts[c], parts[c + 1]), slice(self.bounds[c], self.bounds[c + 1])
+            words = _with_bias(w["word"][members], w["word_bias"][members])
+            inside, more, slope = _choose(words, out[:, at], wanted[at] - self.bounds[c], learn)
             scores[at] += inside
             if learn:
                 back[:, at] += more
-                to_word[c] = slope
+                to_word[members] = slope
         result = np.zeros(y.size)
         result[order] = scores
         if not learn:
@@ -211,7 +218,7 @@ class GatedModel:
         to_state = np.zeros((n, y.size), h.dtype)
         to_state[:, order] = back
         slopes = {
-            "class": to_class[:, :n].T, "class_bias": to_class[:, n], "word": to_word[..., :n], "word_bias": to_word[..., n],
+            "class": to_class[:, :n], "class_bias": to_class[:, n], "word": to_word[:, :n], "word_bias": to_word[:, n],
         }
         return result.reshape(y.shape), h, slopes | self._through_time(x, keep, held, to_state.reshape(n, *y.shape))
 
@@ -254,10 +261,11 @@ class GatedModel:
             np.clip(self.weights[name], -LIMIT / self.hidden, LIMIT / self.hidden, out=self.weights[name])
 
 
-def lanes(texts: list[np.ndarray], n_lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lays texts end to end in lanes of like length, the longest lane first.
+def windows(texts: list[np.ndarray], n_lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Lays texts end to end in lanes of like length and cuts these into windows, rows being steps.
 
-    Returns the symbols (-1 after a lane's end), the symbols before them, 0
+    A window has a column for each lane that still goes on, the longest lane
+    first. It holds the symbols (-1 after a lane's end), the symbols before them, 0
     where a text starts and else 1, and each place's text.
     """
     queue = [(0, i) for i in range(min(n_lanes, len(texts)))]
@@ -266,35 +274,33 @@ def lanes(texts: list[np.ndarray], n_lanes: int) -> tuple[np.ndarray, np.ndarray
         length, lane = heapq.heappop(queue)
         held[lane].append(i)
         heapq.heappush(queue, (length + len(texts[i]), lane))
-    order = [lane for _, lane in sorted(queue, reverse=True)]
-    shape = max(length for length, _ in queue), len(order)
-    y, x = np.full(shape, -1, np.int32), np.zeros(shape, np.int32)
-    keep, text = np.ones(shape, np.float32), np.zeros(shape, np.int32)
-    for column, lane in enumerate(order):
-        at = 0
-        for i in held[lane]:
-            end = at + len(texts[i])
-            y[at:end, column], x[at + 1 : end, column], text[at:end, column] = texts[i], texts[i][:-1], i
-            keep[at, column] = 0
-            at = end
-    return y, x, keep, text
+    queue.sort(reverse=True)
+    lengths, order = np.array([length for length, _ in queue]), [i for _, lane in queue for i in held[lane]]
+    y, sizes = np.concatenate([texts[i] for i in order]), np.array([len(texts[i]) for i in order])
+    text, new = np.repeat(np.array(order, np.int32), sizes), np.cumsum(sizes) - sizes
+    x, keep = np.concatenate([[0], y[:-1]]).astype(np.int32), np.ones(len(y), np.float32)
+    x[new], keep[new] = 0, 0
+    starts = np.cumsum(lengths) - lengths
+    for at in range(0, lengths[0], WINDOW):
+        active = np.count_nonzero(lengths > at)
+        step = np.arange(at, min(at + WINDOW, lengths[0]))[:, None]
+        inside = step < lengths[:active]
+        place = np.where(inside, starts[:active] + step, starts[:active])
+        yield np.where(inside, y[place], -1), x[place], np.where(inside, keep[place], np.float32(1)), text[place]
 
 
 def run(model: GatedModel, texts: list[np.ndarray], n_lanes: int, rate: float = 0.0) -> np.ndarray:
     """Natural log probability of each text's symbols; learns from them if ``rate`` is positive."""
-    y, x, keep, text = lanes(texts, n_lanes)
-    h, total = np.zeros((model.hidden, y.shape[1]), np.float32), np.zeros(len(texts))
-    for at in range(0, len(y), WINDOW):
-        part, active = slice(at, at + WINDOW), int((y[at] >= 0).sum())
-        wanted = y[part, :active]
-        scores, h, slopes = model.window(x[part, :active], wanted, keep[part, :active], h[:, :active], rate > 0)
-        total += np.bincount(text[part, :active].ravel(), scores.ravel(), len(texts))
+    h, total = np.zeros((model.hidden, min(n_lanes, len(texts))), np.float32), np.zeros(len(texts))
+    for y, x, keep, text in windows(texts, n_lanes):
+        scores, h, slopes = model.window(x, y, keep, h[:, : y.shape[1]], rate > 0)
+        total += np.bincount(text.ravel(), scores.ravel(), len(texts))
         if rate > 0:
-            model.update(slopes, int((wanted >= 0).sum()), rate)
+            model.update(slopes, int((y >= 0).sum()), rate)
     return total
 
 
-def _chunks(items: Iterable, size: int = 1_000_000) -> Iterator[list]:
+def _chunks(items: Iterable, size: int = CHUNK) -> Iterator[list]:
     """Lists of (symbols, ...) items with about ``size`` symbols each."""
     held, n = [], 0
     for item in items:
@@ -331,7 +337,7 @@ def encode(documents: DataFrame, learning: Column, vocabulary: Vocabulary) -> Da
             for row, (doc_id, taught, text) in enumerate(rows(batches), first):
                 symbols, places, rare = vocabulary.read(text)
                 common = places[places >= 0]
-                outside = symbols[symbols >= vocabulary.n_classed] - vocabulary.n_classed
+                outside = symbols[symbols >= vocabulary.frequent] - vocabulary.frequent
                 inside = logs[common[common >= vocabulary.frequent]].sum() - sizes[outside].sum()
                 words, known = Counter(rare), int((vocabulary.counts[common] > 0).sum())
                 yield (
@@ -356,7 +362,7 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, sample: int = 2000, hidden
     """Starts on about ``sample`` texts, then learns from every text and averages the partitions' weights."""
     model = GatedModel(vocabulary, hidden, seed)
     every = int(vocabulary.counts[0]) // sample + 1
-    chosen = encoded.where(F.pmod(F.xxhash64(F.lit(seed), "symbols"), F.lit(every)) == 0).select("symbols").toArrow()
+    chosen = encoded.where(F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(every)) == 0).select("symbols").toArrow()
     started = [_symbols(t) for t in chosen["symbols"].to_pylist()]
     size = sum(map(len, started))
     for rate in np.linspace(0.01, 0.005, min(max(START // size, 2), 8)) if size else ():

@@ -1,5 +1,6 @@
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -8,16 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.llm.recurrent_lm import (
-    CLASS,
     ENDINGS,
     GatedModel,
     Vocabulary,
     build_vocabulary,
+    class_bounds,
     count_words,
-    lanes,
     run,
     score_corpus,
     score_texts,
+    windows,
 )
 from tests.llm.rows import documents
 
@@ -62,7 +63,7 @@ def test_slopes_equal_differences():
     model = GatedModel(small_vocabulary(), hidden=3)
     model.weights = {k: w.astype(np.float64) for k, w in model.weights.items()}
     x, y = rng.integers(0, 5, (6, 4)), rng.integers(0, 5, (6, 4))
-    y[0, 0], y[3, 2], y[5, 3] = CLASS + 2, CLASS + 7, -1
+    y[0, 0], y[3, 2], y[5, 3] = 5 + 2, 5 + 7, -1
     keep, h = (rng.random((6, 4)) > 0.3).astype(float), rng.normal(size=(3, 4))
     _, _, slopes = model.window(x, y, keep, h, True)
     for name, slope in slopes.items():
@@ -83,8 +84,25 @@ def test_state_is_carried_through_lanes_and_windows():
     model = GatedModel(small_vocabulary())
     alone = [run(model, [t], 1)[0] for t in texts]
     assert run(model, texts, 3) == pytest.approx(alone, rel=1e-4)
-    y, x, keep, text = lanes(texts, 3)
-    assert (y >= 0).sum() == sum(map(len, texts)) and (keep == 0).sum() == len(texts)
+    laid = list(windows(texts, 3))
+    assert sum((y >= 0).sum() for y, *_ in laid) == sum(map(len, texts)) and sum((keep == 0).sum() for _, _, keep, _ in laid) == len(texts)
+
+
+def test_classes_grow_and_cover_all_symbols():
+    for frequent in (1, 5, 16, 17, 4096):
+        sizes = np.diff(class_bounds(frequent))
+        assert sizes.sum() == frequent + ENDINGS and sizes[-1] == ENDINGS and (sizes > 0).all()
+    assert (np.diff(sizes[:-2]) >= 0).all() and len(sizes) < 64
+
+
+def test_a_million_words_among_short_texts():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 5, n) for n in [1_000_000, *[20] * 255]]
+    shapes = [y.shape for y, *_ in windows(texts, 256)]
+    assert shapes[0] == (32, 256) and set(shapes[1:]) == {(32, 1)}
+    started = time.monotonic()
+    scores = run(GatedModel(small_vocabulary()), texts, 256)
+    assert np.isfinite(scores).all() and time.monotonic() - started < 120
 
 
 def test_probabilities_sum_to_one(spark):
@@ -98,8 +116,8 @@ def test_probabilities_sum_to_one(spark):
         place = vocabulary.places.get(word, -1)
         symbol = place if 0 <= place < 4 else vocabulary.read(word.decode())[0][0]
         p = np.exp(run(model, [np.array([symbol])], 1)[0])
-        total += p if symbol < 4 else p * (n + 1) / vocabulary.class_sizes[symbol - vocabulary.n_classed]
-    unseen = [np.exp(run(model, [np.array([vocabulary.n_classed + e])], 1)[0]) / vocabulary.class_sizes[e] for e in range(ENDINGS)]
+        total += p if symbol < 4 else p * (n + 1) / vocabulary.class_sizes[symbol - vocabulary.frequent]
+    unseen = [np.exp(run(model, [np.array([vocabulary.frequent + e])], 1)[0]) / vocabulary.class_sizes[e] for e in range(ENDINGS)]
     assert total + sum(unseen) == pytest.approx(1, abs=1e-3)
 
 
