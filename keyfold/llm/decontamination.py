@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.llm.saved import saved
+
 BLOCK_BYTES = 32 << 20
 WORD = re.compile("[0-9A-Za-z\u0080-\U0010ffff]+")
 # Bytes outside words become spaces, A-Z lower case.
@@ -84,29 +87,44 @@ def _matcher(items: DataFrame, window: int) -> Callable[[Column], Column]:
     return matched.asNondeterministic()
 
 
-def with_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _merged(lists: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(lists)))
+
+
+def with_contamination(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES, found: str = "found"
+) -> DataFrame:
     """The documents with a column ``found``: n_words, ``hits`` and the ``items`` found, sorted.
 
     ``hits`` has each document word inside a matched window with its start and
     end in the original text. Items without words match nothing; items without
     an id are matched but not listed. Null texts have no words. An empty
-    benchmark finds nothing; no documents give an empty result. A column named
-    ``found`` is replaced.
+    benchmark finds nothing; no documents give an empty result. An own column
+    with the name given as ``found`` is replaced. A benchmark of several blocks
+    takes a pass over the texts for each, so a task never holds more than one.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // block_bytes + 1
     blocks = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == b) for b in range(n_blocks)]
-    parts = [_matcher(block, window)(F.col("text")) for block in blocks]
+    text = F.col("text")
+    marked = documents.withColumn(found, _matcher(blocks[0], window)(text))
     if n_blocks == 1:
-        return documents.withColumn("found", parts[0])
-    names = [f"__found_{i}" for i in range(n_blocks)]
-    every = documents.select("*", *[p.alias(n) for p, n in zip(parts, names, strict=True)])
-    joined = F.struct(
-        F.col(names[0])["n_words"].alias("n_words"),
-        *[F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(n)[f] for n in names])))).alias(f) for f in ("hits", "items")],
+        return marked
+    same = [F.xxhash64(text).alias("__of"), F.xxhash64(F.lit(5), text).alias("__check")]
+    passes = [
+        saved(documents.select(*same, _matcher(block, window)(text).alias("__more")).where(F.size("__more.hits") > 0), "passages")
+        for block in blocks[1:]
+    ]
+    more = reduce(DataFrame.union, passes).groupBy("__of", "__check").agg(
+        _merged(F.collect_set("__more.hits")).alias("__hits"), _merged(F.collect_set("__more.items")).alias("__items")
     )
-    return every.withColumn("found", joined).drop(*names)
+    joined = marked.join(more, (F.xxhash64(text) == F.col("__of")) & (F.xxhash64(F.lit(5), text) == F.col("__check")), "left")
+    own = F.col(found)
+    every = F.struct(own["n_words"].alias("n_words"), *[
+        F.when(F.col(f"__{f}").isNull(), own[f]).otherwise(_merged(F.array(own[f], F.col(f"__{f}")))).alias(f) for f in ("hits", "items")
+    ])
+    return joined.withColumn(found, every).drop("__of", "__check", "__hits", "__items")
 
 
 def check_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

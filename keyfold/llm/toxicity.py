@@ -95,6 +95,7 @@ def fit_toxicity(
     """Fits on at most ``sample`` labelled texts, drawn by a hash of doc_id.
 
     Only the ``toxic`` label and the text are used. Texts that repeat count once.
+    Without documents or labels the model gives every text the same score.
     """
     drawn = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("of"), "toxic")
     drawn = drawn.orderBy(F.xxhash64(F.lit(seed), "of"), "of").limit(sample)
@@ -104,7 +105,7 @@ def fit_toxicity(
         return pa.array([terms(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     # At most `sample` ids and labels: small enough to broadcast, so texts stay where they are.
-    learned = documents.join(F.broadcast(drawn), F.col("doc_id") == F.col("of")).select("text", "toxic")
+    learned = documents.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("of")).select("text", "toxic")
     table = learned.select(F.xxhash64("text").alias("version"), "toxic", hashed("text").alias("terms")).toArrow()
     _, rows = np.unique(table["version"].to_numpy(), return_index=True)
     table = table.take(pa.array(rows))
