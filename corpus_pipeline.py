@@ -2,6 +2,12 @@
 
 Each stage takes the documents that the one before it kept and is written
 before the next reads them, so a failure costs one stage at most.
+
+Documents need the columns doc_id, text and source; any others are carried along
+as they are. A null text counts as an empty one and a null source as a source.
+Rows that repeat are near duplicates of each other, so one stays; rows without an
+id, or that share one, are told apart by their texts. An empty table passes
+through all stages and gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = decontamination.with_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("found.hits") == 0).select(docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = decontamination.with_contamination(docs, benchmark, found="__found")
+    return found.where(F.size("__found.hits") == 0).drop("__found")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
