@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from keyfold.llm.saved import saved
 from tests.llm.rows import documents
 
 
@@ -33,6 +36,18 @@ def test_different_texts_stay_without_ids_of_their_own(spark, medium):
     assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(map(str, want))
 
 
+def test_other_columns_are_carried_along(spark, medium):
+    names = ["toxic", "of", "found", "row", "label", "fingerprint", "entry", "key", "size", "first"]
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(f"{n} of "), F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))).alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = saved(stage(spark, docs, medium), "stage")
+        assert docs.columns[-len(names):] == names, name
+    rows = docs.collect()
+    assert len(rows) > 500 and all(r[n] == f"{n} of {r['doc_id']}" for r in rows for n in names)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, medium).count() == len(rows)
+
+
 def test_no_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
