@@ -41,25 +41,38 @@ ENCODINGS = {
 P_BINS = 20
 # Tokens that a class needs to set its threshold by itself.
 ENOUGH = 200
+SLICE = 256
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as (start, end, value), in code points, end exclusive."""
-    pairs = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
-    )
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+    """Leftmost non-overlapping matches as (start, end, value), in code points, end exclusive.
 
-    def step(state: Column, pair: Column) -> Column:
+    The matches are placed slice by slice, each going on where the last one
+    ended, so that a text with very many is not copied once for each.
+    """
+    pairs = F.filter(F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
+    ), lambda p: p["value"].isNotNull())
+    # As the only element of an array, the pairs are computed once for all slices.
+    slices = F.flatten(F.transform(F.array(pairs), lambda all_pairs: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_pairs) - 1) / SLICE).cast("int")),
+        lambda i: F.slice(all_pairs, i * SLICE + 1, F.lit(SLICE)))))
+    none = F.array().cast(SPAN)
+
+    def place(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    with_match = F.filter(pairs, lambda p: p["value"].isNotNull())
-    found = F.aggregate(with_match, empty, step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+    def place_slice(done: Column, part: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found"))
+        return F.concat(done, F.array(F.aggregate(part, begin, place)))
+
+    start = F.array(F.struct(F.lit(0).alias("at"), none.alias("found")))
+    found = F.aggregate(slices, start, place_slice, lambda done: F.flatten(F.transform(done, lambda s: s["found"])))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _normal_cdf(z: Column) -> Column:
@@ -175,13 +188,10 @@ def scan_secrets(documents: DataFrame, min_length: int = 20, max_false_share: fl
     texts have no spans; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))
-    assign = F.filter(
-        F.transform(matches(text, ASSIGN), lambda m, i: F.struct(
-            m["start"].alias("start"), m["end"].alias("end"),
-            F.when(F.char_length(F.get(values, i)) >= 6, m["value"]).alias("value"),
-        )),
-        lambda m: m["value"].isNotNull(),
+    secrets = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)).alias("secret")
+    assign = F.transform(
+        F.filter(F.arrays_zip(matches(text, ASSIGN).alias("span"), secrets), lambda m: F.char_length(m["secret"]) >= 6),
+        lambda m: m["span"],
     )
     candidates = F.filter(
         matches(text, CANDIDATE),
@@ -196,8 +206,9 @@ def scan_secrets(documents: DataFrame, min_length: int = 20, max_false_share: fl
     )
 
     def known(span: Column) -> Column:
-        kinds = F.concat("assign", "access", "hex")
-        return F.exists(kinds, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+        # Access keys and hex strings never reach beyond a token, so the token itself tells whether it holds one.
+        inside = span["value"].rlike(ACCESS) | span["value"].rlike(HEX)
+        return inside | F.exists("assign", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
 
     def tested(span: Column) -> Column:
         encoding = infer_encoding(span["value"])

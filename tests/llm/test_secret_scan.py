@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -81,3 +82,14 @@ def test_a_higher_p_value_is_never_refused():
         passed = [at >= least_bins(others | {(3, 9): others[3, 9] + (np.arange(P_BINS) == at)}, 0.1)[3, 9] for at in range(P_BINS)]
         assert passed == sorted(passed) and all(passed[P_BINS // 2 :])
         assert size or passed == [False] + [True] * (P_BINS - 1)
+
+
+def test_a_text_with_very_many_hashes(spark):
+    """The hashes are made up for the test."""
+    digests = [hashlib.md5(str(i).encode()).hexdigest() for i in range(20_000)]
+    text = "é " + " ".join(digests)
+    started = time.monotonic()
+    row = scan_secrets(documents(spark, [text, "short"])).where("doc_id = 0").first()
+    assert time.monotonic() - started < 120
+    assert [(s["start"], s["end"]) for s in row["hex"]] == [(2 + 33 * i, 34 + 33 * i) for i in range(len(digests))]
+    assert not row["random"] and not row["assign"]
