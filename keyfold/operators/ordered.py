@@ -154,3 +154,46 @@ def with_previous(df: DataFrame, group: list[str], order: list[str], values: lis
     rows = df.withColumn("_copy", F.coalesce(F.lag(position).over(inside) == position, F.lit(False))).where(~F.col("_copy"))
     joined = rows.withColumn("_lag", F.lag("_values").over(inside)).join(carried, on=[*group, "_blk"])
     return joined.withColumn(out, F.coalesce("_lag", "_carried")).drop("_blk", "_values", "_copy", "_lag", "_carried")
+
+
+def with_latest_as_of(queries: DataFrame, events: DataFrame, on: str, time: str, ties: list[str], value: str, block: Column) -> DataFrame:
+    """Adds ``value`` of the latest event of the same ``on`` that is no later than the query; null where there is none.
+
+    Both have the columns ``on`` and ``time``; among events of one time the
+    greatest by ``ties`` counts. ``block`` is a function of ``time`` that never
+    decreases with it. Events meet queries within one block; what was latest
+    before it is carried in, so a value of ``on`` that most rows share is spread
+    over its blocks. Both inputs are read twice, so pass written tables.
+    """
+    latest = F.struct(time, *ties, value)
+    rows = events.select(on, time, latest.alias("_event")).unionByName(
+        queries.withColumn("_query", F.lit(True)), allowMissingColumns=True).withColumn("_blk", block)
+    blocks = rows.groupBy(on, "_blk").agg(F.max("_event").alias("_top"))
+    before = Window.partitionBy(on).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(on, "_blk", F.max("_top").over(before).alias("_carried"))
+    until = Window.partitionBy(on, "_blk").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("_found", F.max("_event").over(until)).where("_query").join(carried, [on, "_blk"])
+    return found.select(*queries.columns, F.coalesce("_found", "_carried")[value].alias(value))
+
+
+def trailing_sums(df: DataFrame, group: list[str], time: str, length: int, sums: dict[str, Column], blocks: int = 60) -> DataFrame:
+    """Adds sums over the rows of the group in the ``length`` time units up to each row, its own time included.
+
+    ``time`` is a whole number and ``length`` a multiple of ``blocks``. A span
+    covers ``blocks`` - 1 whole blocks, taken from their totals, and parts of
+    its first and last one, whose rows are brought together. A group that holds
+    most of the rows is thus spread over its blocks. ``df`` is read twice, so
+    pass a written table.
+    """
+    size = length // blocks
+    rows = df.select("*", F.floor(F.col(time) / F.lit(size)).cast("long").alias("_blk"), *[c.alias(f"_{n}") for n, c in sums.items()])
+    totals = rows.groupBy(*group, "_blk").agg(*[F.sum(f"_{n}").alias(f"_{n}") for n in sums])
+    whole = Window.partitionBy(*group).orderBy("_blk").rangeBetween(1 - blocks, -1)
+    between = totals.select(*group, "_blk", *[F.coalesce(F.sum(f"_{n}").over(whole), F.lit(0)).alias(f"_whole_{n}") for n in sums])
+    ends = F.array(F.struct(F.lit(True).alias("own"), F.col("_blk").alias("blk")),
+                   F.struct(F.lit(False).alias("own"), (F.col("_blk") + blocks).alias("blk")))
+    met = rows.withColumn("_end", F.explode(ends)).drop("_blk").withColumn("_blk", F.col("_end.blk"))
+    span = Window.partitionBy(*group, "_blk").orderBy(time).rangeBetween(1 - length, 0)
+    met = met.select("*", *[F.sum(f"_{n}").over(span).alias(f"_part_{n}") for n in sums]).where("_end.own")
+    return met.join(between, [*group, "_blk"]).select(
+        *df.columns, *[(F.col(f"_part_{n}") + F.col(f"_whole_{n}")).alias(n) for n in sums])

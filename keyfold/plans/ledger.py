@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.operators.routing import cents, dollars
-from keyfold.plans.mixed_log import decoded_type
+from keyfold.operators.ordered import trailing_sums
+from keyfold.operators.routing import DEFAULT_THRESHOLD, cents, dollars
+from keyfold.plans.mixed_log import decoded_type, routed_transactions
+from keyfold.session import workspace
+
+HOUR = 3_600_000_000
 
 
 def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +30,21 @@ def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(sends, F.col("cents")).otherwise(none)).alias("sent_cents"),
         F.sum(F.when(~sends, F.col("cents")).otherwise(none)).alias("received_cents"))
     return sums.withColumn("net_cents", F.col("received_cents") - F.col("sent_cents"))
+
+
+def split_payments(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Payments too small for the router that exceed its limit together with others of the hour before.
+
+    Looks at what the router drops. Payments between the same two people belong
+    together if less than an hour lies between their create times; the order in
+    which they reached the log plays no part.
+    """
+    path = f"{workspace(spark, 'split_payments')}/small"
+    amount = dollars().cast("long") * 100 + cents()
+    routed_transactions(spark, data_dir, threshold).where(F.col("outcome") == "dropped").select(
+        "partition", "offset", F.col("transaction.from").alias("sender"), F.col("transaction.to").alias("receiver"),
+        amount.alias("amount_cents"), F.unix_micros("timestamp").alias("created"),
+    ).write.parquet(path)
+    sums = {"window_payments": F.lit(1).cast("long"), "window_cents": F.col("amount_cents")}
+    totals = trailing_sums(spark.read.parquet(path), ["sender", "receiver"], "created", HOUR, sums)
+    return totals.where(F.col("window_cents") >= (threshold + 1) * 100).drop("created")

@@ -188,11 +188,15 @@ def display_routed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("topic", "partition", "offset", "actual_type", "status", "line")
 
 
+def routed_transactions(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The records of branch transactions with the router's decision; no others are searched for copies."""
+    log = mixed_records(spark, data_dir, dedupe=False).where(branch_of(key_text("key")) == TRANSACTIONS)
+    return route(distinct_records(log), read_registry(spark, data_dir), threshold)
+
+
 def large_transactions_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the transactions topic per sender ('?' when the sender is empty)."""
-    log = mixed_records(spark, data_dir, dedupe=False).where(branch_of(key_text("key")) == TRANSACTIONS)
-    routed = route(distinct_records(log), read_registry(spark, data_dir))
-    tx = routed.where(F.col("outcome") == TRANSACTIONS)
+    tx = routed_transactions(spark, data_dir).where(F.col("outcome") == TRANSACTIONS)
     sender = F.col("transaction.from")
     sender = F.when(F.coalesce(F.char_length(sender), F.lit(0)) > 0, sender).otherwise(F.lit("?"))
     return tx.groupBy(sender.alias("sender")).agg(

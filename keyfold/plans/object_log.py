@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -170,12 +170,13 @@ def run_enabled_status(spark: SparkSession, data_dir: str) -> str:
 
     Copies are dropped after decoding, on the narrow columns that are written,
     so each accepted change is published once and each reject is set aside once.
+    The records passing each stage are counted during that write.
     """
     out = workspace(spark, "enabled_status")
     dec = decoded_objects(spark, data_dir, dedupe=False)
     accepted = F.col("key").isNotNull() & (F.col("is_delete") | F.col("reject_reason").isNull())
     sink = F.when(F.col("reject_reason").isNotNull(), F.lit("quarantine")).when(accepted, F.lit("Output"))
-    dec = dec.withColumn("sink", sink).where(F.col("sink").isNotNull())
+    dec = dec.withColumn("sink", sink)
     publish = (F.col("sink") == "Output") & ~F.col("is_delete")
     published = wire.null_unless(
         publish, frames.frame(ENABLED_SCHEMA_ID, wire.enabled_object(F.col("key_text"), F.col("enabled")))
@@ -185,7 +186,18 @@ def run_enabled_status(spark: SparkSession, data_dir: str) -> str:
         "sink", "key", value.alias("value"),
         "partition", "offset", "timestamp", F.col("key_text"), "is_delete", *tables.OBJECT_FIELDS, "reject_reason",
     ).distinct()
-    rows.write.partitionBy("sink").parquet(f"{out}/log")
+    taps, no_key, is_change = Observation("enabled_status_stages"), F.col("key").isNull(), F.col("sink") == "Output"
+    rows.observe(
+        taps,
+        F.count("*").alias("input"),
+        F.count_if(no_key).alias("null_key"),
+        F.count_if(~no_key & F.col("reject_reason").isNotNull()).alias("quarantined"),
+        F.count_if(is_change).alias("table_record"),
+        # An update that leaves the derived table as it is gets published too.
+        F.count_if(is_change).alias("enabled_record"),
+        F.count_if(is_change & F.col("is_delete")).alias("deletes"),
+    ).where(F.col("sink").isNotNull()).write.partitionBy("sink").parquet(f"{out}/log")
+    spark.createDataFrame(list(taps.get.items()), "stage string, records long").coalesce(1).write.parquet(f"{out}/counts")
     log = spark.read.schema(rows.schema).parquet(f"{out}/log").where(F.col("sink") == "Output")
     change_rows = log.select("partition", "offset", "timestamp", F.col("key_text").alias("key"), "is_delete",
                              *tables.OBJECT_FIELDS)
@@ -208,6 +220,11 @@ def enabled_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, out, ENABLED_STORE).select("key", "name", "enabled")
 
 
+def enabled_status_taps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records counted at each stage of the enabled-status job while it writes its outputs."""
+    return spark.read.parquet(f"{run_enabled_status(spark, data_dir)}/counts")
+
+
 def scan_stores(spark: SparkSession, out: str) -> DataFrame:
     t = read_store(spark, out, TABLE_STORE).select(
         F.lit(TABLE_STORE).alias("store"), "key", "name", "val1", "val2", "enabled"

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from keyfold.plans import log_health, object_log, object_table, producer_runs, producers, purchases, readers
+from keyfold.plans import log_health, object_log, object_table, producer_runs, producers, purchases, readers, timeline
 
 TABLES = ["object_updates", "mixed_input", "purchase_events", "schema_registry", "consumer_offsets"]
 
@@ -28,6 +28,7 @@ CASES = {
     "producer_runs": (producer_runs.producer_runs, producer_runs.PRODUCER_RUNS_SQL),
     "compact_log": (object_log.compact_log, object_log.COMPACTED_LOG_SQL),
     "append_log": (producers.append_log, producers.APPENDED_PURCHASES_SQL),
+    "replay_timeline": (timeline.replay_timeline, timeline.TIMELINE_SQL),
 }
 
 
