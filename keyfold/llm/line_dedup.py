@@ -8,7 +8,7 @@ order. The result is a run-length coded keep bitmap per document, not text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.saved import saved
@@ -55,17 +55,25 @@ def dropped_lines(documents: DataFrame, min_length: int = 40, min_documents: int
         hashes.repartitionByRange("hash", "check", "doc_id", "version")
         .sortWithinPartitions("hash", "check", "doc_id", "version", "at")
         .groupBy("hash", "check", "doc_id", "version")
-        .agg(F.collect_set("at").alias("places")),
+        .agg(F.collect_set("at").alias("places"))
+        .withColumn("range", F.spark_partition_id()),
         "line-occurrences",
     )
-    shared = (
-        occurrences.groupBy("hash", "check")
-        .agg(F.count("*").alias("rows"), F.max("doc_id").alias("last"))
-        .where(F.col("rows") >= min_documents)
+    # Ranges are about equal, so a line that most documents share fills several of them. Its counts
+    # are put together over their borders: only the first and last line of a range can go beyond it.
+    key = F.struct("hash", "check")
+    borders = occurrences.groupBy("range").agg(F.array(F.min(key), F.max(key)).alias("keys"))
+    borders = borders.select(F.explode("keys").alias("key")).select("key.*").distinct()
+    beyond = occurrences.join(F.broadcast(borders), ["hash", "check"]).groupBy("hash", "check").agg(
+        F.count("*").alias("all_rows"), F.max("doc_id").alias("all_last")
     )
+    within = Window.partitionBy("range", "hash", "check")
+    counted = occurrences.select("*", F.count("*").over(within).alias("rows"), F.max("doc_id").over(within).alias("last"))
+    counted = counted.join(F.broadcast(beyond), ["hash", "check"], "left")
+    last = F.when(F.col("all_rows").isNull(), F.col("last")).otherwise(F.col("all_last"))
     return (
-        occurrences.join(shared, ["hash", "check"])
-        .where(~F.col("doc_id").eqNullSafe(F.col("last")))
+        counted.where(F.coalesce("all_rows", "rows") >= min_documents)
+        .where(~F.col("doc_id").eqNullSafe(last))
         .groupBy("doc_id", "version")
         .agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("dropped"))
     )

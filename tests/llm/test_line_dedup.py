@@ -64,3 +64,14 @@ def test_repeated_rows_share_their_fate(spark, copies):
     df = documents(spark, [(1, line + "\na"), (2, line)] + [(1, line + "\na")] * copies)
     got = sorted((r["doc_id"], r["n_dropped"]) for r in dedup_lines(df, min_documents=2).collect())
     assert got == [(1, 1)] * (copies + 1) + [(2, 0)]
+
+
+def test_a_line_shared_by_most_documents_fills_several_ranges(spark):
+    lines = ["a line found in nearly all documents of the corpus", *(f"a line that few documents share, number {i}" for i in range(30))]
+    rows = [(i, "\n".join([lines[0]] * (i % 9 > 0) + [lines[1 + i % 30]] + [lines[1 + i * 7 % 30]])) for i in range(300)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted((r["doc_id"], r["n_lines"], r["n_dropped"]) for r in dedup_lines(documents(spark, rows)).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [r[:3] for r in expected(rows)]
