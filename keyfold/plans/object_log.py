@@ -331,8 +331,12 @@ def enabled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changes_before(c: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records below a reader group's stored position; partitions without one contribute nothing."""
-    return c.join(positions, on="partition").where(F.col("offset") < F.col("next_offset")).drop("next_offset")
+    """Records below a reader group's stored position; partitions without one contribute nothing.
+
+    The positions go to the records: joined by a shuffle, all records of a log
+    partition would meet in one task.
+    """
+    return c.join(broadcast_if_small(positions), on="partition").where(F.col("offset") < F.col("next_offset")).drop("next_offset")
 
 
 def table_as_of(spark: SparkSession, data_dir: str, group_id: str = "object-catchup") -> DataFrame:

@@ -118,8 +118,9 @@ def refresh_table(
     if table_dir is None:
         table_dir = f"{out}/table"
         ends = log.groupBy("partition").agg((F.max("offset") + 1).alias("log_end"))
-        made_at = ends.join(group_positions(stored, group_id, OBJECT_TOPIC), "partition").select(
-            "partition", F.least("next_offset", "log_end").alias("next_offset"))
+        ends.join(group_positions(stored, group_id, OBJECT_TOPIC), "partition").select(
+            "partition", F.least("next_offset", "log_end").alias("next_offset")).write.parquet(f"{out}/made_at")
+        made_at = spark.read.parquet(f"{out}/made_at")
         take_snapshot(spark, log, registry, made_at, table_dir)
     reached = refresh_snapshot(spark, log, registry, table_dir).select(
         F.lit(group_id).alias("group_id"), F.lit(OBJECT_TOPIC).alias("topic"), "partition", "next_offset")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keyfold.operators import tables
 from keyfold.operators.snapshots import newest_snapshot, publish_snapshot
 from keyfold.plans import object_history, object_table
+from keyfold.plans.object_log import changes_before
 from keyfold.session import workspace
 from keyfold.sources.logs import read_log_table
 from keyfold.sources.side_tables import read_registry
@@ -70,6 +71,19 @@ def test_refresh_continues_the_table_of_the_last_run(spark, small):
     assert rows(object_table.scan_object_table(spark, log.limit(0), registry, table_dir)) == latest(small)
 
 
+def test_records_below_positions_stay_where_they_are(spark, small):
+    log = read_log_table(spark, small, "object_updates")
+    ends = log.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        below = changes_before(log, ends)
+        assert "SortMergeJoin" not in below._jdf.queryExecution().executedPlan().toString()
+        assert below.count() == log.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_unfinished_snapshots_are_not_seen(spark):
     folder = workspace(spark, "snapshots")
     assert newest_snapshot(spark, folder) is None
