@@ -52,6 +52,12 @@ def _scalars(df: DataFrame, *exprs) -> tuple:
     return tuple(df.agg(*exprs).first())
 
 
+def records_and_partitions(log: DataFrame) -> tuple[int, list[int]]:
+    """How many distinct records a log holds, and its partitions."""
+    counts = log.groupBy("partition").agg(F.count_distinct("offset").alias("n")).collect()
+    return sum(r["n"] for r in counts), sorted(r["partition"] for r in counts)
+
+
 def partition_ends(log: DataFrame) -> DataFrame:
     """(partition, end): the largest offset present per partition."""
     return broadcast_if_small(log.groupBy("partition").agg(F.max("offset").alias("end")))
@@ -105,11 +111,9 @@ def synthesize_log(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 def produce_object_updates(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Seeded TestObject updates appended to the object log, keys colliding over k objects."""
     log = read_log_table(spark, data_dir, "object_updates")
-    n, k, parts = _scalars(
-        log, F.count_distinct("partition", "offset"), F.count_distinct("key"),
-        F.sort_array(F.collect_set("partition")),
-    )
-    upd = object_updates(spark, seed, int(n), max(int(k), 1))
+    n, parts = records_and_partitions(log)
+    (k,) = _scalars(log, F.count_distinct("key"))
+    upd = object_updates(spark, seed, n, max(int(k), 1))
     upd = upd.withColumn("partition", key_partition(F.col("key").cast("binary"), parts))
     placed = assign_offsets(upd, partition_ends(log))
     body = wire.test_object(F.col("name"), F.col("val1"), F.col("val2"), F.col("enabled"))
@@ -130,26 +134,32 @@ def numbered_texts(texts: DataFrame, col: str, buckets: int = 1024) -> DataFrame
 
 
 def produce_purchases(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Seeded purchases (a user and an item each) drawn from the log's own users and items."""
+    """Seeded purchases (a user and an item each) drawn from the log's own users and items.
+
+    Purchases are placed in the log by the numbers of their user and item, and
+    get the texts last. Those of one item are written next to each other, so
+    that a long text drawn many times takes up little more than one copy.
+    """
     log = read_log_table(spark, data_dir, "purchase_events")
     users = numbered_texts(log.where(F.col("key").isNotNull()).select(key_text("key").alias("user")), "user")
     items = numbered_texts(log.where(F.col("value").isNotNull()).select(value_text("value").alias("item")), "item")
-    n, parts = _scalars(log, F.count_distinct("partition", "offset"), F.sort_array(F.collect_set("partition")))
+    n, parts = records_and_partitions(log)
+    out = workspace(spark, "produce_purchases")
+    users.select(F.col("ordinal").alias("u"), F.col("user").alias("key"),
+                 key_partition(F.col("user").cast("binary"), parts).alias("partition")).write.parquet(f"{out}/users")
+    items.select(F.col("ordinal").alias("i"), F.col("item").alias("value")).write.parquet(f"{out}/items")
+    users, items = spark.read.parquet(f"{out}/users"), spark.read.parquet(f"{out}/items")
     n_users = users.count()
     n_items = items.count()
-    base = _range(spark, int(n)).select(
+    base = _range(spark, n).select(
         "seq",
         uniform(seed, "user", F.col("seq"), n_users).alias("u"),
         uniform(seed, "item", F.col("seq"), n_items).alias("i"),
     )
-    rows = base.join(users.withColumnRenamed("ordinal", "u"), on="u").join(
-        items.withColumnRenamed("ordinal", "i"), on="i"
-    )
-    rows = rows.select("seq", F.col("user").alias("key"), F.col("item").alias("value"))
-    rows = rows.withColumn("partition", key_partition(F.col("key").cast("binary"), parts))
-    placed = assign_offsets(rows, partition_ends(log))
-    out = workspace(spark, "produce_purchases")
-    placed.write.parquet(f"{out}/produced")
+    placed = assign_offsets(base.join(users.select("u", "partition"), "u"), partition_ends(log))
+    # A merge join leaves the rows in the order of their items.
+    rows = placed.join(users.select("u", "key"), "u").join(items.hint("merge"), "i")
+    rows.select("seq", "key", "value", "partition", "offset").write.parquet(f"{out}/produced")
     back = spark.read.parquet(f"{out}/produced")
     append_to_log(
         back.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),

@@ -1,5 +1,8 @@
 """Producers and log rewrites: determinism, placement and offset laws, and payload round trips."""
 
+import os
+import random
+
 from pyspark.sql import functions as F
 
 from keyfold.operators.decode import decode_mixed_records, decode_objects
@@ -69,6 +72,28 @@ def test_produce_purchases_draws_from_the_log(spark, small):
     assert sorted(r.seq for r in out) == list(range(len(out)))
 
 
+def test_long_item_texts_drawn_many_times_take_little_space(spark, tmp_path):
+    # Made-up purchases: 200 items with random texts of 20,000 letters, each bought once by 4,000 users.
+    rng = random.Random(5)
+    items = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20_000)) for _ in range(200)]
+    rows = [(i, items[i] if i < 200 else "tea") for i in range(4_000)]
+    spark.createDataFrame(rows, "offset long, value string").select(
+        F.concat(F.lit("user-"), F.col("offset").cast("string")).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("purchase-events").alias("topic"), F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"),
+    ).write.parquet(f"{tmp_path}/in/purchase_events.parquet")
+    out = producers.produce_purchases(spark, f"{tmp_path}/in")
+    files = [f.removeprefix("file://") for f in out.inputFiles()]
+    drawn = out.select(F.sum(F.length("value"))).first()[0]
+    assert out.count() == 4_000 and drawn > 60_000_000
+    assert sum(os.path.getsize(f) for f in files) < drawn / 5
+
+
+def test_numbers_of_records_count_copies_once(spark, small):
+    log = brute.load(small, "mixed_input")
+    n, parts = producers.records_and_partitions(producers.read_log_table(spark, small, "mixed_input"))
+    assert n == len(brute.distinct(log)) and parts == sorted({r["partition"] for r in log})
+
+
 def test_repartition_log_laws(spark, small):
     rows = producers.repartition_log(spark, small).collect()
     assert len(rows) == len(brute.distinct(brute.load(small, "mixed_input")))
