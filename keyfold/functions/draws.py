@@ -11,13 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def draw(seed: int, field: str, idx: Column) -> Column:
+def draw(seed: int, field: str | Column, idx: Column) -> Column:
     """A 60-bit non-negative integer from MD5 of 'seed:field:idx'."""
-    text = F.concat(F.lit(f"{seed}:{field}:"), idx.cast("string"))
+    name = F.lit(field) if isinstance(field, str) else field
+    text = F.concat(F.lit(f"{seed}:"), name, F.lit(":"), idx.cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
-def uniform(seed: int, field: str, idx: Column, n: int | Column) -> Column:
+def uniform(seed: int, field: str | Column, idx: Column, n: int | Column) -> Column:
     """An integer drawn uniformly from 0..n-1."""
     size = F.lit(n) if isinstance(n, int) else n
     return F.pmod(draw(seed, field, idx), size.cast("bigint"))
@@ -30,6 +31,14 @@ def pick(seed: int, field: str, idx: Column, pool: list[str]) -> Column:
 
 
 def made_up_word(seed: int, field: str, idx: Column, syllables: int) -> Column:
-    """A word of so many syllables, each a drawn consonant and vowel, that could be a name."""
+    """A word of so many syllables, each a drawn consonant and vowel, that could be a name.
+
+    The letters are drawn by one expression applied to each of them: written out
+    letter by letter, a record of several words becomes more generated code than
+    the JVM compiles, and is interpreted at a fraction of the speed.
+    """
     letters = [(f"{field}:{kind}{i}", pool) for i in range(syllables) for kind, pool in (("c", "bdfgklmnprstvz"), ("v", "aeiou"))]
-    return F.concat(*[pick(seed, name, idx, list(pool)) for name, pool in letters])
+    drawn = F.transform(
+        F.array(*[F.struct(F.lit(name).alias("name"), F.lit(pool).alias("pool")) for name, pool in letters]),
+        lambda x: F.substring(x["pool"], (uniform(seed, x["name"], idx, F.length(x["pool"])) + 1).cast("int"), F.lit(1)))
+    return F.array_join(drawn, "")

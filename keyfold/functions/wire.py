@@ -3,9 +3,11 @@
 Writing the wire format needs no parser: a varint is the value's 7-bit groups
 (low first) with a continuation bit, a string is its UTF-8 length as a varint
 followed by the bytes, and fields at their default value are omitted. Built
-from shifts, masks and ``concat``, encoding stays inside whole-stage codegen
-instead of passing rows through Python. Inputs are referenced several times,
-so apply these to plain columns rather than to large computed expressions.
+from shifts, masks and ``concat``, encoding stays in the JVM instead of passing
+rows through Python. A varint is one expression applied to each of its groups:
+written out group by group, a message of a few fields becomes more generated
+code than the JVM compiles. Inputs are referenced several times, so apply these
+to plain columns rather than to large computed expressions.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VARINT, LENGTH_DELIMITED = 0, 2
+EVERY_BYTE = bytearray(range(256))
 
 
 def _empty() -> Column:
@@ -40,18 +43,25 @@ def varint(value: Column, max_bytes: int = 10) -> Column:
     """Varint bytes of a bigint read as unsigned 64-bit (so a negative int32 takes ten bytes).
 
     ``max_bytes`` may be lowered for values known to be small, such as byte
-    lengths (five bytes cover any int), which keeps the expression short.
+    lengths (five bytes cover any int), which leaves fewer groups to look at.
     """
-    v = value.cast("bigint")
-    groups = [F.shiftrightunsigned(v, 7 * i) for i in range(max_bytes)]
-    count = F.lit(1)
-    parts = []
-    for i, g in enumerate(groups):
-        more = (groups[i + 1] != 0) if i + 1 < max_bytes else F.lit(False)
-        if i + 1 < max_bytes:
-            count = count + more.cast("int")
-        parts.append(F.lpad(F.hex(g.bitwiseAND(F.lit(0x7F)).bitwiseOR(more.cast("int") * F.lit(0x80))), 2, "0"))
-    return F.unhex(F.substring(F.concat(*parts), F.lit(1), count * 2))
+    shifts = F.array(*[F.lit(7 * i) for i in range(max_bytes)])
+
+    def rest(v: Column, shift: Column) -> Column:
+        return F.call_function("shiftrightunsigned", v, shift)
+
+    def with_group(v: Column, done: Column, shift: Column) -> Column:
+        group = rest(v, shift)
+        more = (F.shiftrightunsigned(group, 7) != 0).cast("int") * F.lit(0x80)
+        byte = group.bitwiseAND(F.lit(0x7F)).bitwiseOR(more).cast("int")
+        return F.concat(done, F.substring(F.lit(EVERY_BYTE), byte + 1, F.lit(1)))
+
+    def encoded(v: Column) -> Column:
+        used = F.filter(shifts, lambda shift: (shift == 0) | (rest(v, shift) != 0))
+        return F.aggregate(used, _empty(), lambda done, shift: with_group(v, done, shift))
+
+    # An array of one value, so that the value is computed once and not at each use.
+    return F.transform(F.array(value.cast("bigint")), encoded)[0]
 
 
 def tag(number: int, wire_type: int) -> Column:

@@ -169,16 +169,22 @@ def produce_purchases(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     return back.select("seq", "key", "value", "partition", "offset")
 
 
-def mixed_records(spark: SparkSession, seed: int, n: int) -> DataFrame:
-    """n seeded Person or Transaction records keyed 'ID_'/'Tr_' + a zero-padded counter.
+def mixed_keys(spark: SparkSession, seed: int, n: int) -> DataFrame:
+    """The keys of n seeded records: 'ID_' for a Person or 'Tr_' for a Transaction + a zero-padded counter."""
+    s = F.col("seq")
+    is_person = uniform(seed, "type", s, 2) == 0
+    return _range(spark, n).select(
+        "seq", F.concat(F.when(is_person, F.lit("ID_")).otherwise(F.lit("Tr_")), F.format_string("%05d", s)).alias("key"))
+
 
-    The records are returned as structs; ``with_mixed_value`` frames them. Framing
-    is applied after a shuffle, to plain columns, so the seeded draws are not
-    inlined into every field of the encoder.
+def with_mixed_record(keys: DataFrame, seed: int) -> DataFrame:
+    """Adds the seeded Person or Transaction of each key as a struct; ``with_mixed_value`` frames it.
+
+    Records depend only on their number, so they are drawn once the keys have
+    their place in the log and are never shuffled.
     """
-    base = _range(spark, n)
     s = F.col("seq")
-    is_person = uniform(seed, "type", s, 2) == 0
+    is_person = F.col("key").startswith("ID_")
 
     def name(field: str, syllables: int = 2) -> Column:
         return F.initcap(made_up_word(seed, field, s, syllables))
@@ -198,9 +204,8 @@ def mixed_records(spark: SparkSession, seed: int, n: int) -> DataFrame:
         ).alias("amount"),
         made_up_word(seed, "description", s, 4).alias("description"),
     )
-    return base.select(
-        "seq", is_person.alias("is_person"),
-        F.concat(F.when(is_person, F.lit("ID_")).otherwise(F.lit("Tr_")), F.format_string("%05d", s)).alias("key"),
+    return keys.select(
+        "*", is_person.alias("is_person"),
         F.when(is_person, person).alias("person"),
         F.when(~is_person, transaction).alias("transaction"),
     )
@@ -228,12 +233,11 @@ def with_mixed_value(records: DataFrame) -> DataFrame:
 def produce_mixed_records(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Seeded Person and Transaction frames appended to the mixed log after each partition's end."""
     log = read_log_table(spark, data_dir, "mixed_input")
-    n, parts = _scalars(log, F.count_distinct("partition", "offset"), F.sort_array(F.collect_set("partition")))
-    rows = mixed_records(spark, seed, int(n))
-    rows = rows.withColumn("partition", key_partition(F.col("key").cast("binary"), parts))
-    placed = with_mixed_value(assign_offsets(rows, partition_ends(log)))
+    n, parts = records_and_partitions(log)
+    keys = mixed_keys(spark, seed, n).withColumn("partition", key_partition(F.col("key").cast("binary"), parts))
+    placed = with_mixed_value(with_mixed_record(assign_offsets(keys, partition_ends(log)), seed))
     out = workspace(spark, "produce_mixed_records")
-    placed.write.parquet(f"{out}/produced")
+    placed.select("seq", "key", "value", "partition", "offset").write.parquet(f"{out}/produced")
     back = spark.read.parquet(f"{out}/produced")
     append_to_log(back.withColumn("key", F.col("key").cast("binary")), "mixed-input", f"{out}/mixed_input")
     return back.select("seq", "key", "value", "partition", "offset")

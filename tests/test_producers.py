@@ -62,6 +62,15 @@ def test_produce_mixed_records_types_follow_keys(spark, small):
         assert (r.record_type == "Person") == r.key_text.startswith("ID_")
 
 
+def test_mixed_records_are_placed_before_they_are_drawn(spark, small, monkeypatch):
+    placed = []
+    assign = producers.assign_offsets
+    monkeypatch.setattr(producers, "assign_offsets", lambda new, *a, **k: placed.append(new.columns) or assign(new, *a, **k))
+    out = producers.produce_mixed_records(spark, small)
+    assert placed == [["seq", "key", "partition"]]
+    assert spark.read.parquet(*out.inputFiles()).columns == ["seq", "key", "value", "partition", "offset"]
+
+
 def test_produce_purchases_draws_from_the_log(spark, small):
     out = producers.produce_purchases(spark, small).collect()
     rows = brute.load(small, "purchase_events")
