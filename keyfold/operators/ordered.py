@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 1 << 20
+# A task sorts whole blocks: small ones keep its memory low and spread evenly over the tasks.
+DEFAULT_BLOCK = 1 << 16
 
 
 def offset_block(offset: Column, size: int = DEFAULT_BLOCK) -> Column:

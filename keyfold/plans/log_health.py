@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.decode import MIXED_TYPES, OBJECT_TYPES, validation_status
-from keyfold.operators.ordered import offset_block, running_max_before
+from keyfold.operators.ordered import DEFAULT_BLOCK, offset_block, running_max_before
 from keyfold.session import workspace
 from keyfold.sources.logs import RECORD_ID, distinct_records, key_text, read_log_table, read_logs
 from keyfold.sources.side_tables import read_registry, registry_lookup
@@ -138,7 +138,7 @@ def offset_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, data_dir: str, min_lateness_us: int = 60_000_000,
-                 block_size: int = 1 << 20) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Records created more than ``min_lateness_us`` before the newest timestamp at lower offsets.
 
     The running maximum per partition is computed in blocks of offsets, so a
@@ -242,7 +242,7 @@ def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def router_backlog_by_hour(spark: SparkSession, data_dir: str, min_lateness_us: int = 60_000_000,
-                           block_size: int = 1 << 20) -> DataFrame:
+                           block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Per partition of the mixed log and UTC hour of create time: records, late ones, offset range.
 
     The router reads the mixed log in offset order, so each hour's records

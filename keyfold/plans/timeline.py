@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.operators.ordered import offset_block, running_max_before
+from keyfold.operators.ordered import DEFAULT_BLOCK, offset_block, running_max_before
 from keyfold.session import workspace
 from keyfold.sources.logs import read_logs
 from keyfold.sources.side_tables import broadcast_if_small
@@ -24,7 +24,7 @@ FROM t
 """
 
 
-def write_timeline(log: DataFrame, out: str, block_size: int = 1 << 20) -> DataFrame:
+def write_timeline(log: DataFrame, out: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Writes the distinct records of ``log`` in the order in which they arrived, numbered from 0.
 
     A record is released at the latest create time that its partition had shown

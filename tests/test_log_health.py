@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from keyfold.plans import log_health, mixed_log, object_log, purchases
 
 from tests import brute
@@ -173,3 +175,23 @@ def test_router_backlog_independent_of_block_size(spark, odd):
     assert whole
     for size in (50, 7):
         assert sorted(map(tuple, log_health.router_backlog_by_hour(spark, odd, block_size=size).collect())) == whole
+
+
+def test_late_records_sorts_a_partition_in_small_parts(spark, tmp_path, monkeypatch):
+    # Made-up logs: one partition of 200,000 records, a second apart, the last one created first.
+    created = F.timestamp_seconds(F.when(F.col("id") == 199_999, 0).otherwise(F.col("id")))
+    for name in ("object_updates", "mixed_input", "purchase_events"):
+        spark.range(200_000 if name == "mixed_input" else 0).select(
+            F.lit(b"k").alias("key"), F.lit(b"v").alias("value"), F.lit("mixed-input").alias("topic"), F.lit(0).alias("partition"),
+            F.col("id").alias("offset"), created.alias("timestamp")).write.parquet(f"{tmp_path}/{name}.parquet")
+    parts = []
+    find = log_health.running_max_before
+
+    def watched(df, group, order, value, block, out, **k):
+        parts.extend(r["count"] for r in df.groupBy(*group, block.alias("block")).count().collect())
+        return find(df, group, order, value, block, out, **k)
+
+    monkeypatch.setattr(log_health, "running_max_before", watched)
+    late = log_health.late_records(spark, str(tmp_path)).collect()
+    assert [(r.offset, r.lateness_us) for r in late] == [(199_999, 199_998_000_000)]
+    assert sum(parts) == 200_000 and max(parts) <= 100_000
