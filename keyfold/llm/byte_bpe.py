@@ -9,8 +9,11 @@ them. Results are those of encoding whole texts.
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
+import string
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,13 +28,15 @@ PRE_TOKEN = regex.compile(
 ENDINGS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 LONGEST_KEPT = 64
 WORD_START = re.compile(r" (?=\S)")
+# Marks that form one pre-token when they follow letters; an apostrophe may begin an ending instead.
+MARKS = string.punctuation.replace("'", "")
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> str:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in printable]
-    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
 
 
 BYTE_LETTERS = _byte_letters()
@@ -39,7 +44,7 @@ BYTE_LETTERS = _byte_letters()
 
 def letters(text: str) -> str:
     """The text's UTF-8 bytes as vocabulary letters."""
-    return text.encode().decode("latin-1").translate(BYTE_LETTERS)
+    return codecs.charmap_decode(text.encode(), "strict", BYTE_LETTERS)[0]
 
 
 class Recent(dict):
@@ -85,7 +90,7 @@ class ByteBpe:
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = [t.id for t in self.model.tokenize(letters(piece))]
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_part(self, part: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, PRE_TOKEN.findall(part)))
@@ -93,7 +98,12 @@ class ByteBpe:
     def _encode_word(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise MixedSpace
-        return self._encode_part(" " + word)
+        plain = word.rstrip(MARKS)
+        if not plain.isalpha():
+            return self._encode_part(" " + word)
+        if plain == word:
+            return self._encode_piece(" " + word)
+        return self.words[plain] + self.pieces[word[len(plain) :]]
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of the whole text, special strings inside it as the library reads them."""

@@ -49,6 +49,13 @@ def test_every_prefix_is_exact(library, counter, text):
     assert ByteBpe(PATH).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_letters_before_marks_are_encoded_once(library):
+    bpe = ByteBpe(PATH)
+    for text in ("x naïve, naïve! naïve... naïve", "a 東京$$$ b's' c'd, e-f! it's. ²³, x²! ... ,a", "a b,\n\n c!  d? "):
+        assert bpe.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert "naïve" in bpe.words and " naïve" not in bpe.pieces
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text(st.sampled_from("aeinrst'd .\n  ÉñßþAZ09_-東😀"), max_size=40))
 def test_random_prefixes_are_exact(text):
