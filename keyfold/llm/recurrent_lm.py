@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from copy import deepcopy
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -80,16 +80,20 @@ def count_words(documents: DataFrame, held: int = 300_000) -> DataFrame:
     """``word`` (bytes, the end token empty) and its number ``n`` over all texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts() -> Iterator[tuple[bytes, int]]:
-            counts: Counter = Counter()
-            for (text,) in rows(batches):
-                counts.update(tokens(text))
-                if len(counts) > held:
-                    yield from counts.items()
-                    counts.clear()
-            yield from counts.items()
+        counts: Counter = Counter()
 
-        return batched(parts(), pa.schema([("word", pa.binary()), ("n", pa.int64())]), 50_000)
+        def parts() -> Iterator[pa.RecordBatch]:
+            items = iter(counts.items())
+            while part := list(islice(items, 50_000)):
+                words, n = zip(*part, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["word", "n"])
+
+        for (text,) in rows(batches):
+            counts.update(tokens(text))
+            if len(counts) > held:
+                yield from parts()
+                counts.clear()
+        yield from parts()
 
     parts = documents.select("text").mapInArrow(counted, "word binary, n long")
     return saved(parts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
@@ -112,9 +116,9 @@ def build_vocabulary(counts: DataFrame, frequent: int, common: int) -> Vocabular
     return Vocabulary(dict(zip(words, range(len(words)), strict=True)), held, frequent, totals[0], totals[1], sizes)
 
 
-def _with_bias(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Weights with the biases as last column, shifted so that the greatest one is 0."""
-    return np.concatenate([weights, (bias - bias.max(axis=-1, keepdims=True))[..., None]], axis=-1)
+def _with_bias(weights: np.ndarray, bias: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+    """Weights with the biases as last column, less the ``greatest`` bias among each row's alternatives."""
+    return np.concatenate([weights, (bias - greatest)[:, None]], axis=1)
 
 
 def _choose(weights: np.ndarray, out: np.ndarray, wanted: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,33 +184,34 @@ class GatedModel:
         """
         w, n = self.weights, self.hidden
         half = np.repeat([0.5, 1], [2 * n, n]).astype(h.dtype)  # a sigmoid is a tanh of half the input
-        inputs = np.take(((w["embed"] @ w["input"] + w["gates"]) * half).T, x, axis=1)
+        inputs = np.take((w["embed"] @ w["input"] + w["gates"]) * half, x, axis=0)
         to_fed = np.ascontiguousarray((w["state"] * half).T)
         states, held = np.ones((n + 1, *x.shape), h.dtype), []  # the last row stays 1, to multiply biases
         for t in range(len(x)):
             before = h * keep[t]
-            fed = to_fed @ before
-            gates = inputs[: 2 * n, t] + fed[: 2 * n]
+            fed, given = to_fed @ before, np.ascontiguousarray(inputs[t].T)
+            gates = given[: 2 * n] + fed[: 2 * n]
             np.tanh(gates, out=gates)
             gates *= 0.5
             gates += 0.5
             reset, update = gates[:n], gates[n:]
-            new = np.tanh(inputs[2 * n :, t] + reset * fed[2 * n :])
+            new = np.tanh(given[2 * n :] + reset * fed[2 * n :])
             h = states[:n, t] = new + update * (before - new)
             if learn:
-                held.append((before, fed[2 * n :], reset, update, new))
+                held.append((before, fed[2 * n :], gates, new))
 
         wanted = y.ravel()
         kind = np.where(wanted < 0, -1, self.kinds[wanted])
         order = np.argsort(kind.astype(np.int16), kind="stable")[np.count_nonzero(wanted < 0) :]
-        wanted, kind, out = wanted[order], kind[order], np.take(states.reshape(n + 1, -1), order, axis=1)
-        scores, back, to_class = _choose(_with_bias(w["class"], w["class_bias"]), out, kind, learn)
+        # All places are valid; clipping them is the quickest way to take columns.
+        wanted, kind, out = wanted[order], kind[order], np.take(states.reshape(n + 1, -1), order, axis=1, mode="clip")
+        scores, back, to_class = _choose(_with_bias(w["class"], w["class_bias"], w["class_bias"].max()), out, kind, learn)
+        words = _with_bias(w["word"], w["word_bias"], np.maximum.reduceat(w["word_bias"], self.bounds[:-1])[self.kinds])
         to_word = np.zeros((len(w["word"]), n + 1), h.dtype)
         parts = np.searchsorted(kind, np.arange(len(self.bounds)))
         for c in np.flatnonzero(np.diff(parts)):
             at, members = slice(parts[c], parts[c + 1]), slice(self.bounds[c], self.bounds[c + 1])
-            words = _with_bias(w["word"][members], w["word_bias"][members])
-            inside, more, slope = _choose(words, out[:, at], wanted[at] - self.bounds[c], learn)
+            inside, more, slope = _choose(words[members], out[:, at], wanted[at] - self.bounds[c], learn)
             scores[at] += inside
             if learn:
                 back[:, at] += more
@@ -224,22 +229,26 @@ class GatedModel:
 
     def _through_time(self, x: np.ndarray, keep: np.ndarray, held: list, to_state: np.ndarray) -> dict:
         w, n = self.weights, self.hidden
-        to_inputs, to_fed = np.empty((2, 3 * n, *x.shape), to_state.dtype)
+        to_fed, by_place = np.empty((3 * n, *x.shape), to_state.dtype), np.empty((*x.shape, 3 * n), to_state.dtype)
+        to_inputs = np.empty((3 * n, x.shape[1]), to_state.dtype)
         carried = np.zeros_like(to_state[:, 0])
         for t in range(len(x) - 1, -1, -1):
-            before, fed, reset, update, new = held[t]
-            slope = to_state[:, t] + carried
-            inner = slope * (1 - update) * (1 - new * new)
-            to_inputs[:n, t] = inner * fed * reset * (1 - reset)
-            to_inputs[n : 2 * n, t] = slope * (before - new) * update * (1 - update)
-            to_inputs[2 * n :, t] = inner
-            to_fed[: 2 * n, t] = to_inputs[: 2 * n, t]
-            to_fed[2 * n :, t] = inner * reset
-            carried = (slope * update + w["state"] @ to_fed[:, t]) * keep[t]
+            before, fed, gates, new = held[t]
+            closed, slope = 1 - gates, to_state[:, t] + carried
+            inner = np.multiply(slope, closed[n:], out=to_inputs[2 * n :])
+            inner *= 1 - new * new
+            np.multiply(inner, fed, out=to_inputs[:n])
+            np.multiply(slope, before - new, out=to_inputs[n : 2 * n])
+            to_gates = to_inputs[: 2 * n]
+            to_gates *= gates
+            to_gates *= closed
+            by_place[t], to_fed[: 2 * n, t] = to_inputs.T, to_gates
+            np.multiply(inner, gates[:n], out=to_fed[2 * n :, t])
+            carried = (slope * gates[n:] + w["state"] @ to_fed[:, t]) * keep[t]
         befores = np.stack([b for b, *_ in held], axis=1).reshape(n, -1)
         order = np.argsort(x.ravel().astype(np.uint16), kind="stable")
         symbols, starts = np.unique(x.ravel()[order], return_index=True)
-        by_symbol = np.add.reduceat(np.take(to_inputs.reshape(3 * n, -1).T, order, axis=0), starts, axis=0)
+        by_symbol = np.add.reduceat(np.take(by_place.reshape(-1, 3 * n), order, axis=0), starts, axis=0)
         embed = np.zeros_like(w["embed"])
         embed[symbols] = by_symbol @ w["input"].T
         return {
